@@ -258,3 +258,156 @@ def rescale_counts(spark: SparkSession, data_dir: str, layout: Layout = CLINICAL
         )
     )
     return wide.select(rows.alias("r")).select("r.*")
+
+
+# Reference SQL (DuckDB dialect) for the views above.
+def _with(ctes: str, tail: str) -> str:
+    return "WITH " + ctes + "\n" + tail
+
+
+def _silver_sql(tail: str) -> str:
+    from strata.plans.refine import SILVER_CTE
+
+    return _with(SILVER_CTE, tail)
+
+
+def _stats_sql(tail: str) -> str:
+    from strata.plans.refine import SILVER_CTE, STATS_CTES
+
+    return _with(SILVER_CTE + ",\n" + STATS_CTES, tail)
+
+
+_L = CLINICAL_LAYOUT
+_DEC = r"'[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)'"
+_INT = r"'[+-]?[0-9]+'"
+
+
+def _num(t: str) -> str:
+    return f"CASE WHEN regexp_full_match(trim({t}, ' '), {_DEC}) THEN CAST(trim({t}, ' ') AS DOUBLE) END"
+
+
+def _band(expr: str, measure: str) -> str:
+    from strata.plans.refine import _band_sql
+
+    return f"CAST({_band_sql(expr, measure)} AS INTEGER)"
+
+
+def _rescaled(c: str) -> str:
+    for col, factor, bound in UNIT_RESCALES:
+        if col == c:
+            return f"TRY_CAST(trunc(CASE WHEN {c} > 0 AND {c} < {bound} THEN {c} * {factor} ELSE CAST({c} AS DOUBLE) END) AS INTEGER)"
+    return c
+
+
+PARSE_DECIMAL_COMMA_SQL = "SELECT record_id, " + _num("replace(HB, ',', '.')") + " AS HB FROM pe_bronze"
+REPAIR_TYPOS_SQL = (
+    "SELECT record_id, " + _num("replace(replace(PLT, ',', '.'), 'OO', '00')") + " AS PLT, "
+    f"CASE WHEN regexp_full_match(trim(replace(Hemoptisis, 'N0', '0'), ' '), {_INT}) THEN TRY_CAST(trim(replace(Hemoptisis, 'N0', '0'), ' ') AS INTEGER) END AS Hemoptisis "
+    "FROM pe_bronze"
+)
+NORMALIZE_FLAG_SQL = _silver_sql("SELECT record_id, " + ", ".join(_L.word_flags) + " FROM silver")
+ENCODE_CATEGORY_SQL = (
+    "SELECT record_id, CASE WHEN regexp_full_match(replace(replace(lower(trim(Genero, ' ')), 'm', '1'), 'f', '0'), "
+    + _INT
+    + ") THEN TRY_CAST(replace(replace(lower(trim(Genero, ' ')), 'm', '1'), 'f', '0') AS INTEGER) END AS Genero FROM pe_bronze"
+)
+THRESHOLD_FLAG_SQL = _silver_sql("SELECT record_id, Fiebre FROM silver")
+ANY_FLAG_SQL = _silver_sql("SELECT record_id, Otra_Enfermedad FROM silver")
+RESCALE_UNITS_SQL = _silver_sql("SELECT record_id, " + ", ".join(f"{_rescaled(c)} AS {c}" for c, _, _ in UNIT_RESCALES) + " FROM silver")
+DISCRETIZE_MEASURES_SQL = _silver_sql(
+    "SELECT record_id, " + ", ".join(f"{_band(_rescaled(m), m)} AS {m}" for m in _L.measures) + f", {_band(_L.age, _L.age)} AS {_L.age} FROM silver"
+)
+BUCKETIZE_SQL = _silver_sql(
+    "SELECT s.record_id, m.measure, CASE m.measure "
+    + " ".join(f"WHEN '{c}' THEN CAST(s.{c} AS DOUBLE)" for c in _L.banded)
+    + " END AS value, CAST(coalesce((SELECT r.code FROM band_rules r WHERE r.measure = m.measure "
+    "AND (r.lower_bound IS NULL OR (CASE m.measure "
+    + " ".join(f"WHEN '{c}' THEN CAST(s.{c} AS DOUBLE)" for c in _L.banded)
+    + " END) >= r.lower_bound) AND (r.upper_bound IS NULL OR (CASE m.measure "
+    + " ".join(f"WHEN '{c}' THEN CAST(s.{c} AS DOUBLE)" for c in _L.banded)
+    + " END) < r.upper_bound) ORDER BY r.rule_order LIMIT 1), -1) AS INTEGER) AS code "
+    "FROM silver s CROSS JOIN (SELECT DISTINCT measure FROM band_rules) m"
+)
+SELECT_COLUMNS_SQL = "SELECT record_id, " + ", ".join(_L.names) + " FROM pe_bronze"
+FLAG_TOKEN_INVENTORY_SQL = (
+    "SELECT column_name, token, CAST(count(*) AS BIGINT) AS records, CAST(CASE WHEN column_name = 'Hemoptisis' THEN "
+    f"(CASE WHEN regexp_full_match(trim(replace(token, 'N0', '0'), ' '), {_INT}) THEN TRY_CAST(trim(replace(token, 'N0', '0'), ' ') AS INTEGER) END) "
+    "ELSE (CASE WHEN lower(trim(token, ' ')) IN ('0', 'no', 'ni', 'n') THEN 0 ELSE 1 END) END AS INTEGER) AS silver_value FROM ("
+    + " UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS token FROM pe_bronze" for c in _L.text_flags)
+    + ") GROUP BY column_name, token"
+)
+QUARTILE_PROFILE_SQL = _stats_sql(
+    "SELECT m.measure, CAST(coalesce(f.n, 0) AS BIGINT) AS n, f.p25, f.p50, f.p75, f.lo AS lower_fence, f.hi AS upper_fence FROM ("
+    + " UNION ALL ".join(f"SELECT '{m}' AS measure" for m in _L.measures)
+    + ") m LEFT JOIN fences f ON f.col = m.measure"
+)
+MODE_PROFILE_SQL = _stats_sql(
+    "SELECT c.column_name, CAST(coalesce(m.n, 0) AS BIGINT) AS n, m.mode FROM ("
+    + " UNION ALL ".join(f"SELECT '{f}' AS column_name" for f in _L.flags)
+    + ") c LEFT JOIN modes m ON m.col = c.column_name"
+)
+
+
+def _median_sql(outliers: bool) -> str:
+    cols = []
+    for m in _L.measures:
+        t = "BIGINT" if _L.type_of(m) == "bigint" else "DOUBLE"
+        filled = f"coalesce(s.{m}, CAST(st.{m}__p50 AS {t}))"
+        if outliers:
+            filled = f"CASE WHEN CAST({filled} AS DOUBLE) < st.{m}__lo OR CAST({filled} AS DOUBLE) > st.{m}__hi THEN CAST(st.{m}__p50 AS {t}) ELSE {filled} END"
+        cols.append(f"{filled} AS {m}")
+    return _stats_sql("SELECT s.record_id, " + ", ".join(cols) + " FROM silver s CROSS JOIN st")
+
+
+IMPUTE_MEDIAN_SQL = _median_sql(False)
+REPLACE_OUTLIERS_SQL = _median_sql(True)
+IMPUTE_MODE_SQL = _stats_sql(
+    "SELECT s.record_id, "
+    + ", ".join(
+        f"coalesce(s.{f}, CAST(md.{f}__mode AS {dict(bigint='BIGINT', double='DOUBLE').get(_L.type_of(f), 'INTEGER')})) AS {f}" for f in _L.flags
+    )
+    + " FROM silver s CROSS JOIN md"
+)
+OUTLIER_COUNTS_SQL = _stats_sql(
+    " UNION ALL ".join(
+        f"SELECT '{m}' AS measure, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE s.{m} IS NULL) AS BIGINT) AS missing, "
+        f"CAST(count(*) FILTER (WHERE s.{m} IS NOT NULL AND (CAST(s.{m} AS DOUBLE) < st.{m}__lo OR CAST(s.{m} AS DOUBLE) > st.{m}__hi)) AS BIGINT) AS outliers "
+        "FROM silver s CROSS JOIN st"
+        for m in _L.measures
+    )
+)
+
+
+def _rescale_counts_sql() -> str:
+    parts = []
+    for c, _f, bound in UNIT_RESCALES:
+        t = "BIGINT" if _L.type_of(c) == "bigint" else "DOUBLE"
+        filled = f"coalesce(s.{c}, CAST(st.{c}__p50 AS {t}))"
+        rep = f"(CASE WHEN CAST({filled} AS DOUBLE) < st.{c}__lo OR CAST({filled} AS DOUBLE) > st.{c}__hi THEN CAST(st.{c}__p50 AS {t}) ELSE {filled} END)"
+        parts.append(
+            f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE s.{c} > 0 AND s.{c} < {bound}) AS BIGINT) AS raw_candidates, "
+            f"CAST(count(*) FILTER (WHERE {rep} > 0 AND {rep} < {bound}) AS BIGINT) AS rescaled FROM silver s CROSS JOIN st"
+        )
+    return _stats_sql(" UNION ALL ".join(parts))
+
+
+RESCALE_COUNTS_SQL = _rescale_counts_sql()
+
+
+def _null_profile_sql() -> str:
+    from strata.layout import CLINICAL_LAYOUT as lay
+
+    fields = [("record_id", "bigint"), ("source_file", "string"), ("source_row", "bigint"), ("recorded_at", "timestamp"), ("loaded_at", "timestamp")]
+    fields += [(c.name, c.bronze_type) for c in lay.columns]
+    parts = []
+    for name, t in fields:
+        nans = f"count(*) FILTER (WHERE isnan({name}))" if t == "double" else "0"
+        blanks = f"count(*) FILTER (WHERE trim({name}, ' ') = '')" if t == "string" else "0"
+        parts.append(
+            f"SELECT '{name}' AS column_name, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE {name} IS NULL) AS BIGINT) AS nulls, "
+            f"CAST({nans} AS BIGINT) AS nans, CAST({blanks} AS BIGINT) AS blanks FROM pe_bronze"
+        )
+    return " UNION ALL ".join(parts)
+
+
+NULL_PROFILE_SQL = _null_profile_sql()

@@ -52,3 +52,31 @@ def cohort_summary(spark: SparkSession, data_dir: str, layout: Layout = CLINICAL
         F.count(F.col(layout.label)).alias("labelled"),
         (F.count(F.when(comorbid == 1, True)) / F.count(comorbid)).cast("double").alias("comorbid_share"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the reports above.
+def _gold_sql(tail: str) -> str:
+    from strata.plans.refine import GOLD_CTES
+
+    return "WITH " + GOLD_CTES + "\n" + tail
+
+
+_LABEL_COUNTS_SQL = (
+    "CAST(count(*) AS BIGINT) AS records, CAST(count(TEP) AS BIGINT) AS labelled, "
+    "CAST(count(*) FILTER (WHERE TEP = 1) AS BIGINT) AS positives, "
+    "CASE WHEN count(TEP) > 0 THEN CAST(count(*) FILTER (WHERE TEP = 1) AS DOUBLE) / count(TEP) END AS rate"
+)
+EMBOLISM_RATE_BY_BAND_SQL = _gold_sql(f"SELECT Edad AS age_band, HB AS hb_band, {_LABEL_COUNTS_SQL} FROM gold GROUP BY Edad, HB")
+BAND_DISTRIBUTION_SQL = _gold_sql(
+    "SELECT measure, code, "
+    + _LABEL_COUNTS_SQL
+    + " FROM ("
+    + " UNION ALL ".join(f"SELECT '{c}' AS measure, {c} AS code, TEP FROM gold" for c in CLINICAL_LAYOUT.banded)
+    + ") GROUP BY measure, code"
+)
+COHORT_SUMMARY_SQL = _gold_sql(
+    "SELECT Edad AS age_band, Genero AS gender, CAST(count(*) AS BIGINT) AS records, "
+    "CAST(count(*) FILTER (WHERE TEP = 1) AS BIGINT) AS positives, CAST(count(TEP) AS BIGINT) AS labelled, "
+    "CASE WHEN count(Otra_Enfermedad) > 0 THEN CAST(count(*) FILTER (WHERE Otra_Enfermedad = 1) AS DOUBLE) / count(Otra_Enfermedad) END AS comorbid_share "
+    "FROM gold GROUP BY Edad, Genero"
+)

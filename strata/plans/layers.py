@@ -164,3 +164,50 @@ __all__ = [
     "TRAIN_TABLE",
     "TEST_TABLE",
 ]
+
+
+# Reference SQL (DuckDB dialect) for the jobs above.
+def _layer_sql():
+    from strata.plans.loads import _split_sql
+    from strata.plans.refine import BRONZE_TO_SILVER_SQL, SILVER_CTE, SILVER_TO_GOLD_SQL, _gold_ctes, _stats_ctes
+
+    bronze_all = "SELECT * FROM pe_bronze"
+    counts = (
+        "SELECT * FROM (VALUES ('bronze', (SELECT count(*) FROM pe_bronze)), ('silver', (SELECT count(*) FROM pe_bronze)), "
+        "('gold', (SELECT count(*) FROM pe_bronze)), "
+        f"('train', (SELECT count(*) FROM pe_bronze WHERE {_split_sql('record_id', 0.8, 0.2)} = 'train')), "
+        f"('test', (SELECT count(*) FROM pe_bronze WHERE {_split_sql('record_id', 0.8, 0.2)} = 'test'))) t(layer, rows)"
+    )
+    train_silver = f"silver_train AS (SELECT * FROM silver WHERE {_split_sql('record_id', 0.8, 0.2)} = 'train')"
+    train_stats = SILVER_CTE + ",\n" + train_silver + ",\n" + _stats_ctes("silver_train")
+    fit = (
+        "WITH " + train_stats + "\n"
+        "SELECT column_name, kind, n, p25, p50, p75, lower_fence, upper_fence, mode FROM ("
+        + " UNION ALL ".join(f"SELECT '{m}' AS column_name, 'measure' AS kind, {i} AS pos FROM (SELECT 1)" for i, m in enumerate(CLINICAL_LAYOUT.measures))
+        + " UNION ALL "
+        + " UNION ALL ".join(f"SELECT '{f}', 'flag', {100 + i} FROM (SELECT 1)" for i, f in enumerate(CLINICAL_LAYOUT.flags))
+        + ") k LEFT JOIN (SELECT col, n AS nq, p25, p50, p75, lo AS lower_fence, hi AS upper_fence FROM fences) q ON q.col = k.column_name "
+        "LEFT JOIN (SELECT col AS mcol, n AS nm, mode FROM modes) m ON m.mcol = k.column_name "
+        "CROSS JOIN LATERAL (SELECT CAST(coalesce(nq, nm, 0) AS BIGINT) AS n)"
+    )
+    apply = "WITH " + train_stats + ",\n" + _gold_ctes() + "\nSELECT * FROM gold"
+    return bronze_all, counts, fit, apply, BRONZE_TO_SILVER_SQL, SILVER_TO_GOLD_SQL
+
+
+(
+    TABLE_OVERWRITE_SQL,
+    LAYER_ROW_COUNTS_SQL,
+    FIT_IMPUTATION_STATS_SQL,
+    APPLY_IMPUTATION_STATS_SQL,
+    STREAMING_BRONZE_TO_SILVER_SQL,
+    HOURLY_GOLD_REFRESH_SQL,
+) = _layer_sql()
+STREAMING_BRONZE_INGEST_SQL = TABLE_OVERWRITE_SQL
+LAYER_CREATE_SQL = "SELECT * FROM (VALUES ('bronze'), ('silver'), ('gold')) t(namespace)"
+HOURLY_INTAKE_COUNTS_SQL = (
+    "WITH b AS (SELECT loaded_at, max(recorded_at) AS mx FROM pe_bronze GROUP BY loaded_at), "
+    "w AS (SELECT loaded_at, max(mx) OVER (ORDER BY loaded_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 48 HOUR AS wm FROM b) "
+    "SELECT date_trunc('hour', timezone('UTC', p.recorded_at)) AS window_start, CAST(count(*) AS BIGINT) AS records, "
+    "CAST(count(*) FILTER (WHERE p.TEP = 1) AS BIGINT) AS positives FROM pe_bronze p JOIN w USING (loaded_at) "
+    "WHERE p.recorded_at IS NOT NULL AND (w.wm IS NULL OR p.recorded_at >= w.wm) GROUP BY 1"
+)

@@ -185,3 +185,81 @@ def seeded_random_split(spark: SparkSession, data_dir: str, seed: int = 123) ->
     gold = stable(inputs.gold(spark, data_dir).select(KEY))
     train, test = gold.randomSplit([0.8, 0.2], seed=seed)
     return train.withColumn("split", F.lit(TRAIN)).unionByName(test.withColumn("split", F.lit(TEST)))
+
+
+# Reference SQL (DuckDB dialect) for the reports above.
+_BRONZE_COLUMNS = "record_id, source_file, source_row, recorded_at, loaded_at, " + ", ".join(CLINICAL_LAYOUT.names)
+BRONZE_CURRENT_VERSION_SQL = (
+    f"SELECT {_BRONZE_COLUMNS} FROM (SELECT *, row_number() OVER (PARTITION BY source_file, source_row "
+    "ORDER BY loaded_at DESC, record_id DESC) AS rn FROM pe_bronze) WHERE rn = 1"
+)
+SOURCE_FILE_PROFILE_SQL = (
+    "SELECT source_file, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT source_row) AS BIGINT) AS source_rows, "
+    "CAST(count(*) - count(DISTINCT source_row) AS BIGINT) AS reloads, min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at, "
+    "CAST(count(TEP) AS BIGINT) AS labelled, CASE WHEN count(TEP) > 0 THEN CAST(count(*) FILTER (WHERE TEP = 1) AS DOUBLE) / count(TEP) END AS positive_rate "
+    "FROM pe_bronze GROUP BY source_file"
+)
+LABEL_PREVALENCE_DAILY_SQL = (
+    "SELECT CAST(timezone('UTC', recorded_at) AS DATE) AS day, CAST(count(*) AS BIGINT) AS records, CAST(count(TEP) AS BIGINT) AS labelled, "
+    "CAST(count(*) FILTER (WHERE TEP = 1) AS BIGINT) AS positives, "
+    "CASE WHEN count(TEP) > 0 THEN CAST(count(*) FILTER (WHERE TEP = 1) AS DOUBLE) / count(TEP) END AS rate "
+    "FROM (" + BRONZE_CURRENT_VERSION_SQL + ") WHERE recorded_at IS NOT NULL GROUP BY 1"
+)
+LATE_ROW_REPORT_SQL = (
+    "SELECT loaded_at, CAST(count(*) AS BIGINT) AS rows, "
+    "CAST(count(*) FILTER (WHERE epoch_us(loaded_at) - epoch_us(recorded_at) > 86400000000) AS BIGINT) AS late_rows, "
+    "CAST(count(*) FILTER (WHERE recorded_at IS NULL) AS BIGINT) AS missing_recorded_at, "
+    "CAST(max(trunc((epoch_us(loaded_at) - epoch_us(recorded_at)) / 1000000)) AS BIGINT) AS max_lag_seconds "
+    "FROM pe_bronze GROUP BY loaded_at"
+)
+DUPLICATE_RECORD_REPORT_SQL = (
+    "SELECT source_file, source_row, CAST(count(*) AS BIGINT) AS loads, min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at, "
+    "count(DISTINCT struct_pack(" + ", ".join(f"{c} := {c}" for c in CLINICAL_LAYOUT.names) + ")) > 1 AS differing "
+    "FROM pe_bronze GROUP BY source_file, source_row HAVING count(*) >= 2"
+)
+BRONZE_UPSERT_MERGE_SQL = (
+    f"SELECT {_BRONZE_COLUMNS}, first_loaded_at, load_count FROM (SELECT *, row_number() OVER w AS rn, "
+    "min(loaded_at) OVER (PARTITION BY source_file, source_row) AS first_loaded_at, "
+    "CAST(count(*) OVER (PARTITION BY source_file, source_row) AS BIGINT) AS load_count FROM pe_bronze "
+    "WINDOW w AS (PARTITION BY source_file, source_row ORDER BY loaded_at DESC, record_id DESC)) WHERE rn = 1"
+)
+
+
+def _quarantine_sql() -> str:
+    from strata.plans.cleaning import _DEC, _INT
+
+    def num(t: str) -> str:
+        return f"regexp_full_match(trim({t}, ' '), {_DEC})"
+
+    g = "replace(replace(lower(trim(Genero, ' ')), 'm', '1'), 'f', '0')"
+    checks = [
+        ("HB", "HB IS NOT NULL AND NOT " + num("replace(HB, ',', '.')")),
+        ("PLT", "PLT IS NOT NULL AND NOT " + num("replace(replace(PLT, ',', '.'), 'OO', '00')")),
+        ("Hemoptisis", f"Hemoptisis IS NOT NULL AND NOT (regexp_full_match(trim(replace(Hemoptisis, 'N0', '0'), ' '), {_INT}) AND TRY_CAST(trim(replace(Hemoptisis, 'N0', '0'), ' ') AS INTEGER) IS NOT NULL)"),
+        ("Edad", "Edad < 0 OR Edad > 120"),
+        ("Genero", f"Genero IS NOT NULL AND NOT (regexp_full_match({g}, {_INT}) AND TRY_CAST({g} AS INTEGER) IS NOT NULL)"),
+    ]
+    items = ", ".join(f"CASE WHEN {cond} THEN '{name}' END" for name, cond in checks)
+    return f"SELECT record_id, problems FROM (SELECT record_id, list_filter([{items}], lambda x: x IS NOT NULL) AS problems FROM pe_bronze) WHERE len(problems) > 0"
+
+
+QUARANTINE_INVALID_ROWS_SQL = _quarantine_sql()
+
+
+def _split_sql(key: str, train: float, test: float, seed: int = 123) -> str:
+    u = f"CAST(CAST('0x' || substr(md5('{seed}:' || CAST({key} AS VARCHAR)), 1, 8) AS BIGINT) AS DOUBLE) / 4294967296.0"
+    return f"CASE WHEN {u} < CAST({train} AS DOUBLE) / (CAST({train} AS DOUBLE) + CAST({test} AS DOUBLE)) THEN 'train' ELSE 'test' END"
+
+
+TRAIN_TEST_SPLIT_SQL = f"SELECT DISTINCT record_id, {_split_sql('record_id', 0.7, 0.2)} AS split FROM pe_bronze"
+SPLIT_GOLD_SQL = f"SELECT record_id, {_split_sql('record_id', 0.8, 0.2)} AS split FROM pe_bronze"
+
+
+def _drop_invalid_sql() -> str:
+    from strata.plans.cohorts import _gold_sql
+
+    cond = " AND ".join(f"{c} IS NOT NULL" for c in CLINICAL_LAYOUT.feature_columns)
+    return _gold_sql(f"SELECT record_id, ({cond}) AS kept FROM gold")
+
+
+DROP_INVALID_ROWS_SQL = _drop_invalid_sql()

@@ -150,3 +150,151 @@ def silver_to_gold(silver: DataFrame, rules: dict[str, list[BandRule]], layout:
     """Gold rows with statistics fitted on the same silver rows."""
     stats = collect_stats(fit_silver_stats(silver, layout))
     return gold_from_silver(silver, stats, rules, layout)
+
+
+# Reference SQL (DuckDB dialect) stating the silver and gold layers over the
+# pe_bronze and band_rules tables; used to check the Spark jobs.
+_DECIMAL_RE = r"'[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)'"
+_INTEGER_RE = r"'[+-]?[0-9]+'"
+
+
+def _nan_null(c: str) -> str:
+    return f"CASE WHEN NOT isnan({c}) THEN {c} END AS {c}"
+
+
+def _num_text(expr: str, alias: str) -> str:
+    t = f"trim({expr}, ' ')"
+    return f"CASE WHEN regexp_full_match({t}, {_DECIMAL_RE}) THEN CAST({t} AS DOUBLE) END AS {alias}"
+
+
+def _word_flag(c: str) -> str:
+    return f"CAST(CASE WHEN lower(trim({c}, ' ')) IN ('0', 'no', 'ni', 'n') THEN 0 ELSE 1 END AS INTEGER) AS {c}"
+
+
+def _silver_select_sql() -> str:
+    lay = CLINICAL_LAYOUT
+    cols = []
+    for c in lay.names:
+        t = lay.type_of(c)
+        if c == "HB":
+            cols.append(_num_text("replace(HB, ',', '.')", "HB"))
+        elif c == "PLT":
+            cols.append(_num_text("replace(replace(PLT, ',', '.'), 'OO', '00')", "PLT"))
+        elif c == "Hemoptisis":
+            t2 = "trim(replace(Hemoptisis, 'N0', '0'), ' ')"
+            cols.append(f"CASE WHEN regexp_full_match({t2}, {_INTEGER_RE}) THEN TRY_CAST({t2} AS INTEGER) END AS Hemoptisis")
+        elif c in lay.word_flags:
+            cols.append(_word_flag(c))
+        elif c == lay.threshold:
+            cols.append(f"CAST(CASE WHEN {c} IS NULL OR isnan({c}) OR {c} >= 38 OR {c} = 1 THEN 1 ELSE 0 END AS INTEGER) AS {c}")
+        elif c == lay.derived:
+            continue
+        elif t == "double":
+            cols.append(_nan_null(c))
+        else:
+            cols.append(c)
+    diseases = ", ".join(f"CAST({d} AS DOUBLE)" for d in lay.diseases)
+    inner = ",\n    ".join(["record_id", *cols])
+    outer = ",\n    ".join(
+        ["record_id", *[(f"greatest({diseases}) AS {c}" if c == lay.derived else c) for c in lay.names]]
+    )
+    return f"silver0 AS (\n  SELECT\n    {inner}\n  FROM pe_bronze\n),\nsilver AS (\n  SELECT\n    {outer}\n  FROM silver0\n)"
+
+
+SILVER_CTE = _silver_select_sql()
+
+
+def _band_sql(expr: str, measure: str) -> str:
+    return (
+        f"coalesce((SELECT r.code FROM band_rules r WHERE r.measure = '{measure}' "
+        f"AND (r.lower_bound IS NULL OR CAST({expr} AS DOUBLE) >= r.lower_bound) "
+        f"AND (r.upper_bound IS NULL OR CAST({expr} AS DOUBLE) < r.upper_bound) "
+        f"ORDER BY r.rule_order LIMIT 1), -1)"
+    )
+
+
+def _stats_ctes(source: str = "silver") -> str:
+    lay = CLINICAL_LAYOUT
+    m_cols = ", ".join(f"CAST({m} AS DOUBLE) AS {m}" for m in lay.measures)
+    f_cols = ", ".join(f"CAST({f} AS DOUBLE) AS {f}" for f in lay.flags)
+    st_cols = []
+    for m in lay.measures:
+        for k in ("p25", "p50", "p75", "lo", "hi"):
+            st_cols.append(f"max({k}) FILTER (WHERE col = '{m}') AS {m}__{k}")
+    md_cols = [f"max(mode) FILTER (WHERE col = '{f}') AS {f}__mode" for f in lay.flags]
+    return f"""measure_long AS (
+  SELECT col, v FROM (UNPIVOT (SELECT {m_cols} FROM {source}) ON COLUMNS(*) INTO NAME col VALUE v) WHERE NOT isnan(v)
+),
+measure_hist AS (SELECT col, v, count(*) AS c FROM measure_long GROUP BY col, v),
+measure_cum AS (
+  SELECT col, v, CAST(sum(c) OVER (PARTITION BY col ORDER BY v) AS DOUBLE) AS cum, CAST(sum(c) OVER (PARTITION BY col) AS DOUBLE) AS n
+  FROM measure_hist
+),
+quartiles AS (
+  SELECT col, CAST(max(n) AS BIGINT) AS n,
+    min(v) FILTER (WHERE cum >= 0.25 * n) AS p25,
+    min(v) FILTER (WHERE cum >= 0.5 * n) AS p50,
+    min(v) FILTER (WHERE cum >= 0.75 * n) AS p75
+  FROM measure_cum GROUP BY col
+),
+fences AS (
+  SELECT col, n, p25, p50, p75, p25 - CAST(1.5 AS DOUBLE) * (p75 - p25) AS lo, p75 + CAST(1.5 AS DOUBLE) * (p75 - p25) AS hi FROM quartiles
+),
+flag_long AS (
+  SELECT col, v FROM (UNPIVOT (SELECT {f_cols} FROM {source}) ON COLUMNS(*) INTO NAME col VALUE v) WHERE NOT isnan(v)
+),
+flag_hist AS (SELECT col, v, count(*) AS c FROM flag_long GROUP BY col, v),
+modes AS (SELECT col, CAST(sum(c) AS BIGINT) AS n, first(v ORDER BY c DESC, v ASC) AS mode FROM flag_hist GROUP BY col),
+st AS (SELECT {", ".join(st_cols)} FROM fences),
+md AS (SELECT {", ".join(md_cols)} FROM modes)"""
+
+
+def _gold_ctes() -> str:
+    lay = CLINICAL_LAYOUT
+    cols = ["s.record_id"]
+    for m in lay.measures:
+        t = "BIGINT" if lay.type_of(m) == "bigint" else "DOUBLE"
+        filled = f"coalesce(s.{m}, CAST(st.{m}__p50 AS {t}))"
+        repaired = f"(CASE WHEN CAST({filled} AS DOUBLE) < st.{m}__lo OR CAST({filled} AS DOUBLE) > st.{m}__hi THEN CAST(st.{m}__p50 AS {t}) ELSE {filled} END)"
+        cols.append(f"{repaired} AS {m}")
+    for f in lay.flags:
+        t = {"bigint": "BIGINT", "double": "DOUBLE"}.get(lay.type_of(f), "INTEGER")
+        cols.append(f"coalesce(s.{f}, CAST(md.{f}__mode AS {t})) AS {f}")
+    cols += [f"s.{lay.age}", f"s.{lay.category}", f"s.{lay.threshold}", f"s.{lay.label}"]
+    imputed = ",\n    ".join(cols)
+    out = ["record_id"]
+    for m in lay.measures:
+        v = m
+        for col, factor, bound in UNIT_RESCALES:
+            if col == m:
+                v = f"TRY_CAST(trunc(CASE WHEN {m} > 0 AND {m} < {bound} THEN {m} * {factor} ELSE CAST({m} AS DOUBLE) END) AS INTEGER)"
+        out.append(f"CAST({_band_sql(v, m)} AS INTEGER) AS {m}")
+    for f in lay.flags:
+        out.append(f)
+    g = f"replace(replace(lower(trim({lay.category}, ' ')), 'm', '1'), 'f', '0')"
+    diseases = ", ".join(f"CAST({d} AS DOUBLE)" for d in lay.diseases)
+    extra = {
+        lay.age: f"CAST({_band_sql(lay.age, lay.age)} AS INTEGER) AS {lay.age}",
+        lay.category: f"CASE WHEN regexp_full_match({g}, {_INTEGER_RE}) THEN TRY_CAST({g} AS INTEGER) END AS {lay.category}",
+        lay.derived: f"greatest({diseases}) AS {lay.derived}",
+        lay.threshold: lay.threshold,
+        lay.label: lay.label,
+    }
+    ordered = ["record_id"] + [next(o for o in out if o.endswith(f" AS {n}") or o == n) if n not in extra else extra[n] for n in lay.names]
+    final = ",\n    ".join(ordered)
+    return f"""imputed AS (
+  SELECT
+    {imputed}
+  FROM silver s CROSS JOIN st CROSS JOIN md
+),
+gold AS (
+  SELECT
+    {final}
+  FROM imputed
+)"""
+
+
+STATS_CTES = _stats_ctes()
+GOLD_CTES = SILVER_CTE + ",\n" + STATS_CTES + ",\n" + _gold_ctes()
+BRONZE_TO_SILVER_SQL = "WITH " + SILVER_CTE + "\nSELECT * FROM silver"
+SILVER_TO_GOLD_SQL = "WITH " + GOLD_CTES + "\nSELECT * FROM gold"

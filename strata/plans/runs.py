@@ -166,3 +166,83 @@ def metrics_sink(spark: SparkSession, data_dir: str, table: str = METRICS_TABLE)
     row = latest.join(metrics_report_frame(scores), RUN, "left")
     overwrite_table(row, table)
     return read_table(spark, table)
+
+
+# Reference SQL (DuckDB dialect) for the run reports above.
+_EVAL_ROWS = "(SELECT DISTINCT * FROM pe_scores WHERE TEP IS NOT NULL)"
+_CM = f"(SELECT run_id, TEP AS label, prediction, count(*) AS rows FROM {_EVAL_ROWS} GROUP BY ALL)"
+_CLASS_STATS = f"""(
+  SELECT run_id, c,
+    CAST(sum(CASE WHEN label = c THEN rows ELSE 0 END) AS DOUBLE) AS true_c,
+    CAST(sum(CASE WHEN prediction = c THEN rows ELSE 0 END) AS DOUBLE) AS pred_c,
+    CAST(sum(CASE WHEN label = c AND prediction = c THEN rows ELSE 0 END) AS DOUBLE) AS hit_c,
+    CAST(sum(sum(CASE WHEN label = c THEN rows ELSE 0 END)) OVER (PARTITION BY run_id) AS DOUBLE) AS n
+  FROM {_CM} cm JOIN (SELECT DISTINCT run_id AS r, CAST(label AS DOUBLE) AS c FROM {_CM} UNION SELECT DISTINCT run_id, prediction FROM {_CM}) k ON k.r = cm.run_id
+  GROUP BY run_id, c
+)"""
+_BASE_METRICS = f"""(
+  SELECT run_id,
+    sum(hit_c) / max(n) AS accuracy,
+    sum(CASE WHEN true_c > 0 THEN (CASE WHEN pred_c > 0 AND hit_c > 0 THEN 2 * (hit_c / pred_c) * (hit_c / true_c) / ((hit_c / pred_c) + (hit_c / true_c)) ELSE 0 END) * true_c / n ELSE 0 END) AS f1_score,
+    max(CASE WHEN c = 0 AND true_c > 0 THEN hit_c / true_c END) AS recall,
+    coalesce(max(CASE WHEN c = 0 AND pred_c > 0 THEN hit_c / pred_c END), 0.0) AS precision
+  FROM {_CLASS_STATS} GROUP BY run_id
+)"""
+_AUC = f"""(
+  SELECT a.run_id, CASE WHEN sum(a.label = 1) > 0 AND sum(a.label = 0) > 0 THEN
+      CAST((SELECT sum(CASE WHEN p.score > q.score THEN 1.0 WHEN p.score = q.score THEN 0.5 ELSE 0 END)
+            FROM (SELECT run_id, TEP, raw_prediction[2] AS score FROM {_EVAL_ROWS}) p
+            JOIN (SELECT run_id, TEP, raw_prediction[2] AS score FROM {_EVAL_ROWS}) q ON p.run_id = q.run_id
+            WHERE p.run_id = a.run_id AND p.TEP = 1 AND q.TEP = 0 AND NOT isnan(p.score) AND NOT isnan(q.score)) AS DOUBLE)
+      / (CAST(sum(a.label = 1) AS DOUBLE) * sum(a.label = 0)) END AS roc_auc
+  FROM (SELECT run_id, TEP AS label FROM {_EVAL_ROWS} WHERE NOT isnan(raw_prediction[2])) a GROUP BY a.run_id
+)"""
+ACCURACY_SQL = f"SELECT run_id, accuracy FROM {_BASE_METRICS}"
+WEIGHTED_F1_SQL = f"SELECT run_id, f1_score FROM {_BASE_METRICS}"
+RECALL_BY_LABEL_SQL = f"SELECT run_id, recall FROM {_BASE_METRICS}"
+PRECISION_BY_LABEL_SQL = f"SELECT run_id, precision FROM {_BASE_METRICS}"
+ROC_AUC_SQL = f"SELECT run_id, roc_auc FROM {_AUC}"
+METRICS_REPORT_SQL = f"SELECT b.run_id, b.accuracy, b.f1_score, b.recall, b.precision, a.roc_auc FROM {_BASE_METRICS} b LEFT JOIN {_AUC} a USING (run_id)"
+CONFUSION_MATRIX_BY_RUN_SQL = f"SELECT run_id, label, prediction, CAST(rows AS BIGINT) AS rows FROM {_CM}"
+CALIBRATION_BY_RUN_SQL = (
+    f"SELECT run_id, CAST(least(trunc(probability[2] * 10), 9) AS INTEGER) AS band, CAST(count(*) AS BIGINT) AS rows, "
+    f"avg(probability[2]) AS mean_probability, CAST(count(*) FILTER (WHERE TEP = 1) AS DOUBLE) / count(*) AS positive_rate "
+    f"FROM {_EVAL_ROWS} WHERE NOT isnan(probability[2]) GROUP BY 1, 2"
+)
+THRESHOLD_SWEEP_SQL = (
+    "SELECT run_id, t AS threshold, CAST(count(*) FILTER (WHERE p >= t AND TEP = 1) AS BIGINT) AS tp, "
+    "CAST(count(*) FILTER (WHERE p >= t AND TEP = 0) AS BIGINT) AS fp, CAST(count(*) FILTER (WHERE p < t AND TEP = 0) AS BIGINT) AS tn, "
+    "CAST(count(*) FILTER (WHERE p < t AND TEP = 1) AS BIGINT) AS fn, "
+    "CASE WHEN count(*) FILTER (WHERE p >= t) > 0 THEN CAST(count(*) FILTER (WHERE p >= t AND TEP = 1) AS DOUBLE) / count(*) FILTER (WHERE p >= t) END AS precision_1, "
+    "CASE WHEN count(*) FILTER (WHERE TEP = 1) > 0 THEN CAST(count(*) FILTER (WHERE p >= t AND TEP = 1) AS DOUBLE) / count(*) FILTER (WHERE TEP = 1) END AS recall_1 "
+    f"FROM (SELECT run_id, TEP, probability[2] AS p FROM {_EVAL_ROWS} WHERE NOT isnan(probability[2])) "
+    "CROSS JOIN (SELECT CAST(i AS DOUBLE) / 10 AS t FROM range(1, 10) r(i)) GROUP BY run_id, t"
+)
+RUN_AGREEMENT_SQL = (
+    "WITH s AS (SELECT DISTINCT * FROM pe_scores), r AS (SELECT record_id, prediction FROM s WHERE run_id = 1018) "
+    "SELECT o.run_id, CAST(count(*) AS BIGINT) AS common, CAST(count(*) FILTER (WHERE o.prediction = r.prediction) AS DOUBLE) / count(*) AS agreement "
+    "FROM s o JOIN r ON o.record_id = r.record_id WHERE o.run_id <> 1018 GROUP BY o.run_id"
+)
+MODEL_RUN_AUDIT_SQL = (
+    "SELECT m.run_id, m.status, m.train_size / (m.train_size + m.test_size) AS train_share, "
+    "CAST(coalesce(a.scored_rows, 0) AS BIGINT) AS scored_rows, CAST(coalesce(a.distinct_records, 0) AS BIGINT) AS distinct_records, "
+    "CAST(coalesce(a.scored_rows - d.distinct_rows, 0) AS BIGINT) AS repeated_rows, CAST(coalesce(a.unlabelled_rows, 0) AS BIGINT) AS unlabelled_rows, "
+    "CAST(coalesce(a.nan_rows, 0) AS BIGINT) AS nan_rows FROM model_runs m "
+    "LEFT JOIN (SELECT run_id, count(*) AS scored_rows, count(DISTINCT record_id) AS distinct_records, count(*) FILTER (WHERE TEP IS NULL) AS unlabelled_rows, "
+    "count(*) FILTER (WHERE list_bool_or(list_transform(raw_prediction, lambda x: isnan(x))) OR list_bool_or(list_transform(probability, lambda x: isnan(x)))) AS nan_rows "
+    "FROM pe_scores GROUP BY run_id) a USING (run_id) "
+    "LEFT JOIN (SELECT run_id, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM pe_scores) GROUP BY run_id) d USING (run_id)"
+)
+BEST_RUN_SELECTION_SQL = (
+    f"SELECT m.run_id, m.started_at, x.roc_auc, x.accuracy FROM model_runs m JOIN ({METRICS_REPORT_SQL}) x USING (run_id) "
+    "WHERE m.status = 'succeeded' AND x.roc_auc IS NOT NULL ORDER BY x.roc_auc DESC, x.accuracy DESC, m.started_at DESC, m.run_id DESC LIMIT 1"
+)
+METRICS_SINK_SQL = (
+    f"SELECT x.* FROM ({METRICS_REPORT_SQL}) x WHERE x.run_id = (SELECT run_id FROM model_runs WHERE status = 'succeeded' "
+    "ORDER BY started_at DESC, run_id DESC LIMIT 1)"
+)
+STREAMING_RUN_METRICS_SQL = (
+    "SELECT run_id, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE TEP = 1 AND prediction = 1) AS BIGINT) AS tp, "
+    "CAST(count(*) FILTER (WHERE TEP = 0 AND prediction = 1) AS BIGINT) AS fp, CAST(count(*) FILTER (WHERE TEP = 0 AND prediction = 0) AS BIGINT) AS tn, "
+    f"CAST(count(*) FILTER (WHERE TEP = 1 AND prediction = 0) AS BIGINT) AS fn FROM {_EVAL_ROWS} GROUP BY run_id"
+)
