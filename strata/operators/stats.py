@@ -35,8 +35,16 @@ def long_values(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def value_histogram(df: DataFrame, columns: list[str]) -> DataFrame:
-    """(column_name, value, cnt): how often each non-missing value occurs."""
-    return long_values(df, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
+    """(column_name, value, cnt): how often each non-missing value occurs.
+
+    Pairs are grouped on the column's position (an int, cheap to hash) and the
+    name is attached after the aggregation, on the few histogram rows.
+    """
+    pairs = F.explode(F.array(*[F.struct(F.lit(i).alias("idx"), F.col(c).cast("double").alias("value")) for i, c in enumerate(columns)]))
+    long = df.select(pairs.alias("kv")).select("kv.idx", "kv.value").where(~is_missing(F.col("value")))
+    hist = long.groupBy("idx", "value").agg(F.count(F.lit(1)).alias("cnt"))
+    names = F.array(*[F.lit(c) for c in columns])
+    return hist.select(F.element_at(names, F.col("idx") + 1).alias("column_name"), "value", "cnt")
 
 
 def _names_frame(spark: SparkSession, names: list[str], kind: str | None = None) -> DataFrame:

@@ -125,20 +125,22 @@ def gold_from_silver(
     rules: dict[str, list[BandRule]],
     layout: Layout = CLINICAL_LAYOUT,
 ) -> DataFrame:
-    """Apply fitted statistics, encoding, rescaling and banding to silver rows."""
-    exprs: dict[str, Column] = {}
-    for m in layout.measures:
-        imputed = impute_measure(F.col(m), stats.get(m), silver_type(layout, m))
-        exprs[m] = bucketize(rescaled_measure(imputed, m), rules.get(m, []))
-    imputed_flags = {f: impute_flag(F.col(f), stats.get(f), silver_type(layout, f)) for f in layout.flags}
-    for f in layout.flags:
-        exprs[f] = imputed_flags[f]
+    """Apply fitted statistics, encoding, rescaling and banding to silver rows.
+
+    Written as three projections (impute, rescale, band) so that each
+    intermediate value is computed once per row rather than re-inlined into
+    every branch of the band expressions.
+    """
+    imputed = {m: impute_measure(F.col(m), stats.get(m), silver_type(layout, m)) for m in layout.measures}
+    imputed.update({f: impute_flag(F.col(f), stats.get(f), silver_type(layout, f)) for f in layout.flags})
+    step1 = silver.select(F.col(KEY), *[imputed[n].alias(n) if n in imputed else F.col(n) for n in layout.names])
+    step2 = step1.select(F.col(KEY), *[rescaled_measure(F.col(n), n).alias(n) if n in layout.measures else F.col(n) for n in layout.names])
+    exprs: dict[str, Column] = {m: bucketize(F.col(m), rules.get(m, [])) for m in layout.measures}
     exprs[layout.age] = bucketize(F.col(layout.age), rules.get(layout.age, []))
     exprs[layout.category] = encode_category(F.col(layout.category))
-    exprs[layout.derived] = any_flag([imputed_flags[d] for d in layout.diseases])
+    exprs[layout.derived] = any_flag([F.col(d) for d in layout.diseases])
     exprs[layout.threshold] = F.col(layout.threshold).cast("int")
-    exprs[layout.label] = F.col(layout.label)
-    return silver.select(F.col(KEY), *[exprs[n].alias(n) for n in layout.names])
+    return step2.select(F.col(KEY), *[exprs[n].alias(n) if n in exprs else F.col(n) for n in layout.names])
 
 
 def fit_silver_stats(silver: DataFrame, layout: Layout = CLINICAL_LAYOUT) -> DataFrame:

@@ -8,11 +8,19 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Bytecode size above which HotSpot does not compile a method.
+JIT_METHOD_LIMIT = 8000
+
+
 def build_session(app_name: str = "strata", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume.
 
     UTC session time, adaptive execution with partition coalescing and skew
-    handling. On a cluster leave ``master`` unset and let spark-submit decide.
+    handling. Whole-stage code generation gives up on a stage whose generated
+    method exceeds 8000 bytes of bytecode, the size above which the HotSpot JIT
+    leaves a method interpreted; the wide cleaning projections otherwise run
+    several times slower. On a cluster leave ``master`` unset and let
+    spark-submit decide.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -22,6 +30,7 @@ def build_session(app_name: str = "strata", master: str | None = None, shuffle_p
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.codegen.hugeMethodLimit", str(JIT_METHOD_LIMIT))
         .config("spark.ui.enabled", "false")
     )
     if shuffle_partitions:
