@@ -79,13 +79,7 @@ def late_row_report(spark: SparkSession, data_dir: str, late_after_hours: int =
 def duplicate_record_report(spark: SparkSession, data_dir: str, layout: Layout = CLINICAL_LAYOUT) -> DataFrame:
     """Source rows loaded more than once, and whether their loads disagree on a clinical value."""
     b = inputs.bronze(spark, data_dir)
-    out = repeated_keys(
-        b,
-        SOURCE_KEY,
-        layout.names,
-        extra_aggs=[F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at")],
-    )
-    return out.select(*SOURCE_KEY, "loads", "first_loaded_at", "last_loaded_at", "differing")
+    return repeated_keys(b, SOURCE_KEY, layout.names, "loaded_at")
 
 
 def merge_batches_into_table(spark: SparkSession, batches: DataFrame, table: str = CURRENT_TABLE) -> int:

@@ -74,7 +74,21 @@ def scoring_rows(gold: DataFrame, layout: Layout = CLINICAL_LAYOUT) -> DataFrame
 
 
 def fit(pipeline: Pipeline, train: DataFrame, layout: Layout = CLINICAL_LAYOUT) -> PipelineModel:
-    return pipeline.fit(training_rows(train, layout))
+    return pipeline.fit(prepared_training_rows(train, layout))
+
+
+def prepared_training_rows(train: DataFrame, layout: Layout = CLINICAL_LAYOUT) -> DataFrame:
+    """Training rows spread over at least the cluster's parallelism and materialised.
+
+    Every optimiser iteration is one pass over these rows, so they must not
+    sit in a handful of partitions; the checkpoint fixes their contents for
+    all iterations and for refits.
+    """
+    rows = training_rows(train, layout)
+    target = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < target:
+        rows = rows.repartition(target)
+    return stable(rows)
 
 
 def predictions(model: PipelineModel, rows: DataFrame, layout: Layout = CLINICAL_LAYOUT) -> DataFrame:
@@ -103,7 +117,7 @@ def train_and_save(spark: SparkSession, train: DataFrame, max_iter: int = MAX_IT
     definition = build_pipeline(layout, max_iter)
     definition.write().overwrite().save(definition_path(spark))
     loaded = Pipeline.load(definition_path(spark))
-    rows = stable(training_rows(train, layout))
+    rows = prepared_training_rows(train, layout)
     log.info("training rows used: %d", rows.count())
     model = loaded.fit(rows)
     model.write().overwrite().save(model_path(spark))
@@ -169,7 +183,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str, max_iter: int = MAX_ITER
 def definition_roundtrip(spark: SparkSession, data_dir: str, max_iter: int = MAX_ITER) -> DataFrame:
     """Save the untrained definition, load it, train both, and compare test predictions."""
     train, test = prepare_splits(spark, data_dir)
-    rows = stable(training_rows(train))
+    rows = prepared_training_rows(train)
     definition = build_pipeline(max_iter=max_iter)
     definition.write().overwrite().save(definition_path(spark))
     loaded = Pipeline.load(definition_path(spark))
