@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.cleaning import encode_category
@@ -108,6 +108,27 @@ def bronze_upsert_merge(spark: SparkSession, data_dir: str, table: str = CURRENT
     return read_table(spark, table)
 
 
+def source_quality_monthly(spark: SparkSession, data_dir: str, layout: Layout = CLINICAL_LAYOUT) -> DataFrame:
+    """Intake quality per source file and month of loading.
+
+    Rows loaded, shares of rows whose haemoglobin text cannot be read, whose
+    gender cannot be encoded and whose label is missing, and the embolism
+    rate among labelled rows: a drifting ward shows up as a jump in one of
+    these shares.
+    """
+    b = inputs.bronze(spark, data_dir)
+    hb_bad = F.col("HB").isNotNull() & silver_column(layout, "HB").isNull()
+    gender_bad = encode_category(F.col(layout.category)).isNull()
+    label = F.col(layout.label)
+    return b.groupBy("source_file", F.to_date(F.date_trunc("month", "loaded_at")).alias("month")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(hb_bad.cast("double")).alias("unreadable_hb_share"),
+        F.avg(gender_bad.cast("double")).alias("unreadable_gender_share"),
+        F.avg(label.isNull().cast("double")).alias("missing_label_share"),
+        (F.count(F.when(label == 1, True)) / F.count(label)).cast("double").alias("positive_rate"),
+    )
+
+
 def quarantine_problems(bronze: DataFrame, layout: Layout = CLINICAL_LAYOUT, min_age: int = 0, max_age: int = 120) -> DataFrame:
     """Rows with values cleaning cannot read: (record_id, problem column names in layout order)."""
     checks = {}
@@ -129,19 +150,18 @@ def quarantine_invalid_rows(spark: SparkSession, data_dir: str, table: str = QUA
     return read_table(spark, table)
 
 
-def usable_rows(gold: DataFrame, layout: Layout = CLINICAL_LAYOUT) -> tuple[DataFrame, Observation]:
-    """Mark gold rows the model can use (no missing feature); the observation counts dropped rows."""
+def usable_rows(gold: DataFrame, layout: Layout = CLINICAL_LAYOUT) -> DataFrame:
+    """Mark gold rows the model can use: ``kept`` is false when any feature is missing."""
     kept = F.lit(True)
     for c in layout.feature_columns:
         kept = kept & F.col(c).isNotNull()
-    marked = gold.select(KEY, kept.alias("kept"))
-    obs = Observation("usable_rows")
-    return marked.observe(obs, F.count(F.when(~F.col("kept"), True)).alias("dropped")), obs
+    return gold.select(KEY, kept.alias("kept"))
 
 
 def drop_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which gold rows have every feature present (dropped rows are counted while reading)."""
-    marked, _ = usable_rows(inputs.gold(spark, data_dir))
+    """Which gold rows have every feature present; logs how many are left out."""
+    marked = stable(usable_rows(inputs.gold(spark, data_dir)))
+    log.info("gold rows left out for a missing feature: %d", marked.where(~F.col("kept")).count())
     return marked
 
 
@@ -249,6 +269,17 @@ TRAIN_TEST_SPLIT_SQL = f"SELECT DISTINCT record_id, {_split_sql('record_id', 0.7
 SPLIT_GOLD_SQL = f"SELECT record_id, {_split_sql('record_id', 0.8, 0.2)} AS split FROM pe_bronze"
 
 
+SOURCE_QUALITY_MONTHLY_SQL = (
+    "SELECT source_file, CAST(date_trunc('month', timezone('UTC', loaded_at)) AS DATE) AS month, CAST(count(*) AS BIGINT) AS rows, "
+    "avg(CASE WHEN HB IS NOT NULL AND NOT regexp_full_match(trim(replace(HB, ',', '.'), ' '), '[+-]?([0-9]+(\\.[0-9]+)?|\\.[0-9]+)') THEN 1.0 ELSE 0.0 END) AS unreadable_hb_share, "
+    "avg(CASE WHEN regexp_full_match(replace(replace(lower(trim(Genero, ' ')), 'm', '1'), 'f', '0'), '[+-]?[0-9]+') "
+    "AND TRY_CAST(replace(replace(lower(trim(Genero, ' ')), 'm', '1'), 'f', '0') AS INTEGER) IS NOT NULL THEN 0.0 ELSE 1.0 END) AS unreadable_gender_share, "
+    "avg(CASE WHEN TEP IS NULL THEN 1.0 ELSE 0.0 END) AS missing_label_share, "
+    "CASE WHEN count(TEP) > 0 THEN CAST(count(*) FILTER (WHERE TEP = 1) AS DOUBLE) / count(TEP) END AS positive_rate "
+    "FROM pe_bronze GROUP BY 1, 2"
+)
+
+
 def _drop_invalid_sql() -> str:
     from strata.plans.cohorts import _gold_sql
 

@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.layout import CLINICAL_LAYOUT, Layout
-from strata.operators.split import TEST, TRAIN, assign_split
+from strata.operators.split import TRAIN, assign_split
 from strata.plans import inputs
-from strata.plans.loads import usable_rows, write_splits
+from strata.plans.loads import write_splits
 from strata.plans.refine import KEY
 from strata.session import artifact_path, stable
 from strata.sources.tables import METRICS_TABLE, TEST_TABLE, TRAIN_TABLE, overwrite_table, read_table

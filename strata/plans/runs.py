@@ -158,6 +158,25 @@ def best_run_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return cands.orderBy(F.col("roc_auc").desc(), F.col("accuracy").desc(), F.col("started_at").desc(), F.col(RUN).desc()).limit(1)
 
 
+def model_metrics_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out metrics of succeeded runs per month of training start.
+
+    Runs with metrics, their mean ROC area and accuracy, and the month's best
+    run: a falling trend says retraining is not keeping up with the intake.
+    """
+    runs = read_source(spark, data_dir, "model_runs").where(F.col("status") == "succeeded")
+    m = metrics_report(spark, data_dir)
+    joined = runs.join(m, RUN).withColumn("month", F.to_date(F.date_trunc("month", "started_at")))
+    best = F.max_by(F.col(RUN), F.struct(F.coalesce(F.col("roc_auc"), F.lit(-1.0)), F.col(RUN)))
+    return joined.groupBy("month").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.avg("roc_auc").alias("mean_roc_auc"),
+        F.avg("accuracy").alias("mean_accuracy"),
+        best.alias("best_run_id"),
+        F.max("roc_auc").alias("best_roc_auc"),
+    )
+
+
 def metrics_sink(spark: SparkSession, data_dir: str, table: str = METRICS_TABLE) -> DataFrame:
     """Replace the one-row metrics table with the latest succeeded run's metrics."""
     runs = read_source(spark, data_dir, "model_runs").where(F.col("status") == "succeeded")
@@ -241,6 +260,12 @@ METRICS_SINK_SQL = (
     f"SELECT x.* FROM ({METRICS_REPORT_SQL}) x WHERE x.run_id = (SELECT run_id FROM model_runs WHERE status = 'succeeded' "
     "ORDER BY started_at DESC, run_id DESC LIMIT 1)"
 )
+MODEL_METRICS_TREND_SQL = (
+    "SELECT CAST(date_trunc('month', timezone('UTC', m.started_at)) AS DATE) AS month, CAST(count(*) AS BIGINT) AS runs, "
+    "avg(x.roc_auc) AS mean_roc_auc, avg(x.accuracy) AS mean_accuracy, "
+    "arg_max(m.run_id, (coalesce(x.roc_auc, -1.0), m.run_id)) AS best_run_id, max(x.roc_auc) AS best_roc_auc "
+    f"FROM model_runs m JOIN ({METRICS_REPORT_SQL}) x USING (run_id) WHERE m.status = 'succeeded' GROUP BY 1"
+)
 STREAMING_RUN_METRICS_SQL = (
     "SELECT run_id, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE TEP = 1 AND prediction = 1) AS BIGINT) AS tp, "
     "CAST(count(*) FILTER (WHERE TEP = 0 AND prediction = 1) AS BIGINT) AS fp, CAST(count(*) FILTER (WHERE TEP = 0 AND prediction = 0) AS BIGINT) AS tn, "

@@ -7,7 +7,6 @@ import os
 import tempfile
 import time
 
-from pyspark.sql import functions as F
 
 from strata.streaming import jobs
 
