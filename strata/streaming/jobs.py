@@ -109,7 +109,7 @@ def _hourly_step(batch: DataFrame, previous: DataFrame | None, lateness: timedel
 
 def hourly_counts_stream(
     bronze_stream: DataFrame,
-    state_path: str,
+    root: str,
     checkpoint: str,
     lateness_hours: int = 48,
     batch_col: str = "loaded_at",
@@ -119,27 +119,39 @@ def hourly_counts_stream(
 ) -> StreamingQuery:
     """Records and positives per hour of entry, dropping rows later than the allowance.
 
-    State (window counts and the largest entry time seen) is versioned by
-    micro-batch id under ``state_path``: batch n reads version n-1 and writes
-    version n, so replaying a batch after a failure rewrites the same version.
+    State (counts of open windows and the largest entry time seen) is
+    versioned by micro-batch id under ``<root>/state``: batch n reads version
+    n-1 and writes version n, so replaying a batch after a failure rewrites
+    the same version. A window is emitted to ``<root>/windows`` once its end
+    passes the watermark (it can receive no more rows) and leaves the state,
+    which therefore holds only the last ``lateness_hours`` of windows.
     """
     lateness = timedelta(hours=lateness_hours)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = None
-        if batch_id > 0:
-            previous = spark.read.parquet(f"{state_path}/v={batch_id - 1}")
-        new = _hourly_step(batch, previous, lateness, batch_col, event_col, label)
-        new.write.mode("overwrite").parquet(f"{state_path}/v={batch_id}")
+        previous = spark.read.parquet(f"{root}/state/v={batch_id - 1}") if batch_id > 0 else None
+        merged = _hourly_step(batch, previous, lateness, batch_col, event_col, label)
+        merged = merged.cache()
+        seen = merged.where(F.col("window_start").isNull()).agg(F.max("max_seen")).first()[0]
+        if seen is None:
+            final = F.lit(False)
+        else:
+            watermark = seen - lateness
+            final = F.col("window_start").isNotNull() & (F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.lit(watermark))
+        merged.where(final).select("window_start", "records", "positives").write.mode("overwrite").parquet(f"{root}/windows/v={batch_id}")
+        merged.where(~final).write.mode("overwrite").parquet(f"{root}/state/v={batch_id}")
+        merged.unpersist()
 
     writer = bronze_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="0 seconds")
     return writer.start()
 
 
-def latest_hourly_counts(spark: SparkSession, state_path: str) -> DataFrame:
-    """The window counts of the newest state version."""
-    versions = spark.read.parquet(state_path)
-    latest = versions.agg(F.max("v")).first()[0]
-    return versions.where(F.col("v") == latest).where(F.col("window_start").isNotNull()).select("window_start", "records", "positives")
+def hourly_counts(spark: SparkSession, root: str) -> DataFrame:
+    """All windows so far: those already emitted and those still open."""
+    emitted = spark.read.parquet(f"{root}/windows").select("window_start", "records", "positives")
+    states = spark.read.parquet(f"{root}/state")
+    latest = states.agg(F.max("v")).first()[0]
+    still_open = states.where((F.col("v") == latest) & F.col("window_start").isNotNull()).select("window_start", "records", "positives")
+    return emitted.unionByName(still_open)

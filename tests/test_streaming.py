@@ -43,7 +43,7 @@ def test_append_survives_restart_exactly_once(spark):
 
 def test_hourly_counts_apply_lateness_per_load_batch(spark):
     root = tempfile.mkdtemp(prefix="strata-stream-")
-    src, state, ckpt = (os.path.join(root, p) for p in ("src", "state", "ckpt"))
+    src, out, ckpt = (os.path.join(root, p) for p in ("src", "out", "ckpt"))
     os.makedirs(src)
     base = time.time() - 100
     # Made-up loads: batch 2 carries a row 3 days older than anything seen,
@@ -52,11 +52,15 @@ def test_hourly_counts_apply_lateness_per_load_batch(spark):
         [(1, _ts(5, 10, 15), _ts(5, 9), 1), (2, _ts(5, 10, 15), _ts(5, 10), 0)],
         [(3, _ts(5, 11, 15), _ts(2, 9), 1), (4, _ts(5, 11, 15), _ts(5, 11), 1)],
         [(5, _ts(5, 12, 15), _ts(3, 12), 1), (6, _ts(5, 12, 15), None, 1)],
+        [(7, _ts(9, 10, 15), _ts(9, 10), 0)],
     ]
     for i, rows in enumerate(batches):
         _drop(spark, src, f"b{i}", rows, base + i)
     schema = spark.read.parquet(os.path.join(src, "b0")).schema
     # Two load batches per micro-batch: the rule must still apply per load batch.
-    jobs.hourly_counts_stream(spark.readStream.schema(schema).option("maxFilesPerTrigger", 2).parquet(f"{src}/*"), state, ckpt).awaitTermination()
-    got = {r.window_start: (r.records, r.positives) for r in jobs.latest_hourly_counts(spark, state).collect()}
-    assert got == {_ts(5, 9): (1, 1), _ts(5, 10): (1, 0), _ts(5, 11): (1, 1), _ts(3, 12): (1, 1)}
+    jobs.hourly_counts_stream(spark.readStream.schema(schema).option("maxFilesPerTrigger", 2).parquet(f"{src}/*"), out, ckpt).awaitTermination()
+    got = {r.window_start: (r.records, r.positives) for r in jobs.hourly_counts(spark, out).collect()}
+    assert got == {_ts(5, 9): (1, 1), _ts(5, 10): (1, 0), _ts(5, 11): (1, 1), _ts(3, 12): (1, 1), _ts(9, 10): (1, 0)}
+    # Windows ending 48 hours or more before the latest entry have been emitted and left the state.
+    emitted = {r.window_start for r in spark.read.parquet(f"{out}/windows").collect()}
+    assert emitted == {_ts(5, 9), _ts(5, 10), _ts(5, 11), _ts(3, 12)}
