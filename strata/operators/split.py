@@ -34,6 +34,7 @@ def uniform_hash(key: Column, seed: int) -> Column:
 
 
 def split_label(key: Column, train_size: float = 0.8, test_size: float = 0.2, seed: int = 123) -> Column:
+    """'train' or 'test' for a key, from normalised weights and a seeded hash."""
     share = split_weights(train_size, test_size)
     return F.when(uniform_hash(key, seed) < F.lit(share), F.lit(TRAIN)).otherwise(F.lit(TEST))
 

@@ -72,6 +72,7 @@ def _qname(q: float) -> str:
 
 
 def add_fences(df: DataFrame, width: float = FENCE_WIDTH) -> DataFrame:
+    """Outlier fences 1.5 interquartile ranges beyond the quartiles."""
     iqr = F.col("p75") - F.col("p25")
     return df.withColumn("lower_fence", F.col("p25") - F.lit(width) * iqr).withColumn("upper_fence", F.col("p75") + F.lit(width) * iqr)
 

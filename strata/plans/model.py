@@ -38,10 +38,12 @@ TOLERANCE = 1e-6
 
 
 def definition_path(spark: SparkSession) -> str:
+    """Where the untrained model definition is saved."""
     return artifact_path(spark, "models", "embolism_definition")
 
 
 def model_path(spark: SparkSession) -> str:
+    """Where the fitted model is saved."""
     return artifact_path(spark, "models", "embolism_model")
 
 
@@ -67,6 +69,7 @@ def training_rows(gold: DataFrame, layout: Layout = CLINICAL_LAYOUT) -> DataFram
 
 
 def scoring_rows(gold: DataFrame, layout: Layout = CLINICAL_LAYOUT) -> DataFrame:
+    """Rows that can be scored: every feature present (the label may be missing)."""
     cond = F.lit(True)
     for c in layout.feature_columns:
         cond = cond & F.col(c).isNotNull()
@@ -74,6 +77,7 @@ def scoring_rows(gold: DataFrame, layout: Layout = CLINICAL_LAYOUT) -> DataFrame
 
 
 def fit(pipeline: Pipeline, train: DataFrame, layout: Layout = CLINICAL_LAYOUT) -> PipelineModel:
+    """Fit a definition on the usable training rows."""
     return pipeline.fit(prepared_training_rows(train, layout))
 
 
@@ -162,6 +166,7 @@ def evaluate_job(spark: SparkSession, data_dir: str, max_iter: int = MAX_ITER, t
 
 
 def publish_metrics(spark: SparkSession, test: DataFrame, table: str = METRICS_TABLE) -> DataFrame:
+    """Score test rows once with the saved model and replace the one-row metrics table."""
     model = PipelineModel.load(model_path(spark))
     preds = stable(predictions(model, test))
     overwrite_table(evaluation_metrics(preds), table)
@@ -202,6 +207,7 @@ def assembled_features(gold: DataFrame, layout: Layout = CLINICAL_LAYOUT) -> Dat
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 45 unscaled feature slots of every usable gold row."""
     return assembled_features(inputs.gold(spark, data_dir))
 
 
@@ -230,11 +236,13 @@ def scaled_slots(rows: DataFrame, layout: Layout = CLINICAL_LAYOUT) -> DataFrame
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine numeric slots of usable gold rows, standardised with train-row statistics."""
     rows = scaled_slots(_split_gold_frame(spark, data_dir))
     return rows.select(KEY, "split", "scaled")
 
 
 def feature_vectors(spark: SparkSession, data_dir: str, layout: Layout = CLINICAL_LAYOUT) -> DataFrame:
+    """The classifier's full input for train and test rows: scaled numeric slots, raw flag slots and the label."""
     rows = scaled_slots(_split_gold_frame(spark, data_dir, layout), layout)
     flags = F.array(*[F.col(c).cast("double") for c in layout.flag_slots])
     return rows.select(KEY, "split", F.concat("scaled", flags).alias("features"), F.col(layout.label).cast("double").alias("label"))

@@ -101,6 +101,7 @@ def impute_flag(col: Column, stats: ColumnStats | None, type_name: str) -> Colum
 
 
 def impute_median_frame(silver: DataFrame, stats: dict[str, ColumnStats], layout: Layout = CLINICAL_LAYOUT, replace_outliers: bool = False) -> DataFrame:
+    """record_id and the measures with missing values filled by medians (and outliers replaced if asked)."""
     return silver.select(
         KEY,
         *[impute_measure(F.col(m), stats.get(m), silver_type(layout, m), replace_outliers).alias(m) for m in layout.measures],
@@ -108,6 +109,7 @@ def impute_median_frame(silver: DataFrame, stats: dict[str, ColumnStats], layout
 
 
 def impute_mode_frame(silver: DataFrame, stats: dict[str, ColumnStats], layout: Layout = CLINICAL_LAYOUT) -> DataFrame:
+    """record_id and the flags with missing values filled by their modes."""
     return silver.select(KEY, *[impute_flag(F.col(f), stats.get(f), silver_type(layout, f)).alias(f) for f in layout.flags])
 
 

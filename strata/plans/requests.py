@@ -105,4 +105,5 @@ def validate_requests(requests: DataFrame) -> DataFrame:
 
 
 def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validity, refusal reason and parsed parameters of every trigger request."""
     return validate_requests(read_source(spark, data_dir, "trigger_requests"))

@@ -53,10 +53,12 @@ def metrics_report_frame(scores: DataFrame, metric_label: float = 0.0) -> DataFr
 
 
 def metrics_report(spark: SparkSession, data_dir: str, metric_label: float = 0.0) -> DataFrame:
+    """Accuracy, weighted F1, recall and precision for one label, and ROC area, per model run."""
     return metrics_report_frame(inputs.scores(spark, data_dir), metric_label)
 
 
 def confusion_matrix_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per (run, true label, predicted class) over de-duplicated labelled scorings."""
     rows = ev.evaluation_rows(inputs.scores(spark, data_dir), LABEL)
     return ev.confusion_matrix(rows, LABEL).select(RUN, F.col("label").cast("bigint").alias("label"), F.col("prediction").cast("double").alias("prediction"), "rows")
 
@@ -67,37 +69,45 @@ def _base_metrics(spark: SparkSession, data_dir: str, metric_label: float = 0.0)
 
 
 def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of correct predictions per run."""
     return _base_metrics(spark, data_dir).select(RUN, "accuracy")
 
 
 def weighted_f1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class F1 averaged with the true classes' shares, per run."""
     return _base_metrics(spark, data_dir).select(RUN, "f1_score")
 
 
 def recall_by_label(spark: SparkSession, data_dir: str, label: float = 0.0) -> DataFrame:
+    """Recall for one label (0 by default) per run; NULL when the run never has that label."""
     return _base_metrics(spark, data_dir, label).select(RUN, "recall")
 
 
 def precision_by_label(spark: SparkSession, data_dir: str, label: float = 0.0) -> DataFrame:
+    """Precision for one label (0 by default) per run; 0 when the run never predicts it."""
     return _base_metrics(spark, data_dir, label).select(RUN, "precision")
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC area per run, ranking by the class-1 raw score."""
     rows = ev.evaluation_rows(inputs.scores(spark, data_dir), LABEL)
     return ev.exact_roc_auc(ev.score_histogram(rows, class1_score(), LABEL))
 
 
 def binned_auc_by_run(spark: SparkSession, data_dir: str, num_bins: int = 1000) -> DataFrame:
+    """ROC area per run from a curve down-sampled to about 1000 score bins."""
     rows = ev.evaluation_rows(inputs.scores(spark, data_dir), LABEL)
     return ev.binned_roc_auc(ev.score_histogram(rows, class1_score(), LABEL), num_bins)
 
 
 def calibration_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean predicted probability against observed positive rate in ten probability bands per run."""
     rows = ev.evaluation_rows(inputs.scores(spark, data_dir), LABEL)
     return ev.calibration_table(rows, class1_score("probability"), LABEL)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts, precision and recall of class 1 per run at nine probability cut-offs."""
     rows = ev.evaluation_rows(inputs.scores(spark, data_dir), LABEL)
     return ev.threshold_sweep(rows, class1_score("probability"), SWEEP_THRESHOLDS, LABEL)
 

@@ -74,4 +74,5 @@ def overwrite_table(df: DataFrame, table: str, partition_by: list[str] | None =
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
+    """A catalog table by name."""
     return spark.table(table)
