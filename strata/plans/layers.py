@@ -17,14 +17,11 @@ from strata.operators.split import TRAIN, split_label
 from strata.operators.stats import collect_stats, quantiles_from_histogram
 from strata.plans import inputs
 from strata.plans.refine import KEY, bronze_to_silver, fit_silver_stats, gold_from_silver, silver_to_gold
-from strata.session import stable
 from strata.sources.tables import (
     BRONZE_TABLE,
     GOLD_TABLE,
     SILVER_TABLE,
     STATS_TABLE,
-    TEST_TABLE,
-    TRAIN_TABLE,
     overwrite_table,
     read_table,
 )
@@ -96,13 +93,6 @@ def fit_imputation_stats(spark: SparkSession, data_dir: str, table: str = STATS_
     return read_table(spark, table)
 
 
-def stored_stats(spark: SparkSession, data_dir: str, table: str = STATS_TABLE) -> dict:
-    """The stored statistics, fitting and storing them first when absent."""
-    if not spark.catalog.tableExists(table):
-        fit_imputation_stats(spark, data_dir, table)
-    return collect_stats(read_table(spark, table))
-
-
 def apply_imputation_stats(spark: SparkSession, data_dir: str, table: str = STATS_TABLE) -> DataFrame:
     """Gold rows for all silver rows, using stored statistics instead of refitting."""
     fit_imputation_stats(spark, data_dir, table)
@@ -142,30 +132,6 @@ def score_new_records(spark: SparkSession, data_dir: str, after=None, max_iter:
     return mdl.predictions(saved, gold).select(KEY, "prediction", "probability_1")
 
 
-def write_layer_tables(spark: SparkSession, data_dir: str) -> dict[str, int]:
-    """Write bronze, silver, gold, train and test tables; rows per table."""
-    from strata.plans.loads import write_splits
-
-    counts = {"bronze": overwrite_table(inputs.bronze(spark, data_dir), BRONZE_TABLE).rows}
-    counts.update(refresh_layers(read_table(spark, BRONZE_TABLE), inputs.band_rules(spark, data_dir)))
-    counts.update(write_splits(stable(read_table(spark, GOLD_TABLE))))
-    return counts
-
-
-__all__ = [
-    "bronze_to_silver_job",
-    "silver_to_gold_job",
-    "table_overwrite",
-    "hourly_gold_refresh",
-    "layer_row_counts",
-    "fit_imputation_stats",
-    "apply_imputation_stats",
-    "score_new_records",
-    "TRAIN_TABLE",
-    "TEST_TABLE",
-]
-
-
 # Reference SQL (DuckDB dialect) for the jobs above.
 def _layer_sql():
     from strata.plans.loads import _split_sql
