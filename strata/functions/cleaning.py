@@ -43,10 +43,17 @@ def repair_and_parse_integer(col: Column, repairs: list[tuple[str, str]]) -> Col
     return parse_integer(fixed, "int")
 
 
-def normalize_flag(col: Column, false_words: tuple[str, ...] = FALSE_WORDS) -> Column:
-    """Yes/no word -> 0/1. Only the listed "no" words give 0; anything else,
-    blank and missing included, gives 1."""
-    return F.when(F.lower(trim_spaces(col)).isin(*false_words), F.lit(0)).otherwise(F.lit(1)).cast("int")
+def normalize_flag(col: Column, false_words: tuple[str, ...] = FALSE_WORDS, missing_value: int | None = 1) -> Column:
+    """Yes/no word -> 0/1. Only the listed "no" words give 0; any other word gives 1.
+
+    A missing or blank word gives ``missing_value`` (1 by default, like any
+    other unrecognised word; None keeps it missing).
+    """
+    word = F.lower(trim_spaces(col))
+    mapped = F.when(word.isin(*false_words), F.lit(0)).otherwise(F.lit(1))
+    if missing_value == 1:
+        return mapped.cast("int")
+    return F.when(col.isNull() | (word == ""), F.lit(missing_value)).otherwise(mapped).cast("int")
 
 
 def encode_category(col: Column, letters: tuple[tuple[str, str], ...] = CATEGORY_LETTERS) -> Column:

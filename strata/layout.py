@@ -91,6 +91,27 @@ UNIT_RESCALES = (("Saturacion_de_la_sangre", 100.0, 1.0), ("WBC", 1000.0, 1000.0
 HEADER_OVERRIDES = (("Procedimiento Quirurgicos / Traumatismo Grave en los últimos 15 dias", "Cirugia_reciente"),)
 
 
+@dataclass(frozen=True)
+class Rules:
+    """Choices where the original behaviour of the pipeline is debatable.
+
+    ``COMPAT`` (the default everywhere) reproduces it: a missing or blank
+    yes/no word reads as yes, a missing fever reading as fever, and outliers
+    are judged before units are unified (so a saturation written as a
+    fraction is treated as an outlier). ``CORRECTED`` leaves missing words
+    missing (the mode imputation then fills them), reads a missing fever as
+    no fever, and unifies units before fitting and applying the fences.
+    """
+
+    missing_word_flag: int | None = 1
+    missing_fever: int = 1
+    rescale_before_outliers: bool = False
+
+
+COMPAT = Rules()
+CORRECTED = Rules(missing_word_flag=None, missing_fever=0, rescale_before_outliers=True)
+
+
 @dataclass(frozen=True)
 class Layout:
     columns: tuple[ColumnDef, ...]

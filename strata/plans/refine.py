@@ -27,7 +27,7 @@ from strata.functions.cleaning import (
     threshold_flag,
     truncate_to_int,
 )
-from strata.layout import CLINICAL_LAYOUT, DECIMAL_COMMA_COLUMNS, TYPO_REPAIRS, UNIT_RESCALES, Layout
+from strata.layout import CLINICAL_LAYOUT, COMPAT, DECIMAL_COMMA_COLUMNS, TYPO_REPAIRS, UNIT_RESCALES, Layout, Rules
 from strata.operators.stats import ColumnStats, collect_stats, fit_imputation_stats
 
 KEY = "record_id"
@@ -51,14 +51,14 @@ def silver_type(layout: Layout, name: str) -> str:
     return t
 
 
-def silver_column(layout: Layout, name: str) -> Column:
+def silver_column(layout: Layout, name: str, rules: Rules = COMPAT) -> Column:
     """The silver expression of one column, over bronze columns."""
     c = F.col(name)
     t = layout.type_of(name)
     if name == layout.threshold:
-        return threshold_flag(c).alias(name)
+        return threshold_flag(c, missing_value=rules.missing_fever).alias(name)
     if name == layout.derived:
-        return any_flag([silver_column(layout, d) for d in layout.diseases]).alias(name)
+        return any_flag([silver_column(layout, d, rules) for d in layout.diseases]).alias(name)
     if t == "double":
         return nan_to_null(c).alias(name)
     if t == "string" and name in layout.measures:
@@ -66,13 +66,13 @@ def silver_column(layout: Layout, name: str) -> Column:
     if t == "string" and name in layout.integer_text_flags:
         return repair_and_parse_integer(c, _repairs(name)).alias(name)
     if t == "string" and name in layout.word_flags:
-        return normalize_flag(c).alias(name)
+        return normalize_flag(c, missing_value=rules.missing_word_flag).alias(name)
     return c.alias(name)
 
 
-def bronze_to_silver(bronze: DataFrame, layout: Layout = CLINICAL_LAYOUT) -> DataFrame:
+def bronze_to_silver(bronze: DataFrame, layout: Layout = CLINICAL_LAYOUT, rules: Rules = COMPAT) -> DataFrame:
     """Silver rows: record_id and the layout columns, cleaned, one per bronze row."""
-    return bronze.select(F.col(KEY), *[silver_column(layout, n) for n in layout.names])
+    return bronze.select(F.col(KEY), *[silver_column(layout, n, rules) for n in layout.names])
 
 
 def _lit_as(value: float | None, type_name: str) -> Column:
@@ -121,22 +121,39 @@ def rescaled_measure(col: Column, name: str) -> Column:
     return col
 
 
+def unify_units(silver: DataFrame, layout: Layout = CLINICAL_LAYOUT) -> DataFrame:
+    """Silver rows with the rescaled measures already in unified units (as doubles)."""
+    rescaled = {c: rescale_units(F.col(c), factor, bound) for c, factor, bound in UNIT_RESCALES}
+    return silver.select(F.col(KEY), *[rescaled[n].alias(n) if n in rescaled else F.col(n) for n in layout.names])
+
+
 def gold_from_silver(
     silver: DataFrame,
     stats: dict[str, ColumnStats],
     rules: dict[str, list[BandRule]],
     layout: Layout = CLINICAL_LAYOUT,
+    preset: Rules = COMPAT,
 ) -> DataFrame:
     """Apply fitted statistics, encoding, rescaling and banding to silver rows.
 
     Written as three projections (impute, rescale, band) so that each
     intermediate value is computed once per row rather than re-inlined into
-    every branch of the band expressions.
+    every branch of the band expressions. With ``preset.rescale_before_outliers``
+    the statistics must have been fitted on :func:`unify_units` rows.
     """
+    if preset.rescale_before_outliers:
+        silver = unify_units(silver, layout)
     imputed = {m: impute_measure(F.col(m), stats.get(m), silver_type(layout, m)) for m in layout.measures}
     imputed.update({f: impute_flag(F.col(f), stats.get(f), silver_type(layout, f)) for f in layout.flags})
     step1 = silver.select(F.col(KEY), *[imputed[n].alias(n) if n in imputed else F.col(n) for n in layout.names])
-    step2 = step1.select(F.col(KEY), *[rescaled_measure(F.col(n), n).alias(n) if n in layout.measures else F.col(n) for n in layout.names])
+    unified = {c for c, _, _ in UNIT_RESCALES} if preset.rescale_before_outliers else set()
+    step2 = step1.select(
+        F.col(KEY),
+        *[
+            (truncate_to_int(F.col(n)) if n in unified else rescaled_measure(F.col(n), n)).alias(n) if n in layout.measures else F.col(n)
+            for n in layout.names
+        ],
+    )
     exprs: dict[str, Column] = {m: bucketize(F.col(m), rules.get(m, [])) for m in layout.measures}
     exprs[layout.age] = bucketize(F.col(layout.age), rules.get(layout.age, []))
     exprs[layout.category] = encode_category(F.col(layout.category))
@@ -145,15 +162,17 @@ def gold_from_silver(
     return step2.select(F.col(KEY), *[exprs[n].alias(n) if n in exprs else F.col(n) for n in layout.names])
 
 
-def fit_silver_stats(silver: DataFrame, layout: Layout = CLINICAL_LAYOUT) -> DataFrame:
+def fit_silver_stats(silver: DataFrame, layout: Layout = CLINICAL_LAYOUT, preset: Rules = COMPAT) -> DataFrame:
     """Imputation statistics of silver rows (one row per measure and flag)."""
+    if preset.rescale_before_outliers:
+        silver = unify_units(silver, layout)
     return fit_imputation_stats(silver, layout.measures, layout.flags)
 
 
-def silver_to_gold(silver: DataFrame, rules: dict[str, list[BandRule]], layout: Layout = CLINICAL_LAYOUT) -> DataFrame:
+def silver_to_gold(silver: DataFrame, rules: dict[str, list[BandRule]], layout: Layout = CLINICAL_LAYOUT, preset: Rules = COMPAT) -> DataFrame:
     """Gold rows with statistics fitted on the same silver rows."""
-    stats = collect_stats(fit_silver_stats(silver, layout))
-    return gold_from_silver(silver, stats, rules, layout)
+    stats = collect_stats(fit_silver_stats(silver, layout, preset))
+    return gold_from_silver(silver, stats, rules, layout, preset)
 
 
 # Reference SQL (DuckDB dialect) stating the silver and gold layers over the

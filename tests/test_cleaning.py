@@ -73,3 +73,30 @@ def test_any_flag_skips_missing(spark):
     df = spark.createDataFrame([(0.0, 0.0), (0.0, 1.0), (0.0, None), (None, None), (1.0, float("nan"))], "a double, b double")
     got = [r[0] for r in df.select(any_flag([F.col("a"), F.col("b")])).collect()]
     assert got[:4] == [0.0, 1.0, 0.0, None] and got[4] == 1.0 and not math.isnan(got[4])
+
+
+def test_corrected_rules_keep_blank_words_missing_and_rescale_first(spark):
+    from strata.layout import CLINICAL_LAYOUT, CORRECTED
+    from strata.plans.refine import silver_to_gold, bronze_to_silver
+    from strata.functions.bands import BandRule
+
+    got = _apply(spark, [None, "", " No ", "si"], lambda c: normalize_flag(c, missing_value=None))
+    assert got == [None, None, 0, 1]
+    assert _apply(spark, [None, float("nan"), 39.0], lambda c: threshold_flag(c, missing_value=0), "double") == [0, 0, 1]
+    # Made-up bronze rows: saturation mostly in percent, one written as a fraction.
+    names = CLINICAL_LAYOUT.names
+    rows = []
+    for i, sat in enumerate([95.0, 96.0, 97.0, 94.0, 0.95]):
+        row = {n: None for n in names}
+        row.update({"Saturacion_de_la_sangre": sat, "WBC": 0.5 if i == 0 else 8000.0, "Edad": 50})
+        rows.append((i, *[row[n] for n in names]))
+    types = {"bigint": "bigint", "double": "double", "string": "string"}
+    schema = "record_id bigint, " + ", ".join(f"{n} {types[CLINICAL_LAYOUT.type_of(n)]}" for n in names)
+    bronze = spark.createDataFrame(rows, schema)
+    rules = {"Saturacion_de_la_sangre": [BandRule(1, 90.0, None, 1), BandRule(2, None, 90.0, 2)], "WBC": [BandRule(1, 100_000.0, None, 7), BandRule(2, None, 100_000.0, 3)]}
+    corrected = {r.record_id: (r.Saturacion_de_la_sangre, r.WBC) for r in silver_to_gold(bronze_to_silver(bronze, CLINICAL_LAYOUT, CORRECTED), rules, CLINICAL_LAYOUT, CORRECTED).collect()}
+    compat = {r.record_id: r.Saturacion_de_la_sangre for r in silver_to_gold(bronze_to_silver(bronze), rules).collect()}
+    # Rescaled first, the fraction is a normal 95 % reading; a white-cell count of
+    # 0.5 thousand becomes 500 once, not 500000.
+    assert corrected[4][0] == 1 and corrected[0][1] == 3
+    assert compat[4] == 1
