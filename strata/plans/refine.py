@@ -51,14 +51,14 @@ def silver_type(layout: Layout, name: str) -> str:
     return t
 
 
-def silver_column(layout: Layout, name: str, rules: Rules = COMPAT) -> Column:
+def silver_column(layout: Layout, name: str, preset: Rules = COMPAT) -> Column:
     """The silver expression of one column, over bronze columns."""
     c = F.col(name)
     t = layout.type_of(name)
     if name == layout.threshold:
-        return threshold_flag(c, missing_value=rules.missing_fever).alias(name)
+        return threshold_flag(c, missing_value=preset.missing_fever).alias(name)
     if name == layout.derived:
-        return any_flag([silver_column(layout, d, rules) for d in layout.diseases]).alias(name)
+        return any_flag([silver_column(layout, d, preset) for d in layout.diseases]).alias(name)
     if t == "double":
         return nan_to_null(c).alias(name)
     if t == "string" and name in layout.measures:
@@ -66,13 +66,13 @@ def silver_column(layout: Layout, name: str, rules: Rules = COMPAT) -> Column:
     if t == "string" and name in layout.integer_text_flags:
         return repair_and_parse_integer(c, _repairs(name)).alias(name)
     if t == "string" and name in layout.word_flags:
-        return normalize_flag(c, missing_value=rules.missing_word_flag).alias(name)
+        return normalize_flag(c, missing_value=preset.missing_word_flag).alias(name)
     return c.alias(name)
 
 
-def bronze_to_silver(bronze: DataFrame, layout: Layout = CLINICAL_LAYOUT, rules: Rules = COMPAT) -> DataFrame:
+def bronze_to_silver(bronze: DataFrame, layout: Layout = CLINICAL_LAYOUT, preset: Rules = COMPAT) -> DataFrame:
     """Silver rows: record_id and the layout columns, cleaned, one per bronze row."""
-    return bronze.select(F.col(KEY), *[silver_column(layout, n, rules) for n in layout.names])
+    return bronze.select(F.col(KEY), *[silver_column(layout, n, preset) for n in layout.names])
 
 
 def _lit_as(value: float | None, type_name: str) -> Column:
