@@ -82,27 +82,27 @@ def duplicate_record_report(spark: SparkSession, data_dir: str, layout: Layout =
     return repeated_keys(b, SOURCE_KEY, layout.names, "loaded_at")
 
 
-def merge_batches_into_table(spark: SparkSession, batches: DataFrame, table: str = CURRENT_TABLE) -> int:
-    """Merge load batches into the current-state table; returns rows in the table."""
-    exists = spark.catalog.tableExists(table)
-    target = stable(read_table(spark, table)) if exists else None
+def merge_batches_into_table(spark: SparkSession, batches: DataFrame, table: str = CURRENT_TABLE, rebuild: bool = False) -> int:
+    """Merge load batches into the current-state table; returns rows in the table.
+
+    With ``rebuild`` the table is replaced by the merge of ``batches`` alone.
+    """
+    target = None if rebuild or not spark.catalog.tableExists(table) else stable(read_table(spark, table))
     merged = stable(merge_current_state(target, batches))
     return overwrite_table(merged, table).rows
 
 
 def bronze_upsert_merge(spark: SparkSession, data_dir: str, table: str = CURRENT_TABLE) -> DataFrame:
-    """Merge the bronze load history month by month into a current-state table.
+    """Rebuild the current-state table by merging the bronze load history month by month.
 
     The last month is merged a second time to show that re-running a batch
     changes nothing. Returns the table as stored.
     """
     b = inputs.bronze(spark, data_dir)
-    if spark.catalog.tableExists(table):
-        spark.sql(f"DROP TABLE {table}")
     month = F.date_trunc("month", "loaded_at")
     months = [r[0] for r in b.select(month.alias("m")).distinct().orderBy("m").collect()]
-    for m in months:
-        merge_batches_into_table(spark, b.where(month == F.lit(m)), table)
+    for i, m in enumerate(months):
+        merge_batches_into_table(spark, b.where(month == F.lit(m)), table, rebuild=i == 0)
     if months:
         merge_batches_into_table(spark, b.where(month == F.lit(months[-1])), table)
     return read_table(spark, table)

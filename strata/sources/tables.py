@@ -66,7 +66,7 @@ def overwrite_table(df: DataFrame, table: str, partition_by: list[str] | None =
         create_namespace(spark, table.split(".", 1)[0])
     observation = Observation(f"rows_{uuid.uuid4().hex}")
     observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode("overwrite").format("parquet").option("overwriteSchema", "true")
+    writer = observed.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(table)
