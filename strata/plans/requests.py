@@ -107,3 +107,48 @@ def validate_requests(requests: DataFrame) -> DataFrame:
 def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validity, refusal reason and parsed parameters of every trigger request."""
     return validate_requests(read_source(spark, data_dir, "trigger_requests"))
+
+
+# Reference SQL (DuckDB dialect) for the validation above.
+REQUEST_VALIDATION_SQL = r"""
+WITH req AS (
+  SELECT request_id, received_at, route, body FROM (
+    SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY received_at, body NULLS FIRST) AS rn FROM trigger_requests
+  ) WHERE rn = 1
+),
+j AS (SELECT *, TRY_CAST(body AS JSON) AS js FROM req),
+t AS (
+  SELECT *, json_type(js) AS kind,
+    json_type(js, '$.file_name') AS fn_t, json_extract_string(js, '$.file_name') AS fn,
+    json_type(js, '$.sheet_name') AS sn_t, json_extract_string(js, '$.sheet_name') AS sn,
+    json_type(js, '$.train_size') AS tr_t, json_extract_string(js, '$.train_size') AS tr,
+    json_type(js, '$.test_size') AS te_t, json_extract_string(js, '$.test_size') AS te
+  FROM j
+),
+v AS (
+  SELECT *,
+    CASE WHEN tr_t IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN TRY_CAST(tr AS DOUBLE)
+         WHEN tr_t = 'VARCHAR' AND regexp_full_match(tr, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(tr AS DOUBLE) END AS trv,
+    CASE WHEN te_t IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN TRY_CAST(te AS DOUBLE)
+         WHEN te_t = 'VARCHAR' AND regexp_full_match(te, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(te AS DOUBLE) END AS tev
+  FROM t
+),
+r AS (
+  SELECT *,
+    CASE
+      WHEN route IN ('/raw-to-bronze', '/split-ml-data') AND coalesce(kind, '') <> 'OBJECT' THEN 'bad_json'
+      WHEN route NOT IN ('/raw-to-bronze', '/split-ml-data') AND body IS NOT NULL AND coalesce(kind, '') <> 'OBJECT' THEN 'bad_json'
+      WHEN route = '/raw-to-bronze' AND (coalesce(fn_t, 'NULL') = 'NULL' OR coalesce(sn_t, 'NULL') = 'NULL') THEN 'missing_field'
+      WHEN route = '/split-ml-data' AND (coalesce(tr_t, 'NULL') = 'NULL' OR coalesce(te_t, 'NULL') = 'NULL') THEN 'missing_field'
+      WHEN route = '/raw-to-bronze' AND NOT (fn_t = 'VARCHAR' AND NOT contains(fn, '/') AND NOT contains(fn, '\') AND sn_t IN ('VARCHAR', 'UBIGINT')) THEN 'bad_value'
+      WHEN route = '/split-ml-data' AND NOT coalesce(trv > 0 AND tev > 0, false) THEN 'bad_value'
+    END AS reason
+  FROM v
+)
+SELECT request_id, received_at, route, reason IS NULL AS valid, reason,
+  CASE WHEN reason IS NULL AND route = '/raw-to-bronze' THEN fn END AS file_name,
+  CASE WHEN reason IS NULL AND route = '/raw-to-bronze' THEN sn END AS sheet_name,
+  CASE WHEN reason IS NULL AND route = '/split-ml-data' THEN trv END AS train_size,
+  CASE WHEN reason IS NULL AND route = '/split-ml-data' THEN tev END AS test_size
+FROM r
+"""
