@@ -180,13 +180,24 @@ def model_metrics_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     best = F.max_by(F.col(RUN), F.struct(F.coalesce(F.col("roc_auc"), F.lit(-1.0)), F.col(RUN)))
     return joined.groupBy("month").agg(
         F.count(F.lit(1)).alias("runs"),
-        F.avg("roc_auc").alias("mean_roc_auc"),
-        F.avg("accuracy").alias("mean_accuracy"),
+        _ordered_mean("roc_auc").alias("mean_roc_auc"),
+        _ordered_mean("accuracy").alias("mean_accuracy"),
         best.alias("best_run_id"),
         F.max("roc_auc").alias("best_roc_auc"),
     )
 
 
+def _ordered_mean(col: str):
+    """Mean of a month's few run metrics, summed in ascending order.
+
+    Summing in a fixed order makes the result independent of how rows were
+    partitioned; a month holds a handful of runs, so the list is small.
+    """
+    values = F.array_sort(F.collect_list(col))
+    total = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x)
+    return F.when(F.size(values) > 0, total / F.size(values))
+
+
 def metrics_sink(spark: SparkSession, data_dir: str, table: str = METRICS_TABLE) -> DataFrame:
     """Replace the one-row metrics table with the latest succeeded run's metrics."""
     runs = read_source(spark, data_dir, "model_runs").where(F.col("status") == "succeeded")
@@ -272,7 +283,8 @@ METRICS_SINK_SQL = (
 )
 MODEL_METRICS_TREND_SQL = (
     "SELECT CAST(date_trunc('month', timezone('UTC', m.started_at)) AS DATE) AS month, CAST(count(*) AS BIGINT) AS runs, "
-    "avg(x.roc_auc) AS mean_roc_auc, avg(x.accuracy) AS mean_accuracy, "
+    "CASE WHEN count(x.roc_auc) > 0 THEN list_reduce(list_sort(list(x.roc_auc) FILTER (WHERE x.roc_auc IS NOT NULL)), lambda a, b: a + b) / count(x.roc_auc) END AS mean_roc_auc, "
+    "CASE WHEN count(x.accuracy) > 0 THEN list_reduce(list_sort(list(x.accuracy) FILTER (WHERE x.accuracy IS NOT NULL)), lambda a, b: a + b) / count(x.accuracy) END AS mean_accuracy, "
     "arg_max(m.run_id, (coalesce(x.roc_auc, -1.0), m.run_id)) AS best_run_id, max(x.roc_auc) AS best_roc_auc "
     f"FROM model_runs m JOIN ({METRICS_REPORT_SQL}) x USING (run_id) WHERE m.status = 'succeeded' GROUP BY 1"
 )
