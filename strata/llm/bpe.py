@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 # How these vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-REMEMBERED = 200_000  # pre-tokens whose ids a task keeps at hand
-FIRST_CHARACTER = 0x4E00  # bytes become 256 characters from here on, none of them white space or special
+REMEMBERED = 600_000  # pre-tokens whose ids a task keeps at hand
+CHARACTERS = [chr(0x4E00 + b) for b in range(256)]  # stand for the bytes; none is white space or special
 
 
 def read_ranks(data: bytes) -> list[bytes]:
@@ -37,7 +37,7 @@ def read_ranks(data: bytes) -> list[bytes]:
 
 
 def _as_characters(token: bytes) -> str:
-    return "".join(chr(FIRST_CHARACTER + b) for b in token)
+    return "".join([CHARACTERS[b] for b in token])
 
 
 def _field(number: int, value: int | float | bytes) -> bytes:
@@ -75,26 +75,29 @@ class ByteBpe:
         self.split = regex.compile(pattern).findall
         # A pre-token that is a token itself needs no merging, even where merges would not lead to it.
         self.whole = {t: struct.pack("<I", rank) for rank, t in enumerate(tokens)}
+        self.packed = [b"", *self.whole.values()]  # by piece of the model
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
         parts = self.split(text)
         known = self.known
-        new = [p for p in set(parts) if p not in known]
+        new = set(parts).difference(known)
         if new:
             if len(known) > REMEMBERED:
                 known.clear()
-                new = list(set(parts))
-            merged = []
+                new = set(parts)
+            merged, characters = [], []
             for part in new:
                 data = part.encode()
                 if (ids := self.whole.get(data)) is not None:
                     known[part] = ids
                 else:
-                    merged.append((part, _as_characters(data)))
-            for (part, _), ids in zip(merged, self.model.encode([c for _, c in merged], num_threads=1) if merged else ()):
-                known[part] = struct.pack(f"<{len(ids)}I", *(i - 1 for i in ids))
+                    merged.append(part)
+                    characters.append(_as_characters(data))
+            packed = self.packed
+            for part, ids in zip(merged, self.model.encode(characters, num_threads=1) if merged else ()):
+                known[part] = b"".join([packed[i] for i in ids])
         return b"".join([known[p] for p in parts])
 
     def decode(self, ids: bytes) -> bytes:
