@@ -84,19 +84,19 @@ def exact_roc_auc(hist: DataFrame, by: str = RUN) -> DataFrame:
 
 
 def binned_roc_auc(hist: DataFrame, num_bins: int = 1000, by: str = RUN) -> DataFrame:
-    """ROC area from a curve down-sampled to about ``num_bins`` groups of consecutive scores.
+    """ROC area from a curve down-sampled to at most ``num_bins`` groups of consecutive scores.
 
-    Scores are ranked from highest to lowest; when a run has at least twice
-    ``num_bins`` distinct scores, consecutive scores are grouped ``distinct //
-    num_bins`` at a time and each group becomes one point of the curve. The
-    area is the trapezoidal sum over the points, starting at (0, 0).
+    Scores are ranked from highest to lowest, and consecutive distinct scores
+    are grouped as many at a time as keeps a run at ``num_bins`` groups or
+    fewer. Each group becomes one point of the curve; the area is the
+    trapezoidal sum over the points, starting at (0, 0).
     """
     ranked = running_total(hist.withColumn("_one", F.lit(1).cast("bigint")).withColumn("_desc", -F.col("score")), [by], "_desc", ["_one"])
-    grouping = F.floor(F.col("total__one") / F.lit(num_bins))
+    grouping = F.ceil(F.col("total__one") / F.lit(num_bins))
     idx = F.col("cum__one") - 1
-    binned = ranked.withColumn("_bin", F.when(grouping >= 2, F.floor(idx / grouping)).otherwise(idx))
+    binned = ranked.withColumn("_bin", F.floor(idx / grouping))
     bins = binned.groupBy(by, "_bin").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
-    # At most about 2 * num_bins bins per run, so a window per run is bounded.
+    # At most num_bins bins per run, so a window per run is bounded.
     w = Window.partitionBy(by).orderBy("_bin").rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy(by)
     pts = bins.select(

@@ -194,28 +194,28 @@ def mode_profile(spark: SparkSession, data_dir: str, layout: Layout = CLINICAL_L
 def impute_median_view(spark: SparkSession, data_dir: str, layout: Layout = CLINICAL_LAYOUT) -> DataFrame:
     """Measures with missing values filled by their medians."""
     s = inputs.silver(spark, data_dir, layout)
-    stats = st.collect_stats(fit_silver_stats(s, layout))
+    stats = st.collect_stats(fit_silver_stats(s, layout, columns=layout.measures))
     return impute_median_frame(s, stats, layout, replace_outliers=False)
 
 
 def replace_outliers_view(spark: SparkSession, data_dir: str, layout: Layout = CLINICAL_LAYOUT) -> DataFrame:
     """Median-imputed measures with values outside the fences replaced by the median."""
     s = inputs.silver(spark, data_dir, layout)
-    stats = st.collect_stats(fit_silver_stats(s, layout))
+    stats = st.collect_stats(fit_silver_stats(s, layout, columns=layout.measures))
     return impute_median_frame(s, stats, layout, replace_outliers=True)
 
 
 def impute_mode_view(spark: SparkSession, data_dir: str, layout: Layout = CLINICAL_LAYOUT) -> DataFrame:
     """Flags with missing values filled by their most frequent value."""
     s = inputs.silver(spark, data_dir, layout)
-    stats = st.collect_stats(fit_silver_stats(s, layout))
+    stats = st.collect_stats(fit_silver_stats(s, layout, columns=layout.flags))
     return impute_mode_frame(s, stats, layout)
 
 
 def outlier_counts(spark: SparkSession, data_dir: str, layout: Layout = CLINICAL_LAYOUT) -> DataFrame:
     """Per measure: all rows, missing values (imputed) and values outside the fences."""
     s = inputs.silver(spark, data_dir, layout)
-    stats = st.collect_stats(fit_silver_stats(s, layout))
+    stats = st.collect_stats(fit_silver_stats(s, layout, columns=layout.measures))
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, m in enumerate(layout.measures):
         c = F.col(m).cast("double")
@@ -241,7 +241,7 @@ def outlier_counts(spark: SparkSession, data_dir: str, layout: Layout = CLINICAL
 def rescale_counts(spark: SparkSession, data_dir: str, layout: Layout = CLINICAL_LAYOUT) -> DataFrame:
     """Per rescaled column: candidates in silver and values actually rescaled in gold."""
     s = inputs.silver(spark, data_dir, layout)
-    stats = st.collect_stats(fit_silver_stats(s, layout))
+    stats = st.collect_stats(fit_silver_stats(s, layout, columns=layout.measures))
     aggs = []
     for i, (c, _factor, bound) in enumerate(UNIT_RESCALES):
         raw = F.col(c).cast("double")

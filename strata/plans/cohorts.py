@@ -25,7 +25,7 @@ def rate(num: str, den: str) -> Column:
 
 def embolism_rate_by_band(spark: SparkSession, data_dir: str, layout: Layout = CLINICAL_LAYOUT) -> DataFrame:
     """Embolism rate per (age band, haemoglobin band) of gold records."""
-    g = inputs.gold(spark, data_dir, layout)
+    g = inputs.gold(spark, data_dir, layout, [layout.age, "HB", layout.label])
     return (
         g.groupBy(F.col(layout.age).alias("age_band"), F.col("HB").alias("hb_band"))
         .agg(*label_counts(layout.label))
@@ -35,8 +35,8 @@ def embolism_rate_by_band(spark: SparkSession, data_dir: str, layout: Layout = C
 
 def band_distribution(spark: SparkSession, data_dir: str, layout: Layout = CLINICAL_LAYOUT) -> DataFrame:
     """Records, labelled, positives and rate per band code of age and each measure."""
-    g = inputs.gold(spark, data_dir, layout)
     banded = layout.banded
+    g = inputs.gold(spark, data_dir, layout, [*banded, layout.label])
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).alias("code")) for c in banded]))
     long = g.select(pairs.alias("b"), F.col(layout.label)).select("b.measure", "b.code", layout.label)
     return long.groupBy("measure", "code").agg(*label_counts(layout.label)).withColumn("rate", rate("positives", "labelled"))
@@ -44,13 +44,13 @@ def band_distribution(spark: SparkSession, data_dir: str, layout: Layout = CLINI
 
 def cohort_summary(spark: SparkSession, data_dir: str, layout: Layout = CLINICAL_LAYOUT) -> DataFrame:
     """Counts, embolism rate and comorbidity share per (age band, gender code)."""
-    g = inputs.gold(spark, data_dir, layout)
+    g = inputs.gold(spark, data_dir, layout, [layout.age, layout.category, layout.derived, layout.label])
     comorbid = F.col(layout.derived)
     return g.groupBy(F.col(layout.age).alias("age_band"), F.col(layout.category).alias("gender")).agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col(layout.label) == 1, True)).alias("positives"),
         F.count(F.col(layout.label)).alias("labelled"),
-        (F.count(F.when(comorbid == 1, True)) / F.count(comorbid)).cast("double").alias("comorbid_share"),
+        F.try_divide(F.count(F.when(comorbid == 1, True)), F.count(comorbid)).cast("double").alias("comorbid_share"),
     )
 
 

@@ -30,6 +30,9 @@ def silver(spark: SparkSession, data_dir: str, layout: Layout = CLINICAL_LAYOUT)
     return bronze_to_silver(bronze(spark, data_dir), layout)
 
 
-def gold(spark: SparkSession, data_dir: str, layout: Layout = CLINICAL_LAYOUT) -> DataFrame:
-    """Gold rows derived from the folder's bronze records, statistics fitted on all of them."""
-    return silver_to_gold(silver(spark, data_dir, layout), band_rules(spark, data_dir), layout)
+def gold(spark: SparkSession, data_dir: str, layout: Layout = CLINICAL_LAYOUT, columns: list[str] | None = None) -> DataFrame:
+    """Gold rows derived from the folder's bronze records, statistics fitted on all of them.
+
+    With ``columns``, only the statistics that these columns need are fitted.
+    """
+    return silver_to_gold(silver(spark, data_dir, layout), band_rules(spark, data_dir), layout, columns=columns)

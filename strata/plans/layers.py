@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +23,7 @@ from strata.sources.tables import (
     STATS_TABLE,
     overwrite_table,
     read_table,
+    table_exists,
 )
 
 log = logging.getLogger(__name__)
@@ -113,16 +113,16 @@ def score_new_records(spark: SparkSession, data_dir: str, after=None, max_iter:
     """Score bronze rows loaded after ``after`` (default: the median load time) without refitting.
 
     Silver rows are made gold with the stored statistics and scored with the
-    saved model; both are produced first by the training jobs.
+    saved model of this data folder; what is not stored yet is fitted first.
     """
     from strata.plans import model as mdl
 
     bronze = inputs.bronze(spark, data_dir)
-    train, _ = mdl.prepare_splits(spark, data_dir)
-    mdl.train_and_save(spark, train, max_iter)
-    fit_imputation_stats(spark, data_dir)
-    stats = collect_stats(read_table(spark, STATS_TABLE))
-    saved = PipelineModel.load(mdl.model_path(spark))
+    saved = mdl.saved_model(spark, data_dir, max_iter)
+    table = f"{STATS_TABLE}_{mdl.folder_key(data_dir)}"
+    if not table_exists(spark, table):
+        fit_imputation_stats(spark, data_dir, table)
+    stats = collect_stats(read_table(spark, table))
     if after is None:
         micros = median_load_time(bronze)
         new = bronze.where(F.unix_micros("loaded_at") > F.lit(micros))

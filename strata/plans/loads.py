@@ -15,7 +15,7 @@ from strata.plans import inputs
 from strata.plans.cohorts import label_counts, rate
 from strata.plans.refine import KEY, silver_column
 from strata.session import stable
-from strata.sources.tables import QUARANTINE_TABLE, TEST_TABLE, TRAIN_TABLE, overwrite_table, read_table
+from strata.sources.tables import QUARANTINE_TABLE, TEST_TABLE, TRAIN_TABLE, overwrite_table, read_table, table_exists
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +58,7 @@ def label_prevalence_daily(spark: SparkSession, data_dir: str, layout: Layout =
     """Embolism prevalence per UTC day of entry, over current versions of source rows."""
     current = bronze_current_version(spark, data_dir).where(F.col("recorded_at").isNotNull())
     return (
-        current.groupBy(F.to_date("recorded_at").alias("day"))
+        current.groupBy(F.date_from_unix_date(F.floor(F.unix_micros("recorded_at") / 86_400_000_000).cast("int")).alias("day"))
         .agg(*label_counts(layout.label))
         .withColumn("rate", rate("positives", "labelled"))
     )
@@ -87,7 +87,7 @@ def merge_batches_into_table(spark: SparkSession, batches: DataFrame, table: str
 
     With ``rebuild`` the table is replaced by the merge of ``batches`` alone.
     """
-    target = None if rebuild or not spark.catalog.tableExists(table) else stable(read_table(spark, table))
+    target = None if rebuild or not table_exists(spark, table) else read_table(spark, table)
     merged = stable(merge_current_state(target, batches))
     return overwrite_table(merged, table).rows
 
@@ -105,7 +105,7 @@ def bronze_upsert_merge(spark: SparkSession, data_dir: str, table: str = CURRENT
         merge_batches_into_table(spark, b.where(month == F.lit(m)), table, rebuild=i == 0)
     if months:
         merge_batches_into_table(spark, b.where(month == F.lit(months[-1])), table)
-    return read_table(spark, table)
+    return read_table(spark, table).drop("merged_ids")
 
 
 def source_quality_monthly(spark: SparkSession, data_dir: str, layout: Layout = CLINICAL_LAYOUT) -> DataFrame:
@@ -118,14 +118,14 @@ def source_quality_monthly(spark: SparkSession, data_dir: str, layout: Layout =
     """
     b = inputs.bronze(spark, data_dir)
     hb_bad = F.col("HB").isNotNull() & silver_column(layout, "HB").isNull()
-    gender_bad = encode_category(F.col(layout.category)).isNull()
+    gender_bad = F.col(layout.category).isNotNull() & encode_category(F.col(layout.category)).isNull()
     label = F.col(layout.label)
     return b.groupBy("source_file", F.to_date(F.date_trunc("month", "loaded_at")).alias("month")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg(hb_bad.cast("double")).alias("unreadable_hb_share"),
         F.avg(gender_bad.cast("double")).alias("unreadable_gender_share"),
         F.avg(label.isNull().cast("double")).alias("missing_label_share"),
-        (F.count(F.when(label == 1, True)) / F.count(label)).cast("double").alias("positive_rate"),
+        F.try_divide(F.count(F.when(label == 1, True)), F.count(label)).cast("double").alias("positive_rate"),
     )
 
 
@@ -159,10 +159,8 @@ def usable_rows(gold: DataFrame, layout: Layout = CLINICAL_LAYOUT) -> DataFrame:
 
 
 def drop_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which gold rows have every feature present; logs how many are left out."""
-    marked = stable(usable_rows(inputs.gold(spark, data_dir)))
-    log.info("gold rows left out for a missing feature: %d", marked.where(~F.col("kept")).count())
-    return marked
+    """Which gold rows have every feature present."""
+    return usable_rows(inputs.gold(spark, data_dir))
 
 
 def train_test_split(spark: SparkSession, data_dir: str, train_size: float = 0.7, test_size: float = 0.2, seed: int = 123) -> DataFrame:
@@ -174,7 +172,7 @@ def train_test_split(spark: SparkSession, data_dir: str, train_size: float = 0.7
 def write_splits(gold: DataFrame, train_size: float = 0.8, test_size: float = 0.2, seed: int = 123) -> dict[str, int]:
     """Write the train and test tables from gold rows; returns rows per split."""
     split_weights(train_size, test_size)
-    labelled = stable(assign_split(gold, KEY, train_size, test_size, seed))
+    labelled = assign_split(gold, KEY, train_size, test_size, seed)
     counts = {}
     for name, table in ((TRAIN, TRAIN_TABLE), (TEST, TEST_TABLE)):
         counts[name] = overwrite_table(labelled.where(F.col("split") == name).drop("split"), table).rows
@@ -272,7 +270,7 @@ SPLIT_GOLD_SQL = f"SELECT record_id, {_split_sql('record_id', 0.8, 0.2)} AS spli
 SOURCE_QUALITY_MONTHLY_SQL = (
     "SELECT source_file, CAST(date_trunc('month', timezone('UTC', loaded_at)) AS DATE) AS month, CAST(count(*) AS BIGINT) AS rows, "
     "avg(CASE WHEN HB IS NOT NULL AND NOT regexp_full_match(trim(replace(HB, ',', '.'), ' '), '[+-]?([0-9]+(\\.[0-9]+)?|\\.[0-9]+)') THEN 1.0 ELSE 0.0 END) AS unreadable_hb_share, "
-    "avg(CASE WHEN regexp_full_match(replace(replace(lower(trim(Genero, ' ')), 'm', '1'), 'f', '0'), '[+-]?[0-9]+') "
+    "avg(CASE WHEN Genero IS NULL OR regexp_full_match(replace(replace(lower(trim(Genero, ' ')), 'm', '1'), 'f', '0'), '[+-]?[0-9]+') "
     "AND TRY_CAST(replace(replace(lower(trim(Genero, ' ')), 'm', '1'), 'f', '0') AS INTEGER) IS NOT NULL THEN 0.0 ELSE 1.0 END) AS unreadable_gender_share, "
     "avg(CASE WHEN TEP IS NULL THEN 1.0 ELSE 0.0 END) AS missing_label_share, "
     "CASE WHEN count(TEP) > 0 THEN CAST(count(*) FILTER (WHERE TEP = 1) AS DOUBLE) / count(TEP) END AS positive_rate "

@@ -2,8 +2,7 @@
 
 The model is a stock MLlib pipeline built from the layout: numeric slots are
 assembled and standardised with statistics of the training rows, the flag
-slots are assembled as they are, both are concatenated into the 45-slot
-vector and a multilayer perceptron classifies it. Rows with a missing feature
+slots follow as they are in the 45-slot vector, and a multilayer perceptron classifies it. Rows with a missing feature
 are skipped in training and scoring. Definitions and fitted models are saved
 with MLlib's writers, replacing what is at the path.
 """
@@ -12,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import math
+import zlib
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.layout import CLINICAL_LAYOUT, Layout
-from strata.operators.split import TRAIN, assign_split
+from strata.operators.split import TEST, TRAIN, assign_split
 from strata.plans import inputs
 from strata.plans.loads import write_splits
 from strata.plans.refine import KEY
@@ -37,27 +37,34 @@ MAX_ITER = 100
 TOLERANCE = 1e-6
 
 
-def definition_path(spark: SparkSession) -> str:
-    """Where the untrained model definition is saved."""
-    return artifact_path(spark, "models", "embolism_definition")
+def definition_path(spark: SparkSession, data_dir: str = "") -> str:
+    """Where the untrained model definition for a data folder is saved."""
+    return artifact_path(spark, "models", folder_key(data_dir), "embolism_definition")
 
 
-def model_path(spark: SparkSession) -> str:
-    """Where the fitted model is saved."""
-    return artifact_path(spark, "models", "embolism_model")
+def model_path(spark: SparkSession, data_dir: str = "") -> str:
+    """Where the fitted model for a data folder is saved."""
+    return artifact_path(spark, "models", folder_key(data_dir), "embolism_model")
+
+
+def folder_key(data_dir: str) -> str:
+    """A short name for a data folder, fit for paths and tables."""
+    return f"data_{zlib.crc32(data_dir.rstrip('/').encode()):08x}"
 
 
 def build_pipeline(layout: Layout = CLINICAL_LAYOUT, max_iter: int = MAX_ITER, layers: list[int] | None = None, seed: int = SEED) -> Pipeline:
-    """The untrained definition: assemble and scale numeric slots, assemble flags, classify."""
-    layers = layers or [len(layout.feature_slots), *LAYERS[1:]]
-    num = VectorAssembler(inputCols=layout.numeric_slots, outputCol="num_features", handleInvalid="skip")
-    scaler = StandardScaler(inputCol="num_features", outputCol="scaled_num_features", withMean=True, withStd=True)
-    flags = VectorAssembler(inputCols=layout.flag_slots, outputCol="bool_features", handleInvalid="skip")
-    both = VectorAssembler(inputCols=["scaled_num_features", "bool_features"], outputCol="features")
-    mlp = MultilayerPerceptronClassifier(
-        layers=layers, solver="l-bfgs", seed=seed, maxIter=max_iter, tol=TOLERANCE, labelCol=layout.label, featuresCol="features"
+    """The untrained network over standardised measures followed by flags.
+
+    Rows with a missing slot are skipped.
+    """
+    measures = VectorAssembler(inputCols=layout.numeric_slots, outputCol="measures", handleInvalid="skip")
+    standardised = StandardScaler(inputCol=measures.getOutputCol(), outputCol="standardised", withMean=True, withStd=True)
+    slots = VectorAssembler(inputCols=[standardised.getOutputCol(), *layout.flag_slots], outputCol="slots", handleInvalid="skip")
+    network = MultilayerPerceptronClassifier(
+        featuresCol=slots.getOutputCol(), labelCol=layout.label, layers=layers or [len(layout.feature_slots), *LAYERS[1:]],
+        solver="l-bfgs", seed=seed, maxIter=max_iter, tol=TOLERANCE,
     )
-    return Pipeline(stages=[num, scaler, flags, both, mlp])
+    return Pipeline(stages=[measures, standardised, slots, network])
 
 
 def training_rows(gold: DataFrame, layout: Layout = CLINICAL_LAYOUT) -> DataFrame:
@@ -116,31 +123,39 @@ def prepare_splits(spark: SparkSession, data_dir: str, train_size: float = 0.8,
     return read_table(spark, TRAIN_TABLE), read_table(spark, TEST_TABLE)
 
 
-def train_and_save(spark: SparkSession, train: DataFrame, max_iter: int = MAX_ITER, layout: Layout = CLINICAL_LAYOUT) -> PipelineModel:
+def train_and_save(spark: SparkSession, train: DataFrame, max_iter: int = MAX_ITER, layout: Layout = CLINICAL_LAYOUT, data_dir: str = "") -> PipelineModel:
     """Save the untrained definition, fit it on the train rows and save the fitted model."""
     definition = build_pipeline(layout, max_iter)
-    definition.write().overwrite().save(definition_path(spark))
-    loaded = Pipeline.load(definition_path(spark))
+    definition.write().overwrite().save(definition_path(spark, data_dir))
+    loaded = Pipeline.load(definition_path(spark, data_dir))
     rows = prepared_training_rows(train, layout)
     log.info("training rows used: %d", rows.count())
     model = loaded.fit(rows)
-    model.write().overwrite().save(model_path(spark))
+    model.write().overwrite().save(model_path(spark, data_dir))
     return model
 
 
+def saved_model(spark: SparkSession, data_dir: str, max_iter: int = MAX_ITER) -> PipelineModel:
+    """The model saved for a data folder; trained first only if there is none."""
+    try:
+        return PipelineModel.load(model_path(spark, data_dir))
+    except Exception as missing:  # the reader of saved models raises what its file system does
+        log.info("no saved model for %s (%s): training one", data_dir, type(missing).__name__)
+    train, _ = prepare_splits(spark, data_dir)
+    return train_and_save(spark, train, max_iter, data_dir=data_dir)
+
+
 def train_job(spark: SparkSession, data_dir: str, max_iter: int = MAX_ITER) -> DataFrame:
     """Train on the train split, save definition and model, and predict the test split."""
     train, test = prepare_splits(spark, data_dir)
-    model = train_and_save(spark, train, max_iter)
+    model = train_and_save(spark, train, max_iter, data_dir=data_dir)
     return predictions(model, test).select(KEY, "prediction", "probability_1")
 
 
 def batch_score(spark: SparkSession, data_dir: str, max_iter: int = MAX_ITER) -> DataFrame:
     """Score gold rows of both splits with the saved model."""
-    train, test = prepare_splits(spark, data_dir)
-    train_and_save(spark, train, max_iter)
-    model = PipelineModel.load(model_path(spark))
-    return predictions(model, train.unionByName(test)).select(KEY, "raw_0", "raw_1", "probability_1", "prediction")
+    model = saved_model(spark, data_dir, max_iter)
+    return predictions(model, inputs.gold(spark, data_dir)).select(KEY, "raw_0", "raw_1", "probability_1", "prediction")
 
 
 def evaluation_metrics(preds: DataFrame, label: str = "TEP", metric_label: float = 0.0) -> DataFrame:
@@ -160,14 +175,14 @@ def evaluation_metrics(preds: DataFrame, label: str = "TEP", metric_label: float
 
 def evaluate_job(spark: SparkSession, data_dir: str, max_iter: int = MAX_ITER, table: str = METRICS_TABLE) -> DataFrame:
     """Score the test split with the saved model and replace the one-row metrics table."""
-    train, test = prepare_splits(spark, data_dir)
-    train_and_save(spark, train, max_iter)
-    return publish_metrics(spark, test, table)
+    saved_model(spark, data_dir, max_iter)
+    gold = assign_split(inputs.gold(spark, data_dir), KEY, 0.8, 0.2)
+    return publish_metrics(spark, gold.where(F.col("split") == TEST).drop("split"), table, data_dir)
 
 
-def publish_metrics(spark: SparkSession, test: DataFrame, table: str = METRICS_TABLE) -> DataFrame:
+def publish_metrics(spark: SparkSession, test: DataFrame, table: str = METRICS_TABLE, data_dir: str = "") -> DataFrame:
     """Score test rows once with the saved model and replace the one-row metrics table."""
-    model = PipelineModel.load(model_path(spark))
+    model = PipelineModel.load(model_path(spark, data_dir))
     preds = stable(predictions(model, test))
     overwrite_table(evaluation_metrics(preds), table)
     return read_table(spark, table)

@@ -162,17 +162,21 @@ def gold_from_silver(
     return step2.select(F.col(KEY), *[exprs[n].alias(n) if n in exprs else F.col(n) for n in layout.names])
 
 
-def fit_silver_stats(silver: DataFrame, layout: Layout = CLINICAL_LAYOUT, preset: Rules = COMPAT) -> DataFrame:
-    """Imputation statistics of silver rows (one row per measure and flag)."""
+def fit_silver_stats(silver: DataFrame, layout: Layout = CLINICAL_LAYOUT, preset: Rules = COMPAT, columns: list[str] | None = None) -> DataFrame:
+    """Imputation statistics of silver rows (one row per measure and flag, of ``columns`` if given)."""
     if preset.rescale_before_outliers:
         silver = unify_units(silver, layout)
-    return fit_imputation_stats(silver, layout.measures, layout.flags)
+    wanted = set(layout.names if columns is None else columns)
+    if layout.derived in wanted:
+        wanted.update(layout.diseases)
+    return fit_imputation_stats(silver, [m for m in layout.measures if m in wanted], [f for f in layout.flags if f in wanted])
 
 
-def silver_to_gold(silver: DataFrame, rules: dict[str, list[BandRule]], layout: Layout = CLINICAL_LAYOUT, preset: Rules = COMPAT) -> DataFrame:
-    """Gold rows with statistics fitted on the same silver rows."""
-    stats = collect_stats(fit_silver_stats(silver, layout, preset))
-    return gold_from_silver(silver, stats, rules, layout, preset)
+def silver_to_gold(silver: DataFrame, rules: dict[str, list[BandRule]], layout: Layout = CLINICAL_LAYOUT, preset: Rules = COMPAT, columns: list[str] | None = None) -> DataFrame:
+    """Gold rows, or their key and ``columns``, with statistics fitted on the same silver rows."""
+    stats = collect_stats(fit_silver_stats(silver, layout, preset, columns))
+    gold = gold_from_silver(silver, stats, rules, layout, preset)
+    return gold if columns is None else gold.select(KEY, *columns)
 
 
 # Reference SQL (DuckDB dialect) stating the silver and gold layers over the

@@ -17,7 +17,7 @@ from strata.sources.tables import read_source
 
 RAW_TO_BRONZE = "/raw-to-bronze"
 SPLIT = "/split-ml-data"
-_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _field(v: Column, name: str) -> Column:

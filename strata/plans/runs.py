@@ -91,7 +91,8 @@ def precision_by_label(spark: SparkSession, data_dir: str, label: float = 0.0) -
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC area per run, ranking by the class-1 raw score."""
     rows = ev.evaluation_rows(inputs.scores(spark, data_dir), LABEL)
-    return ev.exact_roc_auc(ev.score_histogram(rows, class1_score(), LABEL))
+    areas = ev.exact_roc_auc(ev.score_histogram(rows, class1_score(), LABEL))
+    return rows.select(RUN).distinct().join(areas, RUN, "left")  # runs without a usable score have no area
 
 
 def binned_auc_by_run(spark: SparkSession, data_dir: str, num_bins: int = 1000) -> DataFrame:

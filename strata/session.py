@@ -75,6 +75,4 @@ def stable(df: DataFrame) -> DataFrame:
 def artifact_path(spark: SparkSession, *parts: str) -> str:
     """A path for saved models and statistics under the session's warehouse."""
     base = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
-    if base.startswith("file:"):
-        base = base[len("file:"):]
     return os.path.join(base, "_artifacts", *parts)

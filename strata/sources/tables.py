@@ -1,7 +1,10 @@
 """Parquet inputs and the layer tables of the catalog.
 
-Layers live in three namespaces (``bronze``, ``silver``, ``gold``). Every write
-is a full replacement, and row counts are taken while writing through
+Layers live in three namespaces (``bronze``, ``silver``, ``gold``). A table's files
+lie at a path that follows from its name, under the folder that the setting
+``strata.layers.dir`` names (by default ``layers`` in the warehouse), so sessions
+with a catalog of their own find and replace each other's tables. Every write is
+a full replacement, and row counts are taken while writing through
 ``DataFrame.observe`` instead of in a second pass over the table.
 """
 
@@ -11,6 +14,7 @@ import os
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,10 +73,31 @@ def overwrite_table(df: DataFrame, table: str, partition_by: list[str] | None =
     writer = observed.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(table)
+    writer.option("path", table_path(spark, table)).saveAsTable(table)
     return WriteResult(table, int(observation.get["rows"]))
 
 
+def table_path(spark: SparkSession, table: str) -> str:
+    """Where the files of a table lie."""
+    folder = spark.conf.get("strata.layers.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/layers"
+    return f"{folder}/{table.replace('.', '/')}"
+
+
+def table_exists(spark: SparkSession, table: str) -> bool:
+    """Whether any session has written the table."""
+    try:
+        spark.read.parquet(table_path(spark, table))
+    except AnalysisException as missing:
+        if missing.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+    return True
+
+
 def read_table(spark: SparkSession, table: str) -> DataFrame:
-    """A catalog table by name."""
+    """A table by name; one that another session wrote is registered first."""
+    if not spark.catalog.tableExists(table):
+        if "." in table:
+            create_namespace(spark, table.split(".", 1)[0])
+        spark.catalog.createTable(table, path=table_path(spark, table), source="parquet")
     return spark.table(table)

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.layout import CLINICAL_LAYOUT, Layout
 from strata.plans.refine import bronze_to_silver
+from strata.sources.tables import overwrite_table
 
 
 def file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
@@ -54,6 +55,8 @@ def run_confusion_stream(scores_stream: DataFrame, table: str, checkpoint: str,
     Repeats carry the same ``scored_at``, so de-duplication state is kept only
     within ``dedup_delay`` of the event-time watermark. Each micro-batch
     replaces the result table with the complete counts (idempotent on replay).
+    A scoring that arrives more than ``dedup_delay`` behind the newest is left
+    out; :func:`late_rows_dropped` tells how many were.
     """
     labelled = scores_stream.where(F.col("TEP").isNotNull()).withWatermark("scored_at", dedup_delay)
     unique = labelled.dropDuplicates(labelled.columns)
@@ -67,44 +70,42 @@ def run_confusion_stream(scores_stream: DataFrame, table: str, checkpoint: str,
     )
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").format("parquet").saveAsTable(table)
+        overwrite_table(batch, table)
 
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="0 seconds")
     return writer.start()
 
 
+def late_rows_dropped(query: StreamingQuery) -> int:
+    """Rows that came later than the allowed delay and were left out, over the query's recent micro-batches."""
+    return sum(state["numRowsDroppedByWatermark"] for progress in query.recentProgress for state in progress["stateOperators"])
+
+
 def _hourly_step(batch: DataFrame, previous: DataFrame | None, lateness: timedelta, batch_col: str, event_col: str, label: str) -> DataFrame:
-    """New state (window counts plus the largest entry time seen) after one micro-batch.
+    """New state after one micro-batch: window counts, and the largest entry time of each load batch.
 
-    A micro-batch may hold several load batches; each load batch's watermark is
-    the largest entry time of all earlier load batches minus ``lateness``.
+    A load batch's watermark is the largest entry time of all earlier load
+    batches minus ``lateness``, whether they come in one micro-batch or many,
+    and however a load batch is divided among them.
     """
     rows = batch.where(F.col(event_col).isNotNull())
-    carried = None
+    loads = rows.select(F.col(batch_col).alias("load"), F.col(event_col).alias("max_seen"))
     if previous is not None:
-        carried = previous.where(F.col("window_start").isNull()).agg(F.max("max_seen")).first()[0]
-    per_load = rows.groupBy(batch_col).agg(F.max(event_col).alias("_batch_max"))
-    earlier = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
-    # One row per load batch of this micro-batch: a handful, ordered in one task.
-    marks = per_load.withColumn("_seen_before", F.max("_batch_max").over(earlier))
-    if carried is not None:
-        marks = marks.withColumn("_seen_before", F.greatest(F.col("_seen_before"), F.lit(carried)))
-    marks = marks.withColumn("_watermark", F.col("_seen_before") - F.expr(f"INTERVAL {int(lateness.total_seconds())} SECONDS"))
-    counted = rows.join(F.broadcast(marks.select(batch_col, "_watermark")), batch_col).where(
-        F.col("_watermark").isNull() | (F.col(event_col) >= F.col("_watermark"))
-    )
+        loads = loads.unionByName(previous.where(F.col("window_start").isNull()).select("load", "max_seen"))
+    loads = loads.groupBy("load").agg(F.max("max_seen").alias("max_seen"))
+    # One row per load batch: a few thousand a year, ordered in one task.
+    earlier = Window.orderBy("load").rowsBetween(Window.unboundedPreceding, -1)
+    watermark = F.max("max_seen").over(earlier) - F.expr(f"INTERVAL {int(lateness.total_seconds())} SECONDS")
+    marks = loads.select(F.col("load").alias(batch_col), watermark.alias("_watermark"))
+    counted = rows.join(marks, batch_col).where(F.col("_watermark").isNull() | (F.col(event_col) >= F.col("_watermark")))
     windows = counted.groupBy(F.date_trunc("hour", event_col).alias("window_start")).agg(
         F.count(F.lit(1)).alias("records"), F.count(F.when(F.col(label) == 1, True)).alias("positives")
     )
-    seen = per_load.agg(F.max("_batch_max").alias("max_seen"))
-    if carried is not None:
-        seen = seen.select(F.greatest(F.col("max_seen"), F.lit(carried)).alias("max_seen"))
-    meta = seen.select(F.lit(None).cast("timestamp").alias("window_start"), F.lit(0).cast("bigint").alias("records"), F.lit(0).cast("bigint").alias("positives"), "max_seen")
-    new = windows.withColumn("max_seen", F.lit(None).cast("timestamp")).unionByName(meta)
     if previous is not None:
-        new = previous.unionByName(new)
-    return new.groupBy("window_start").agg(F.sum("records").alias("records"), F.sum("positives").alias("positives"), F.max("max_seen").alias("max_seen"))
+        still_open = previous.where(F.col("window_start").isNotNull()).select("window_start", "records", "positives")
+        windows = windows.unionByName(still_open).groupBy("window_start").agg(F.sum("records").alias("records"), F.sum("positives").alias("positives"))
+    return windows.unionByName(loads, allowMissingColumns=True)
 
 
 def hourly_counts_stream(
@@ -119,7 +120,7 @@ def hourly_counts_stream(
 ) -> StreamingQuery:
     """Records and positives per hour of entry, dropping rows later than the allowance.
 
-    State (counts of open windows and the largest entry time seen) is
+    State (counts of open windows and the largest entry time of each load batch) is
     versioned by micro-batch id under ``<root>/state``: batch n reads version
     n-1 and writes version n, so replaying a batch after a failure rewrites
     the same version. A window is emitted to ``<root>/windows`` once its end
@@ -133,7 +134,10 @@ def hourly_counts_stream(
         previous = spark.read.parquet(f"{root}/state/v={batch_id - 1}") if batch_id > 0 else None
         merged = _hourly_step(batch, previous, lateness, batch_col, event_col, label)
         merged = merged.cache()
-        seen = merged.where(F.col("window_start").isNull()).agg(F.max("max_seen")).first()[0]
+        # More rows of the newest load batch may follow, which only earlier ones can make late.
+        loads = merged.where(F.col("window_start").isNull())
+        newest = loads.agg(F.max("load")).first()[0]
+        seen = loads.where(F.col("load") < F.lit(newest)).agg(F.max("max_seen")).first()[0]
         if seen is None:
             final = F.lit(False)
         else:

@@ -53,6 +53,9 @@ def test_hourly_counts_apply_lateness_per_load_batch(spark):
         [(3, _ts(5, 11, 15), _ts(2, 9), 1), (4, _ts(5, 11, 15), _ts(5, 11), 1)],
         [(5, _ts(5, 12, 15), _ts(3, 12), 1), (6, _ts(5, 12, 15), None, 1)],
         [(7, _ts(9, 10, 15), _ts(9, 10), 0)],
+        # The rest of the same load comes later and is judged as its first part was.
+        [(8, _ts(9, 10, 15), _ts(3, 13), 0)],
+        [(9, _ts(9, 11, 15), _ts(9, 11), 0)],
     ]
     for i, rows in enumerate(batches):
         _drop(spark, src, f"b{i}", rows, base + i)
@@ -60,7 +63,7 @@ def test_hourly_counts_apply_lateness_per_load_batch(spark):
     # Two load batches per micro-batch: the rule must still apply per load batch.
     jobs.hourly_counts_stream(spark.readStream.schema(schema).option("maxFilesPerTrigger", 2).parquet(f"{src}/*"), out, ckpt).awaitTermination()
     got = {r.window_start: (r.records, r.positives) for r in jobs.hourly_counts(spark, out).collect()}
-    assert got == {_ts(5, 9): (1, 1), _ts(5, 10): (1, 0), _ts(5, 11): (1, 1), _ts(3, 12): (1, 1), _ts(9, 10): (1, 0)}
-    # Windows ending 48 hours or more before the latest entry have been emitted and left the state.
+    assert got == {_ts(5, 9): (1, 1), _ts(5, 10): (1, 0), _ts(5, 11): (1, 1), _ts(3, 12): (1, 1), _ts(9, 10): (1, 0), _ts(3, 13): (1, 0), _ts(9, 11): (1, 0)}
+    # Windows ending 48 hours or more before the latest entry of an earlier load have been emitted and left the state.
     emitted = {r.window_start for r in spark.read.parquet(f"{out}/windows").collect()}
-    assert emitted == {_ts(5, 9), _ts(5, 10), _ts(5, 11), _ts(3, 12)}
+    assert emitted == {_ts(5, 9), _ts(5, 10), _ts(5, 11), _ts(3, 12), _ts(3, 13)}
