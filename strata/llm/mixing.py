@@ -24,7 +24,7 @@ from strata.llm.frames import free_name, unit_interval
 from strata.operators.running import bounded_broadcast, running_total
 from strata.session import stable
 
-CHUNK_ROWS = 20_000  # documents rounded by one task before their remainder is handed on
+CHUNK_ROWS = 4_000  # documents rounded by one task before their remainder is handed on
 FAN_IN = 32  # chunks whose remainders meet in one task of the next round
 
 
