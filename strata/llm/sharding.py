@@ -30,7 +30,7 @@ def _ranks(rows: DataFrame, group: list[str], bucket: str, order: list[Column])
     return rows.withColumn("_inside", inside).join(bounded_broadcast(starts), same).select(*rows.columns, (F.col("_start") + F.col("_inside") - 1).alias("rank"))
 
 
-def interleave(docs: DataFrame, shards: int, order: list[str], source: str = "source", seed: int = 29, bucket_rows: int = 50_000) -> DataFrame:
+def interleave(docs: DataFrame, shards: int, order: list[str], source: str = "source", seed: int = 29, bucket_rows: int = 5_000) -> DataFrame:
     """Assign each row a shard (from 0) and a gapless slot in it.
 
     Shard sizes differ by one row at most. ``order`` names the columns that tell

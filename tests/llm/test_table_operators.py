@@ -81,7 +81,7 @@ def test_mix_of_nothing(spark):
     assert [r.mix.copies for r in mixing.mix(wordless, "size", ["doc_id"]).collect()] == [0, 0, 0]
 
 
-@pytest.mark.parametrize("bucket_rows", [50_000, 7])
+@pytest.mark.parametrize("bucket_rows", [5_000, 7])
 def test_shards_match_the_mixture(spark, sf_medium, bucket_rows):
     docs = spark.read.parquet(os.path.join(sf_medium, "documents.parquet")).select("doc_id", "source", F.lit(1).alias("placed"))
     rows = sharding.interleave(docs, 16, ["doc_id"], bucket_rows=bucket_rows).collect()
