@@ -62,7 +62,7 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = 16 * MIB, m
     everything = rows.withColumn("refers_to", F.lit(None).cast("long")).unionByName(revisits)
     smallest = F.lit(-(2**63))
     sharded = everything.withColumn("shard", shard_of(F.coalesce("page_id", smallest)))
-    ordered = sharded.repartition("shard").sortWithinPartitions("shard", "page_id", F.col("refers_to").desc_nulls_last(), "payload", "url")
+    ordered = sharded.repartition(len(first_ids) + 1, "shard").sortWithinPartitions("shard", "page_id", F.col("refers_to").desc_nulls_last(), "payload", "url")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
