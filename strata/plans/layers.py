@@ -16,6 +16,7 @@ from strata.operators.split import TRAIN, split_label
 from strata.operators.stats import collect_stats, quantiles_from_histogram
 from strata.plans import inputs
 from strata.plans.refine import KEY, bronze_to_silver, fit_silver_stats, gold_from_silver, silver_to_gold
+from strata.session import stable
 from strata.sources.tables import (
     BRONZE_TABLE,
     GOLD_TABLE,
@@ -128,7 +129,8 @@ def score_new_records(spark: SparkSession, data_dir: str, after=None, max_iter:
         new = bronze.where(F.unix_micros("loaded_at") > F.lit(micros))
     else:
         new = bronze.where(F.col("loaded_at") > F.lit(after))
-    gold = gold_from_silver(bronze_to_silver(new), stats, inputs.band_rules(spark, data_dir))
+    # Written out first: cleaning and network in one plan take Spark long to compile.
+    gold = stable(gold_from_silver(bronze_to_silver(new), stats, inputs.band_rules(spark, data_dir)))
     return mdl.predictions(saved, gold).select(KEY, "prediction", "probability_1")
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.layout import CLINICAL_LAYOUT, Layout
-from strata.operators.split import TEST, TRAIN, assign_split
+from strata.operators.split import TRAIN, assign_split
 from strata.plans import inputs
 from strata.plans.loads import write_splits
 from strata.plans.refine import KEY
@@ -155,7 +155,8 @@ def train_job(spark: SparkSession, data_dir: str, max_iter: int = MAX_ITER) -> D
 def batch_score(spark: SparkSession, data_dir: str, max_iter: int = MAX_ITER) -> DataFrame:
     """Score gold rows of both splits with the saved model."""
     model = saved_model(spark, data_dir, max_iter)
-    return predictions(model, inputs.gold(spark, data_dir)).select(KEY, "raw_0", "raw_1", "probability_1", "prediction")
+    train, test = prepare_splits(spark, data_dir)
+    return predictions(model, train.unionByName(test)).select(KEY, "raw_0", "raw_1", "probability_1", "prediction")
 
 
 def evaluation_metrics(preds: DataFrame, label: str = "TEP", metric_label: float = 0.0) -> DataFrame:
@@ -176,8 +177,8 @@ def evaluation_metrics(preds: DataFrame, label: str = "TEP", metric_label: float
 def evaluate_job(spark: SparkSession, data_dir: str, max_iter: int = MAX_ITER, table: str = METRICS_TABLE) -> DataFrame:
     """Score the test split with the saved model and replace the one-row metrics table."""
     saved_model(spark, data_dir, max_iter)
-    gold = assign_split(inputs.gold(spark, data_dir), KEY, 0.8, 0.2)
-    return publish_metrics(spark, gold.where(F.col("split") == TEST).drop("split"), table, data_dir)
+    _, test = prepare_splits(spark, data_dir)
+    return publish_metrics(spark, test, table, data_dir)
 
 
 def publish_metrics(spark: SparkSession, test: DataFrame, table: str = METRICS_TABLE, data_dir: str = "") -> DataFrame:
