@@ -43,13 +43,13 @@ def metrics_from_confusion(cm: DataFrame, metric_label: float = 0.0, by: str = R
     """
     lab = F.col("label").cast("double")
     pred = F.col("prediction").cast("double")
-    per_run_total = Window.partitionBy(by)
-    # Per (run, class c): true rows with label c, predicted rows with class c, hits.
-    true_c = cm.groupBy(by, lab.alias("c")).agg(F.sum("rows").alias("true_c"))
-    pred_c = cm.groupBy(by, pred.alias("c")).agg(F.sum("rows").alias("pred_c"))
-    hits = cm.where(lab == pred).groupBy(by, lab.alias("c")).agg(F.sum("rows").alias("hit_c"))
-    classes = true_c.join(pred_c, [by, "c"], "full").join(hits, [by, "c"], "left").fillna(0, ["true_c", "pred_c", "hit_c"])
-    classes = classes.withColumn("n", F.sum("true_c").over(per_run_total))
+    rows, none = F.col("rows"), F.lit(0).cast("bigint")
+    # Each matrix cell counts towards its true class and its predicted class, so one pass gives,
+    # per (run, class c), the rows with label c, the rows predicted as c, and the hits.
+    as_true = F.struct(lab.alias("c"), rows.alias("true_c"), none.alias("pred_c"), F.when(lab == pred, rows).otherwise(none).alias("hit_c"))
+    as_predicted = F.struct(pred.alias("c"), none.alias("true_c"), rows.alias("pred_c"), none.alias("hit_c"))
+    classes = cm.select(by, F.inline(F.array(as_true, as_predicted))).groupBy(by, "c").agg(*[F.sum(n).alias(n) for n in ("true_c", "pred_c", "hit_c")])
+    classes = classes.withColumn("n", F.sum("true_c").over(Window.partitionBy(by)))
     precision_c = F.when(F.col("pred_c") > 0, F.col("hit_c") / F.col("pred_c")).otherwise(F.lit(0.0))
     recall_c = F.when(F.col("true_c") > 0, F.col("hit_c") / F.col("true_c")).otherwise(F.lit(0.0))
     f1_c = F.when(precision_c + recall_c > 0, 2 * precision_c * recall_c / (precision_c + recall_c)).otherwise(F.lit(0.0))

@@ -228,7 +228,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _split_gold_frame(spark: SparkSession, data_dir: str, layout: Layout = CLINICAL_LAYOUT) -> DataFrame:
-    return stable(assign_split(scoring_rows(inputs.gold(spark, data_dir, layout), layout), KEY))
+    return assign_split(scoring_rows(inputs.gold(spark, data_dir, layout), layout), KEY)
 
 
 def scaled_slots(rows: DataFrame, layout: Layout = CLINICAL_LAYOUT) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators import evaluation as ev
@@ -117,19 +117,20 @@ def run_agreement(spark: SparkSession, data_dir: str, reference_run: int = 1018)
     """Share of equal predicted classes between each run and a reference run.
 
     Pairings (a row of the run and a row of the reference for the same record)
-    are counted from per-record class counts, never materialised one by one.
+    are counted from per-record class counts, never materialised one by one. The
+    reference's counts reach the other runs through windows over a record, which
+    hold at most one row per run and class, so the scorings are read once.
     """
     rows = inputs.scores(spark, data_dir).dropDuplicates()
     per_class = rows.groupBy("record_id", RUN, "prediction").agg(F.count(F.lit(1)).alias("c"))
-    ref = per_class.where(F.col(RUN) == reference_run).select("record_id", "prediction", F.col("c").alias("rc"))
-    ref_total = ref.groupBy("record_id").agg(F.sum("rc").alias("rn"))
-    others = per_class.where(F.col(RUN) != reference_run)
-    run_total = others.groupBy("record_id", RUN).agg(F.sum("c").alias("n"))
-    common = run_total.join(ref_total, "record_id").groupBy(RUN).agg(F.sum(F.col("n") * F.col("rn")).alias("common"))
-    agree = others.join(ref, ["record_id", "prediction"]).groupBy(RUN).agg(F.sum(F.col("c") * F.col("rc")).alias("agree"))
-    return common.join(agree, RUN, "left").select(
-        RUN, "common", (F.coalesce(F.col("agree"), F.lit(0)) / F.col("common")).cast("double").alias("agreement")
-    )
+    of_reference = F.sum(F.when(F.col(RUN) == reference_run, F.col("c")))
+    paired = per_class.select(
+        RUN, "c",
+        of_reference.over(Window.partitionBy("record_id")).alias("rn"),
+        of_reference.over(Window.partitionBy("record_id", "prediction")).alias("rc"),
+    ).where((F.col(RUN) != reference_run) & F.col("rn").isNotNull())
+    counts = paired.groupBy(RUN).agg(F.sum(F.col("c") * F.col("rn")).alias("common"), F.sum(F.col("c") * F.coalesce("rc", F.lit(0))).alias("agree"))
+    return counts.select(RUN, "common", (F.col("agree") / F.col("common")).cast("double").alias("agreement"))
 
 
 def model_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ def build_session(app_name: str = "strata", master: str | None = None, shuffle_p
     handling. Whole-stage code generation gives up on a stage whose generated
     method exceeds 8000 bytes of bytecode, the size above which the HotSpot JIT
     leaves a method interpreted; the wide cleaning projections otherwise run
-    several times slower. On a cluster leave ``master`` unset and let
+    several times slower. Checkpoints are deleted once nothing refers to them.
+    On a cluster leave ``master`` unset and let
     spark-submit decide.
     """
     builder = SparkSession.builder.appName(app_name)
@@ -32,6 +33,7 @@ def build_session(app_name: str = "strata", master: str | None = None, shuffle_p
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256m")
         .config("spark.sql.codegen.hugeMethodLimit", str(JIT_METHOD_LIMIT))
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
     )
     if shuffle_partitions:

@@ -30,6 +30,7 @@ METRICS_TABLE = "gold.model_metrics"
 STATS_TABLE = "gold.imputation_stats"
 QUARANTINE_TABLE = "bronze.quarantined_rows"
 WORKBOOK_QUARANTINE_TABLE = "bronze.quarantined_workbooks"
+CELLS_TABLE = "bronze.workbook_cells"
 
 
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
