@@ -27,8 +27,8 @@ from strata.operators.running import bounded_broadcast
 from strata.session import stable
 
 CAP_ROWS = 32  # unrelated vectors in a cap, on average
-CAPS_PER_VECTOR = 24  # on average
-CODES = 4  # independent product codes
+CAPS_PER_VECTOR = 48  # on average
+CODES = 12  # independent product codes
 BLOCK = 2048  # vectors of a cap that one task compares at once
 
 
