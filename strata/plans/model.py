@@ -102,8 +102,8 @@ def prepared_training_rows(train: DataFrame, layout: Layout = CLINICAL_LAYOUT) -
     return stable(rows)
 
 
-def predictions(model: PipelineModel, rows: DataFrame, layout: Layout = CLINICAL_LAYOUT) -> DataFrame:
-    """record_id, raw_0, raw_1, probability_1, prediction for rows with every feature."""
+def predictions(model: PipelineModel, rows: DataFrame, layout: Layout = CLINICAL_LAYOUT, keep: tuple[str, ...] = ()) -> DataFrame:
+    """record_id, raw_0, raw_1, probability_1, prediction, label and the columns to keep, for rows with every feature."""
     scored = model.transform(scoring_rows(rows, layout))
     raw = vector_to_array("rawPrediction")
     prob = vector_to_array("probability")
@@ -114,6 +114,7 @@ def predictions(model: PipelineModel, rows: DataFrame, layout: Layout = CLINICAL
         prob[1].alias("probability_1"),
         F.col("prediction").cast("double").alias("prediction"),
         F.col(layout.label),
+        *keep,
     )
 
 
@@ -161,17 +162,22 @@ def batch_score(spark: SparkSession, data_dir: str, max_iter: int = MAX_ITER) ->
 
 def evaluation_metrics(preds: DataFrame, label: str = "TEP", metric_label: float = 0.0) -> DataFrame:
     """The five hold-out metrics of one set of predictions, as one row."""
+    return grouped_metrics(preds.withColumn("all", F.lit(0)), "all", label, metric_label).drop("all")
+
+
+def grouped_metrics(preds: DataFrame, by: str, label: str = "TEP", metric_label: float = 0.0) -> DataFrame:
+    """The five hold-out metrics of each group of predictions."""
     from strata.plans.runs import metrics_report_frame
 
     shaped = preds.where(F.col(label).isNotNull()).select(
-        F.lit(0).cast("bigint").alias("run_id"),
+        F.col(by).alias("run_id"),
         KEY,
         F.col(label).cast("bigint").alias("TEP"),
         F.array(F.col("raw_0"), F.col("raw_1")).alias("raw_prediction"),
         F.array(1 - F.col("probability_1"), F.col("probability_1")).alias("probability"),
         F.col("prediction"),
     )
-    return metrics_report_frame(shaped, metric_label).drop("run_id")
+    return metrics_report_frame(shaped, metric_label).withColumnRenamed("run_id", by)
 
 
 def evaluate_job(spark: SparkSession, data_dir: str, max_iter: int = MAX_ITER, table: str = METRICS_TABLE) -> DataFrame:

@@ -75,6 +75,20 @@ def bronze_to_silver(bronze: DataFrame, layout: Layout = CLINICAL_LAYOUT, preset
     return bronze.select(F.col(KEY), *[silver_column(layout, n, preset) for n in layout.names])
 
 
+def carrying(bronze: DataFrame, **extra: Column) -> DataFrame:
+    """Bronze rows whose key also holds other columns.
+
+    The key passes through silver and gold as it is, so what it holds arrives
+    there without a join. ``carried`` takes it apart again.
+    """
+    return bronze.withColumn(KEY, F.struct(F.col(KEY), *[c.alias(name) for name, c in extra.items()]))
+
+
+def carried(rows: DataFrame) -> DataFrame:
+    """Silver or gold rows with what ``carrying`` put into their key as columns."""
+    return rows.select(f"{KEY}.*", *[c for c in rows.columns if c != KEY])
+
+
 def _lit_as(value: float | None, type_name: str) -> Column:
     return F.lit(value).cast(type_name)
 

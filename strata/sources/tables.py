@@ -28,6 +28,8 @@ TRAIN_TABLE = "gold.train_ml_data"
 TEST_TABLE = "gold.test_ml_data"
 METRICS_TABLE = "gold.model_metrics"
 STATS_TABLE = "gold.imputation_stats"
+SCORES_TABLE = "gold.model_scores"
+FOLD_METRICS_TABLE = "gold.fold_metrics"
 QUARANTINE_TABLE = "bronze.quarantined_rows"
 WORKBOOK_QUARANTINE_TABLE = "bronze.quarantined_workbooks"
 CELLS_TABLE = "bronze.workbook_cells"
