@@ -56,7 +56,8 @@ def feature_drift_by_month(spark: SparkSession, data_dir: str, layout: Layout =
     """How far each month's gold records differ from all earlier ones, column by column."""
     dated = carrying(inputs.bronze(spark, data_dir), month=utc_month(F.col("loaded_at")))
     gold = silver_to_gold(bronze_to_silver(dated, layout), inputs.band_rules(spark, data_dir), layout)
-    return monthly_distances(carried(gold), layout.names)
+    # Written out first: cleaning and comparison in one plan take Spark long to compile.
+    return monthly_distances(carried(stable(gold)), layout.names)
 
 
 def train_twins(rows: DataFrame, same: list[str], name: str) -> DataFrame:
@@ -74,7 +75,8 @@ def split_leakage_report(spark: SparkSession, data_dir: str, layout: Layout = CL
     """
     bronze = inputs.bronze(spark, data_dir)
     by_source = train_twins(bronze, SOURCE_KEY, "source_twins")
-    by_features = train_twins(inputs.gold(spark, data_dir, layout), layout.feature_columns, "feature_twins")
+    # Written out first: cleaning and comparison in one plan take Spark long to compile.
+    by_features = train_twins(stable(inputs.gold(spark, data_dir, layout)), layout.feature_columns, "feature_twins")
     none = F.lit(0).cast("bigint")
     twins = by_source.join(by_features, KEY, "full").select(KEY, *[F.coalesce(c, none).alias(c) for c in ("source_twins", "feature_twins")])
     found = stable(twins)
