@@ -7,14 +7,16 @@ direction joins one code word for each part of the coordinates, so the caps of a
 vector are decoded from a few sorted products instead of being tried one by one.
 Vectors meet by the filters they share, and exact cosines decide.
 
-The number of filters follows the number of vectors, so that a cap holds a few
-dozen unrelated vectors at any size of the table.
+The caps of each label follow its own number of vectors, so that a cap holds a
+few dozen unrelated vectors at any size. Smaller caps are shared less often, so
+larger labels get more codes: as many as keep the share of missed pairs at the
+cosine limit the same. A label that is compared whole as cheaply has a single cap.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -26,27 +28,36 @@ from strata.llm.frames import sorted_groups
 from strata.operators.running import bounded_broadcast
 from strata.session import stable
 
-CAP_ROWS = 32  # unrelated vectors in a cap, on average
-CAPS_PER_VECTOR = 48  # on average
-CODES = 12  # independent product codes
+CAP_ROWS = 32  # unrelated vectors in a cap, at most, on average
+CAPS_PER_CODE = 2  # that a vector passes, on average
+MISSED = 0.0005  # share of the pairs at the cosine limit that have no cap in common
 BLOCK = 2048  # vectors of a cap that one task compares at once
 
 
+def cap_shares(dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+    """Angles from 0 to a right angle, and the share of the sphere within each of them around a direction."""
+    angles = np.linspace(0, np.pi / 2, 1 << 17)
+    ring = np.sin(angles) ** (dimensions - 2)
+    within = np.concatenate([[0], np.cumsum(ring[1:] + ring[:-1])])
+    return angles, within / within[-1] / 2
+
+
 class CapFilters:
-    """Random product codes over vectors of a given length, with a threshold for a share of the sphere."""
+    """Random product codes over vectors of a given length, with caps that each hold a share of the sphere."""
 
-    def __init__(self, dimensions: int, share: float, caps: int = CAPS_PER_VECTOR, seed: int = 3) -> None:
+    def __init__(self, dimensions: int, share: float, codes: int, seed: int = 3) -> None:
         draw = np.random.default_rng([seed, dimensions])
         self.half = dimensions // 2
-        self.words = max(2, round((caps / share / CODES) ** 0.5))
+        self.words = max(2, round((CAPS_PER_CODE / share) ** 0.5))
         self.codes = []
-        for _ in range(CODES):
+        for _ in range(codes):
             mixed = np.linalg.qr(draw.standard_normal((dimensions, dimensions)))[0]
             left, right = (draw.standard_normal((self.words, k)) for k in (self.half, dimensions - self.half))
             scale = [(k / dimensions) ** 0.5 for k in (self.half, dimensions - self.half)]
             left, right = (s * w / np.maximum(np.linalg.norm(w, axis=1, keepdims=True), 1e-9) for s, w in zip(scale, (left, right)))
             self.codes.append((mixed, left, right))
-        self.threshold = NormalDist().inv_cdf(1 - share) / dimensions**0.5
+        angles, shares = cap_shares(dimensions)
+        self.threshold = math.cos(np.interp(share, shares, angles))
 
     def decode(self, vectors: np.ndarray) -> list[np.ndarray]:
         """The numbers of all filters that each unit vector passes, ascending."""
@@ -64,6 +75,30 @@ class CapFilters:
         return [np.sort(np.concatenate(f)) for f in found]
 
 
+def fit_caps(dimensions: int, rows: int, cosine: float) -> tuple[float, int] | None:
+    """The share of the sphere in a cap and the number of codes for a label of so many vectors.
+
+    Codes miss a pair independently, whatever its place on the sphere, so the
+    share that one code misses, measured on random pairs at the cosine limit,
+    tells how many are needed. None if comparing all vectors costs no more.
+    """
+    angles, shares = cap_shares(dimensions)
+    # Caps narrower than the limit's own angle would only miss pairs: so many vectors link anyway.
+    share = max(CAP_ROWS / rows, float(np.interp(math.acos(min(cosine, 1.0)), angles, shares)))
+    if share * CAPS_PER_CODE >= 0.5:
+        return None
+    tried, pairs = 12, 500
+    x, y = np.random.default_rng(dimensions).standard_normal((2, pairs, dimensions))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    y -= (x * y).sum(axis=1, keepdims=True) * x
+    y = cosine * x + max(0.0, 1 - cosine**2) ** 0.5 * y / np.linalg.norm(y, axis=1, keepdims=True)
+    filters = CapFilters(dimensions, share, tried)
+    met = sum(len(np.unique(np.intersect1d(a, b) // filters.words**2)) for a, b in zip(filters.decode(x), filters.decode(y)))
+    missed = min(max(1 - met / (tried * pairs), 1e-9), 1 - 1e-9)
+    codes = math.ceil(math.log(MISSED) / math.log(missed))
+    return (share, codes) if codes * CAPS_PER_CODE * share < 1 else None
+
+
 def near_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     """Link vectors ``(vec_id, embedding, label)`` of equal label by cosine, in double precision.
 
@@ -79,10 +114,14 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
         marked.where("v IS NOT NULL").groupBy("label", "v").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    largest = distinct.groupBy("label", F.size("v")).count().agg(F.max("count")).first()[0] or 0
-    share = min(0.2, CAP_ROWS / max(largest, 1))
-
-    capped = stable(distinct.select("node", "copies", F.xxhash64("label", F.size("v")).alias("label"), "v").mapInArrow(_decode(share), "node long, copies long, label long, v binary, caps array<int>"))
+    grouped = distinct.select("node", "copies", F.xxhash64("label", F.size("v")).alias("label"), "v")
+    # Sizes are rounded up to powers of 2, so that labels of similar size have the same filters.
+    many = grouped.groupBy("label").agg(F.count("*").alias("n"), F.first(F.size("v")).alias("length")).where(F.col("n") > 4 * CAP_ROWS)
+    many = many.select(F.col("label").alias("l"), "length", F.ceil(F.log2("n")).cast("int").alias("level"))
+    fitted = {(r.length, r.level): fit_caps(r.length, 2**r.level, cosine) for r in many.select("length", "level").distinct().collect()}
+    levelled = grouped.join(bounded_broadcast(many.select("l", "level")), F.col("label") == F.col("l"), "left").select("node", "copies", "label", "v", F.coalesce("level", F.lit(0)).alias("level"))
+
+    capped = stable(levelled.mapInArrow(_decode(fitted), "node long, copies long, label long, v binary, caps array<int>"))
     entries = capped.select("node", "copies", "label", "v", "caps", F.explode("caps").alias("cap"))
     sizes = entries.groupBy("label", "cap").count()
     large = sizes.where(F.col("count") > BLOCK).select(F.col("label").alias("l"), F.col("cap").alias("c"), F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
@@ -105,25 +144,32 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     return linked.unionByName(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-def _decode(share: float):
-    """Attach to each vector, as unit vector in bytes, the filters that it passes."""
+def _decode(fitted: dict[tuple[int, int], tuple[float, int] | None]):
+    """Attach to each vector, as unit vector in bytes, the filters that it passes.
+
+    ``fitted`` has share and codes by length and level; without them, all pass filter 0.
+    """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filters: dict[int, CapFilters] = {}
+        filters: dict[tuple[int, int], CapFilters] = {}
         for whole in batches:
             for start in range(0, whole.num_rows, 1000):
                 batch = whole.slice(start, 1000)
                 rows = batch.column("v").to_pylist()
+                kinds = [(len(v), level) for v, level in zip(rows, batch.column("level").to_pylist())]
                 units, caps = [], []
-                for length in {len(v) for v in rows}:
-                    chosen = [i for i, v in enumerate(rows) if len(v) == length]
+                for kind in set(kinds):
+                    chosen = [i for i, k in enumerate(kinds) if k == kind]
                     x = np.array([rows[i] for i in chosen])
                     x /= np.abs(x).max(axis=1, keepdims=True)
                     x /= np.linalg.norm(x, axis=1, keepdims=True)
-                    if length not in filters:
-                        filters[length] = CapFilters(length, share)
                     units += zip(chosen, (u.tobytes() for u in x))
-                    caps += zip(chosen, filters[length].decode(x))
+                    if not fitted.get(kind):
+                        caps += zip(chosen, [[0]] * len(chosen))
+                        continue
+                    if kind not in filters:
+                        filters[kind] = CapFilters(kind[0], *fitted[kind])
+                    caps += zip(chosen, filters[kind].decode(x))
                 units, caps = ([x for _, x in sorted(found, key=lambda p: p[0])] for found in (units, caps))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("node"), batch.column("copies"), batch.column("label"), pa.array(units, pa.binary()), pa.array(caps, pa.list_(pa.int32()))],

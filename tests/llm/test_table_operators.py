@@ -177,6 +177,17 @@ def test_vectors_against_all_cosines(spark, block, monkeypatch):
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in range(n, len(rows)))
 
 
+def test_vectors_meet_in_small_caps(spark, monkeypatch):
+    # Caps as small as those of a label of some ten million vectors.
+    monkeypatch.setattr(vectors, "CAP_ROWS", 0.01)
+    x, y = np.random.default_rng(5).standard_normal((2, 1500, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    y -= (x * y).sum(axis=1, keepdims=True) * x
+    y = 0.9301 * x + (1 - 0.9301**2) ** 0.5 * y / np.linalg.norm(y, axis=1, keepdims=True)
+    df = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(np.concatenate([x, y]))], "vec_id long, embedding array<double>, label int")
+    assert vectors.near_vectors(df, 0.93).where("n_links = 1").count() >= 0.99 * 3000
+
+
 def test_pipeline_stages(spark, sf_medium, odd_dir):
     for folder in (sf_medium, odd_dir):
         docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
