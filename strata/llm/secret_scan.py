@@ -4,16 +4,21 @@ Passwords in assignments, access keys and long hex strings are found by pattern.
 Other keys are strings of letters and digits that look drawn at random: each
 long enough string is tested, in the encoding that its characters suggest, for
 even use of the alphabet (chi-squared), for runs above and below its middle, and
-for serial correlation. Ordinary names and paths fail these tests. How small a
-test's result must be to set a string aside as ordinary is decided for strings
-of similar length together, so that at most a given share of those set aside are
-in fact random (Benjamini-Hochberg). What remains is reported as ``random``.
+for serial correlation. Strings that clearly fail, such as repeated characters or
+an alphabet in order, are set aside.
+
+Short names, slugs and dated paths often pass these tests. So each string is also
+tested against a model of ordinary writing, and is reported as ``random`` only if
+it does not fit. Where to draw the line is decided for strings of similar length
+together, so that at most a given share of those reported are in fact ordinary
+(Benjamini-Hochberg).
 
 All of this is built from SQL functions; no text leaves the JVM.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -41,8 +46,22 @@ ENCODINGS = (
     (r"^[0-9A-Z]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
     (r"", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
 )
+LEAST_RANDOMNESS = 0.001  # one or two random strings in a thousand lie below
 STEPS_PER_DECADE, SMALLEST_DECADE = 20, 15
 
+# Ordinary names and paths: how often a lower-case letter, capital, digit or separator is followed by each of these.
+FOLLOWS = {"a": (0.78, 0.04, 0.04, 0.14), "A": (0.50, 0.35, 0.06, 0.09), "0": (0.08, 0.05, 0.65, 0.22), "+": (0.70, 0.13, 0.15, 0.02)}
+# What each letter (a row for a, b, ...) costs after another in words of several languages: thirds of a bit, in base 36.
+LETTER_COSTS = (
+    "hfcefohkdqlbe6hgqab7cklmjs", "bjhk6mnpdhr4mmalsffkcqrofq", "apilbor4bsdemp7mtfibgqrtmt", "ahkg5jmf8prfmf8mreccfoiolt",
+    "ajfadjkjcrpeh8hil69djjlhnk", "ajjj9ckh7rndli8kqbeacmnpin", "9hjm5mgcbsneidcksbbeflkrml", "7glq5tmdbwmfoealtfdbjmhwom",
+    "fhcgaignlroef58iogc9qiqmwi", "4jgg9jkkdkikjjahkjakbjjllm", "cjli3jiianlekgeinhbhglgoio", "anlg5kor8pp9moblsnffgnss8t",
+    "7fmk5noq8rnifkbasnekfpqrjt", "bhe99k8fdrkgmfckohb7ijjuoo", "iiffkdjqgplfe4hgq8df8jhprs", "7nki8bohdtnbmmads9fceooset",
+    "kmmknmmmknlhllnllhhk0lkmnm", "9hhi4mhgasjggfbkqdcchkkwio", "elbl8ml8bojhjjdflic5epltjt", "bkjm8np66xpimjckuceeiokrhg",
+    "ddfj7jijesmce7feobcanlnbsn", "8nlm3nmo6rqljmdmqlilooppop", "9nkkcnn2arnjlfcmrdfmoplppr", "bibi8hnkboofekd8hfe7lhnghm",
+    "cfhi9jjecpndebb9pea9klfmlj", "bfgj6lihbkighlfiliff5jmojg",
+)
+
 _SPAN = "struct<start:int,kind:int,end:int,found:string>"
 
 
@@ -117,13 +136,56 @@ def randomness(candidate: Column) -> Column:
     return F.transform(F.transform(F.transform(one, values), moments), chance)[0]
 
 
+def _pair_costs() -> str:
+    """Bits that each character costs after each other one in ordinary writing, as a list for SQL."""
+    letters = ENCODINGS[-1][1]
+    kind = lambda c: "a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else "+"
+
+    def cost(x: str, y: str) -> float:
+        bits = -math.log2(FOLLOWS[kind(x)]["aA0+".index(kind(y))])
+        if not y.isalpha():
+            return bits + math.log2(10 if y.isdigit() else 2)
+        return bits + (int(LETTER_COSTS[ord(x.lower()) - 97][ord(y.lower()) - 97], 36) / 3 if x.isalpha() else math.log2(26))
+
+    return ",".join(f"{cost(x, y):.3f}" for x in letters for y in letters)
+
+
+def ordinariness(candidate: Column) -> Column:
+    """Bound on the chance that ordinary writing resembles random draws as much as this string does.
+
+    The string's chance in ordinary writing over its chance as random draws from
+    its encoding's alphabet: by Markov's inequality, ordinary strings have a ratio
+    below p with a chance of p at most.
+    """
+    letters = ENCODINGS[-1][1]
+    code = F.translate(candidate, "-_", "+/")
+    bits = F.lit(math.log2(len(letters)))
+    for pattern, alphabet in reversed(ENCODINGS[:-1]):
+        bits = F.when(F.regexp_like(code, F.lit(pattern)), math.log2(len(alphabet))).otherwise(bits)
+    costs = F.split(F.lit(_pair_costs()), ",").cast("array<double>")
+    places = F.transform(F.filter(F.split(code, ""), lambda c: c != ""), lambda c: F.instr(F.lit(letters), c) - 1)
+
+    def bound(s: Column) -> Column:
+        at = s["at"]
+        pairs = F.zip_with(F.slice(at, 1, F.size(at) - 1), F.slice(at, 2, F.size(at) - 1), lambda x, y: F.get(costs, x * len(letters) + y))
+        # The first character costs the same either way; any of the encodings may be the one that fits.
+        excess = F.aggregate(pairs, F.lit(0.0), lambda a, x: a + x) - (F.size(at) - 1) * s["bits"] - math.log2(len(ENCODINGS))
+        return F.pow(F.lit(2.0), -F.greatest(F.lit(0.0), F.least(F.lit(1000.0), excess)))
+
+    return F.transform(F.array(F.struct(places.alias("at"), bits.alias("bits"))), bound)[0]
+
+
 def _length_band(found: Column) -> Column:
     """Strings of 20 to 31 characters, then by doublings of the length."""
     return F.least(F.floor(F.log2(F.length(found).cast("double"))), F.lit(12)).cast("int")
 
 
-def ordinary_below(candidates: DataFrame, false_share: float = 0.05) -> dict[int, float]:
-    """By length band, the chance up to which strings are set aside as ordinary.
+def _chance_ordinary(found: Column) -> Column:
+    return F.when(randomness(found) > LEAST_RANDOMNESS, ordinariness(found)).otherwise(1.0)
+
+
+def random_below(candidates: DataFrame, false_share: float = 0.05) -> dict[int, float]:
+    """By length band, the chance of being ordinary up to which strings are reported.
 
     ``candidates`` has ``band`` and ``chance``. Chances are counted in 20 steps a
     decade, so what reaches the driver is a few numbers a band at any size.
@@ -148,23 +210,28 @@ def find_secrets(docs: DataFrame, text: str = "text", false_share: float = 0.05)
 
     ``kind`` counts from 0 in ``KINDS``. Positions are code points of the whole
     text, end exclusive. A null text is empty. Random strings that lie within a
-    span of another kind are not reported again.
+    span of another kind are neither tested nor reported again.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
-    tested = docs.select(F.explode(F.regexp_extract_all(whole, F.lit(CANDIDATE), 0)).alias("found"))
-    limits = ordinary_below(tested.select(_length_band(F.col("found")).alias("band"), randomness(F.col("found")).alias("chance")), false_share)
-
     at, parts = free_name(docs, "secrets"), free_name(docs, "parts")
-    spans = [_matches(F.col(parts)["text"], kind, pattern) for kind, (_, pattern, _) in enumerate(PATTERNS)]
-    kept = [_where(s, keep) for s, (_, _, keep) in zip(spans, PATTERNS)]
+
+    def split(df: DataFrame) -> DataFrame:
+        spans = [_matches(F.col(parts)["text"], kind, pattern) for kind, (_, pattern, _) in enumerate(PATTERNS)]
+        kept = [_where(s, keep) for s, (_, _, keep) in zip(spans, PATTERNS)]
+        return df.withColumn(parts, F.struct(whole.alias("text"))).withColumn(parts, F.struct(F.concat(*kept).alias("base"), _matches(F.col(parts)["text"], 3, CANDIDATE).alias("random")))
+
+    def apart(m: Column) -> Column:
+        return ~F.exists(F.col(parts)["base"], lambda b: (b["start"] <= m["start"]) & (b["end"] >= m["end"]))
+
+    tested = split(docs.where(F.regexp_like(whole, F.lit(CANDIDATE)))).select(F.explode(F.filter(F.col(parts)["random"], apart)["found"]).alias("found"))
+    limits = random_below(tested.select(_length_band(F.col("found")).alias("band"), _chance_ordinary(F.col("found")).alias("chance")), false_share)
     by_band = F.create_map(*[x for band, value in limits.items() for x in (F.lit(band), F.lit(value))]) if limits else None
-    base = docs.withColumn(parts, F.struct(whole.alias("text"))).withColumn(parts, F.struct(F.concat(*kept).alias("base"), _matches(F.col(parts)["text"], 3, CANDIDATE).alias("random")))
 
     def unusual(m: Column) -> Column:
-        inside = F.exists(F.col(parts)["base"], lambda b: (b["start"] <= m["start"]) & (b["end"] >= m["end"]))
-        return ~inside & (randomness(m["found"]) > F.coalesce(F.element_at(by_band, _length_band(m["found"])), F.lit(0.0)))
+        return apart(m) & (_chance_ordinary(m["found"]) <= F.coalesce(F.element_at(by_band, _length_band(m["found"])), F.lit(0.0)))
 
-    random = F.filter(F.col(parts)["random"], unusual) if limits else F.col(parts)["random"]
+    base = split(docs)
+    random = F.filter(F.col(parts)["random"], unusual) if limits else F.array().cast(f"array<{_SPAN}>")
     return base.withColumn(at, F.array_sort(F.concat(F.col(parts)["base"], random))).drop(parts)
 
 
