@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 from strata.layout import CLINICAL_LAYOUT, Layout
 from strata.operators.evaluation import exact_roc_auc, score_histogram
 from strata.operators.running import running_total
-from strata.operators.split import uniform_hash
+from strata.operators.split import TEST, uniform_hash
 from strata.operators.stats import collect_stats
 from strata.operators.versions import SOURCE_KEY
 from strata.plans import inputs
 from strata.plans.drift import utc_month
-from strata.plans.model import MAX_ITER, SEED, build_pipeline, folder_key, grouped_metrics, predictions, prepare_splits, prepared_training_rows, saved_model, training_rows
+from strata.plans.model import MAX_ITER, SEED, build_pipeline, gold_part, grouped_metrics, load_model, predictions, prepared_training_rows, save_model, saved_model, training_rows
 from strata.plans.refine import KEY, bronze_to_silver, carried, carrying, fit_silver_stats, gold_from_silver, silver_to_gold
 from strata.session import artifact_path, stable
-from strata.sources.tables import FOLD_METRICS_TABLE, STATS_TABLE, overwrite_table, read_table
+from strata.sources.tables import FOLD_METRICS_TABLE, STATS_TABLE, folder_key, overwrite_table, read_table
 
 log = logging.getLogger(__name__)
 
@@ -44,8 +44,8 @@ def cross_validated_scores(spark: SparkSession, data_dir: str, folds: int = 3, s
         network = build_pipeline(max_iter=max_iter).fit(rows.where(F.col("fold") != fold))
         parts.append(predictions(network, rows.where(F.col("fold") == fold), keep=("fold",)))
     scored = stable(reduce(DataFrame.unionByName, parts))
-    overwrite_table(grouped_metrics(scored, "fold"), FOLD_METRICS_TABLE)
-    for row in read_table(spark, FOLD_METRICS_TABLE).orderBy("fold").collect():
+    metrics = overwrite_table(grouped_metrics(scored, "fold"), FOLD_METRICS_TABLE, data_dir).frame
+    for row in metrics.orderBy("fold").collect():
         log.info("metrics of a fold: %s", row.asDict())
     return scored.select(KEY, "fold", "TEP", "probability_1", F.abs(F.col("TEP") - F.col("probability_1")).alias("doubt"))
 
@@ -60,9 +60,9 @@ def fit_before(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF, ma
     """Fit statistics and network on the records loaded before a time, and save both."""
     table, path = _saved_before(spark, data_dir, cutoff)
     silver = bronze_to_silver(inputs.bronze(spark, data_dir).where(F.col("loaded_at") < F.lit(cutoff)))
-    overwrite_table(fit_silver_stats(silver), table)
-    gold = gold_from_silver(silver, collect_stats(read_table(spark, table)), inputs.band_rules(spark, data_dir))
-    build_pipeline(max_iter=max_iter).fit(prepared_training_rows(gold)).write().overwrite().save(path)
+    stats = collect_stats(overwrite_table(fit_silver_stats(silver), table).frame)
+    gold = gold_from_silver(silver, stats, inputs.band_rules(spark, data_dir))
+    save_model(spark, build_pipeline(max_iter=max_iter).fit(prepared_training_rows(gold)), path)
 
 
 def evaluate_later_months(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
@@ -76,7 +76,7 @@ def evaluate_later_months(spark: SparkSession, data_dir: str, cutoff: datetime =
     later = bronze.where(F.col("loaded_at") >= F.lit(cutoff)).join(known, SOURCE_KEY, "left_anti")
     silver = bronze_to_silver(carrying(later, month=utc_month(F.col("loaded_at"))))
     gold = carried(gold_from_silver(silver, collect_stats(read_table(spark, table)), inputs.band_rules(spark, data_dir)))
-    scored = stable(predictions(PipelineModel.load(path), prepared_training_rows(gold), keep=("month",)))
+    scored = stable(predictions(load_model(spark, path), prepared_training_rows(gold), keep=("month",)))
     counts = scored.groupBy("month").agg(F.count(F.lit(1)).alias("records"), F.count_if(F.col("TEP") == 1).alias("positives"))
     return counts.join(grouped_metrics(scored, "month"), "month")
 
@@ -113,7 +113,7 @@ def permuted_areas(model: PipelineModel, rows: DataFrame, seed: int = SEED, layo
 def feature_importance_by_permutation(spark: SparkSession, data_dir: str, seed: int = SEED, layout: Layout = CLINICAL_LAYOUT) -> DataFrame:
     """How far the saved model's ROC area on the test split drops when one feature slot is shuffled."""
     model = saved_model(spark, data_dir)
-    _, test = prepare_splits(spark, data_dir)
+    test = gold_part(spark, data_dir, TEST)
     areas = stable(permuted_areas(model, training_rows(test, layout), seed, layout))
     baseline = F.lit(next((r.roc_auc for r in areas.where("slot = 0").collect()), None)).cast("double")
     return areas.where("slot > 0").select(

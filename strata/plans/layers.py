@@ -22,6 +22,7 @@ from strata.sources.tables import (
     GOLD_TABLE,
     SILVER_TABLE,
     STATS_TABLE,
+    WriteResult,
     overwrite_table,
     read_table,
     table_exists,
@@ -32,34 +33,36 @@ log = logging.getLogger(__name__)
 
 def bronze_to_silver_job(spark: SparkSession, data_dir: str, table: str = SILVER_TABLE) -> DataFrame:
     """Clean bronze into the silver table (replaced whole) and return it."""
-    result = overwrite_table(inputs.silver(spark, data_dir), table)
+    result = overwrite_table(inputs.silver(spark, data_dir), table, data_dir)
     log.info("silver rows written: %d", result.rows)
-    return read_table(spark, table)
+    return result.frame
 
 
-def silver_to_gold_job(spark: SparkSession, data_dir: str, table: str = GOLD_TABLE) -> DataFrame:
-    """Refine silver into the gold table (replaced whole) and return it."""
-    result = overwrite_table(inputs.gold(spark, data_dir), table)
+def silver_to_gold_job(spark: SparkSession, data_dir: str, table: str = GOLD_TABLE, stored: bool = False) -> DataFrame:
+    """Refine silver into the gold table (replaced whole) and return it.
+
+    With ``stored``, silver is what the cleaning job last wrote for this data
+    folder; otherwise it is derived from bronze anew.
+    """
+    silver = read_table(spark, SILVER_TABLE, data_dir) if stored else inputs.silver(spark, data_dir)
+    result = overwrite_table(silver_to_gold(silver, inputs.band_rules(spark, data_dir)), table, data_dir)
     log.info("gold rows written: %d", result.rows)
-    return read_table(spark, table)
+    return result.frame
 
 
 def table_overwrite(spark: SparkSession, data_dir: str, table: str = BRONZE_TABLE) -> DataFrame:
     """Write bronze to its layer table twice; the second write replaces the first."""
     bronze = inputs.bronze(spark, data_dir)
-    overwrite_table(bronze, table)
-    overwrite_table(bronze, table)
-    return read_table(spark, table)
+    overwrite_table(bronze, table, data_dir)
+    return overwrite_table(bronze, table, data_dir).frame
 
 
-def refresh_layers(bronze: DataFrame, rules, layout: Layout = CLINICAL_LAYOUT) -> dict[str, int]:
+def refresh_layers(bronze: DataFrame, rules, layout: Layout = CLINICAL_LAYOUT, data_dir: str = "") -> dict[str, WriteResult]:
     """Rebuild silver and gold from the given bronze rows, replacing both tables."""
-    spark = bronze.sparkSession
-    counts = {"silver": overwrite_table(bronze_to_silver(bronze, layout), SILVER_TABLE).rows}
-    silver = read_table(spark, SILVER_TABLE)
-    counts["gold"] = overwrite_table(silver_to_gold(silver, rules, layout), GOLD_TABLE).rows
-    log.info("rows written per layer: %s", counts)
-    return counts
+    silver = overwrite_table(bronze_to_silver(bronze, layout), SILVER_TABLE, data_dir)
+    gold = overwrite_table(silver_to_gold(silver.frame, rules, layout), GOLD_TABLE, data_dir)
+    log.info("rows written: silver %d, gold %d", silver.rows, gold.rows)
+    return {"silver": silver, "gold": gold}
 
 
 def hourly_gold_refresh(spark: SparkSession, data_dir: str, batch_time=None) -> DataFrame:
@@ -67,19 +70,18 @@ def hourly_gold_refresh(spark: SparkSession, data_dir: str, batch_time=None) ->
     bronze = inputs.bronze(spark, data_dir)
     if batch_time is None:
         batch_time = bronze.agg(F.max("loaded_at")).first()[0]
-    refresh_layers(bronze.where(F.col("loaded_at") <= F.lit(batch_time)), inputs.band_rules(spark, data_dir))
-    return read_table(spark, GOLD_TABLE)
+    written = refresh_layers(bronze.where(F.col("loaded_at") <= F.lit(batch_time)), inputs.band_rules(spark, data_dir), data_dir=data_dir)
+    return written["gold"].frame
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str, train_size: float = 0.8, test_size: float = 0.2) -> DataFrame:
     """Rows of each layer and split, counted while each table is written."""
     from strata.plans.loads import write_splits
 
-    counts = {"bronze": overwrite_table(inputs.bronze(spark, data_dir), BRONZE_TABLE).rows}
-    counts.update(refresh_layers(read_table(spark, BRONZE_TABLE), inputs.band_rules(spark, data_dir)))
-    counts.update(write_splits(read_table(spark, GOLD_TABLE), train_size, test_size))
-    order = ["bronze", "silver", "gold", "train", "test"]
-    return spark.createDataFrame([(k, int(counts[k])) for k in order], "layer string, rows bigint")
+    written = {"bronze": overwrite_table(inputs.bronze(spark, data_dir), BRONZE_TABLE, data_dir)}
+    written |= refresh_layers(written["bronze"].frame, inputs.band_rules(spark, data_dir), data_dir=data_dir)
+    written |= write_splits(written["gold"].frame, train_size, test_size, data_dir=data_dir)
+    return spark.createDataFrame([(layer, result.rows) for layer, result in written.items()], "layer string, rows bigint")
 
 
 def fit_train_stats(silver: DataFrame, train_size: float = 0.8, test_size: float = 0.2, seed: int = 123, layout: Layout = CLINICAL_LAYOUT) -> DataFrame:
@@ -90,17 +92,22 @@ def fit_train_stats(silver: DataFrame, train_size: float = 0.8, test_size: float
 
 def fit_imputation_stats(spark: SparkSession, data_dir: str, table: str = STATS_TABLE) -> DataFrame:
     """Fit statistics on the train rows and store them as a table for later data."""
-    overwrite_table(fit_train_stats(inputs.silver(spark, data_dir)), table)
-    return read_table(spark, table)
+    return overwrite_table(fit_train_stats(inputs.silver(spark, data_dir)), table, data_dir).frame
 
 
 def apply_imputation_stats(spark: SparkSession, data_dir: str, table: str = STATS_TABLE) -> DataFrame:
     """Gold rows for all silver rows, using stored statistics instead of refitting."""
-    fit_imputation_stats(spark, data_dir, table)
-    stats = collect_stats(read_table(spark, table))
+    stats = collect_stats(fit_imputation_stats(spark, data_dir, table))
     return gold_from_silver(inputs.silver(spark, data_dir), stats, inputs.band_rules(spark, data_dir))
 
 
+def saved_stats(spark: SparkSession, data_dir: str, table: str = STATS_TABLE) -> dict:
+    """The statistics stored for a data folder; fitted first only if there are none."""
+    if not table_exists(spark, table, data_dir):
+        fit_imputation_stats(spark, data_dir, table)
+    return collect_stats(read_table(spark, table, data_dir))
+
+
 def median_load_time(bronze: DataFrame):
     """The lower median of ``loaded_at`` (a value that occurs), computed distributed."""
     hist = bronze.groupBy(F.lit("loaded_at").alias("column_name"), F.unix_micros("loaded_at").cast("double").alias("value")).agg(
@@ -120,10 +127,7 @@ def score_new_records(spark: SparkSession, data_dir: str, after=None, max_iter:
 
     bronze = inputs.bronze(spark, data_dir)
     saved = mdl.saved_model(spark, data_dir, max_iter)
-    table = f"{STATS_TABLE}_{mdl.folder_key(data_dir)}"
-    if not table_exists(spark, table):
-        fit_imputation_stats(spark, data_dir, table)
-    stats = collect_stats(read_table(spark, table))
+    stats = saved_stats(spark, data_dir)
     if after is None:
         micros = median_load_time(bronze)
         new = bronze.where(F.unix_micros("loaded_at") > F.lit(micros))

@@ -4,18 +4,28 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.cleaning import encode_category
 from strata.layout import CLINICAL_LAYOUT, Layout
-from strata.operators.split import TEST, TRAIN, assign_split, split_weights
-from strata.operators.versions import SOURCE_KEY, latest_version, merge_current_state, repeated_keys
+from strata.operators.split import TEST, TRAIN, assign_split
+from strata.operators.versions import SOURCE_KEY, latest_version, merge_current_state, merged_loads, repeated_keys
 from strata.plans import inputs
 from strata.plans.cohorts import label_counts, rate
 from strata.plans.refine import KEY, silver_column
 from strata.session import stable
-from strata.sources.tables import QUARANTINE_TABLE, TEST_TABLE, TRAIN_TABLE, overwrite_table, read_table, table_exists
+from strata.sources.tables import (
+    GOLD_TABLE,
+    QUARANTINE_TABLE,
+    TEST_TABLE,
+    TRAIN_TABLE,
+    WriteResult,
+    overwrite_parts,
+    overwrite_table,
+    read_table,
+    table_exists,
+)
 
 log = logging.getLogger(__name__)
 
@@ -82,14 +92,20 @@ def duplicate_record_report(spark: SparkSession, data_dir: str, layout: Layout =
     return repeated_keys(b, SOURCE_KEY, layout.names, "loaded_at")
 
 
-def merge_batches_into_table(spark: SparkSession, batches: DataFrame, table: str = CURRENT_TABLE, rebuild: bool = False) -> int:
-    """Merge load batches into the current-state table; returns rows in the table.
+def merge_batches_into_table(spark: SparkSession, batches: DataFrame, table: str = CURRENT_TABLE, rebuild: bool = False, data_dir: str = "") -> WriteResult:
+    """Merge load batches into the current-state table.
 
-    With ``rebuild`` the table is replaced by the merge of ``batches`` alone.
+    Which loads were merged is kept in a narrow table beside it. It is written
+    last, so a merge that failed half way can simply be run again. With
+    ``rebuild`` the table is replaced by the merge of ``batches`` alone.
     """
-    target = None if rebuild or not table_exists(spark, table) else read_table(spark, table)
-    merged = stable(merge_current_state(target, batches))
-    return overwrite_table(merged, table).rows
+    ledger = f"{table}_loads"
+    fresh = rebuild or not table_exists(spark, ledger, data_dir)
+    state, merged = (None, None) if fresh else (read_table(spark, t, data_dir) for t in (table, ledger))
+    loads = merged_loads(merged, batches)
+    written = overwrite_table(merge_current_state(state, loads, batches), table, data_dir)
+    overwrite_table(loads, ledger, data_dir)
+    return written
 
 
 def bronze_upsert_merge(spark: SparkSession, data_dir: str, table: str = CURRENT_TABLE) -> DataFrame:
@@ -101,11 +117,10 @@ def bronze_upsert_merge(spark: SparkSession, data_dir: str, table: str = CURRENT
     b = inputs.bronze(spark, data_dir)
     month = F.date_trunc("month", "loaded_at")
     months = [r[0] for r in b.select(month.alias("m")).distinct().orderBy("m").collect()]
-    for i, m in enumerate(months):
-        merge_batches_into_table(spark, b.where(month == F.lit(m)), table, rebuild=i == 0)
-    if months:
-        merge_batches_into_table(spark, b.where(month == F.lit(months[-1])), table)
-    return read_table(spark, table).drop("merged_ids")
+    state = merge_batches_into_table(spark, b.where(F.lit(False)), table, rebuild=True, data_dir=data_dir)
+    for m in [*months, *months[-1:]]:
+        state = merge_batches_into_table(spark, b.where(month == F.lit(m)), table, data_dir=data_dir)
+    return state.frame
 
 
 def source_quality_monthly(spark: SparkSession, data_dir: str, layout: Layout = CLINICAL_LAYOUT) -> DataFrame:
@@ -145,9 +160,9 @@ def quarantine_problems(bronze: DataFrame, layout: Layout = CLINICAL_LAYOUT, min
 
 def quarantine_invalid_rows(spark: SparkSession, data_dir: str, table: str = QUARANTINE_TABLE) -> DataFrame:
     """List bronze records with unreadable values in a quarantine table and return it."""
-    result = overwrite_table(quarantine_problems(inputs.bronze(spark, data_dir)), table)
+    result = overwrite_table(quarantine_problems(inputs.bronze(spark, data_dir)), table, data_dir)
     log.info("quarantined %d rows into %s", result.rows, table)
-    return read_table(spark, table)
+    return result.frame
 
 
 def usable_rows(gold: DataFrame, layout: Layout = CLINICAL_LAYOUT) -> DataFrame:
@@ -159,8 +174,12 @@ def usable_rows(gold: DataFrame, layout: Layout = CLINICAL_LAYOUT) -> DataFrame:
 
 
 def drop_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which gold rows have every feature present."""
-    return usable_rows(inputs.gold(spark, data_dir))
+    """Which gold rows have every feature present; how many lack one is logged."""
+    observation = Observation("usable_rows")
+    dropped = F.count_if(~F.col("kept")).alias("dropped")
+    marked = stable(usable_rows(inputs.gold(spark, data_dir)).observe(observation, dropped, F.count(F.lit(1)).alias("rows")))
+    log.info("%(dropped)d of %(rows)d rows lack a feature and are dropped", observation.get)
+    return marked
 
 
 def train_test_split(spark: SparkSession, data_dir: str, train_size: float = 0.7, test_size: float = 0.2, seed: int = 123) -> DataFrame:
@@ -169,23 +188,24 @@ def train_test_split(spark: SparkSession, data_dir: str, train_size: float = 0.7
     return assign_split(ids, KEY, train_size, test_size, seed)
 
 
-def write_splits(gold: DataFrame, train_size: float = 0.8, test_size: float = 0.2, seed: int = 123) -> dict[str, int]:
-    """Write the train and test tables from gold rows; returns rows per split."""
-    split_weights(train_size, test_size)
+def write_splits(gold: DataFrame, train_size: float = 0.8, test_size: float = 0.2, seed: int = 123, data_dir: str = "") -> dict[str, WriteResult]:
+    """Write the train and test tables from gold rows in one pass."""
     labelled = assign_split(gold, KEY, train_size, test_size, seed)
-    counts = {}
-    for name, table in ((TRAIN, TRAIN_TABLE), (TEST, TEST_TABLE)):
-        counts[name] = overwrite_table(labelled.where(F.col("split") == name).drop("split"), table).rows
-    log.info("split rows: %s", counts)
-    return counts
-
-
-def split_gold(spark: SparkSession, data_dir: str, train_size: float = 0.8, test_size: float = 0.2, seed: int = 123) -> DataFrame:
-    """Write the train and test tables from gold and return each record's split."""
-    write_splits(inputs.gold(spark, data_dir), train_size, test_size, seed)
-    train = read_table(spark, TRAIN_TABLE).select(KEY, F.lit(TRAIN).alias("split"))
-    test = read_table(spark, TEST_TABLE).select(KEY, F.lit(TEST).alias("split"))
-    return train.unionByName(test)
+    written = overwrite_parts(labelled, "split", {TRAIN: TRAIN_TABLE, TEST: TEST_TABLE}, data_dir)
+    log.info("split rows: %s", {name: part.rows for name, part in written.items()})
+    return written
+
+
+def split_gold(spark: SparkSession, data_dir: str, train_size: float = 0.8, test_size: float = 0.2, seed: int = 123, stored: bool = False) -> DataFrame:
+    """Write the train and test tables from gold and return each record's split.
+
+    With ``stored``, gold is what the refinement job last wrote for this data
+    folder; otherwise it is derived from bronze anew.
+    """
+    gold = read_table(spark, GOLD_TABLE, data_dir) if stored else inputs.gold(spark, data_dir)
+    written = write_splits(gold, train_size, test_size, seed, data_dir)
+    parts = [part.frame.select(KEY, F.lit(name).alias("split")) for name, part in written.items()]
+    return parts[0].unionByName(parts[1])
 
 
 def seeded_random_split(spark: SparkSession, data_dir: str, seed: int = 123) -> DataFrame:

@@ -4,14 +4,13 @@ The model is a stock MLlib pipeline built from the layout: numeric slots are
 assembled and standardised with statistics of the training rows, the flag
 slots follow as they are in the 45-slot vector, and a multilayer perceptron classifies it. Rows with a missing feature
 are skipped in training and scoring. Definitions and fitted models are saved
-with MLlib's writers, replacing what is at the path.
+with MLlib's writers, one of each for a data folder, in place of the last one.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-import zlib
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
@@ -21,12 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.layout import CLINICAL_LAYOUT, Layout
-from strata.operators.split import TRAIN, assign_split
+from strata.operators.split import TEST, TRAIN, assign_split, split_label
 from strata.plans import inputs
 from strata.plans.loads import write_splits
 from strata.plans.refine import KEY
 from strata.session import artifact_path, stable
-from strata.sources.tables import METRICS_TABLE, TEST_TABLE, TRAIN_TABLE, overwrite_table, read_table
+from strata.sources.tables import METRICS_TABLE, folder_key, overwrite_table
+from strata.sources.versions import current_place, new_place, point_to
 
 log = logging.getLogger(__name__)
 
@@ -47,9 +47,17 @@ def model_path(spark: SparkSession, data_dir: str = "") -> str:
     return artifact_path(spark, "models", folder_key(data_dir), "embolism_model")
 
 
-def folder_key(data_dir: str) -> str:
-    """A short name for a data folder, fit for paths and tables."""
-    return f"data_{zlib.crc32(data_dir.rstrip('/').encode()):08x}"
+def save_model(spark: SparkSession, model: Pipeline | PipelineModel, path: str) -> None:
+    """Save a definition or a fitted model in place of what a path held; sessions may do so side by side."""
+    place = new_place(path)
+    model.write().save(place)
+    point_to(spark, path, place)
+
+
+def load_model(spark: SparkSession, path: str, kind: type = PipelineModel) -> Pipeline | PipelineModel | None:
+    """What was last saved at a path; None if nothing was."""
+    place = current_place(spark, path)
+    return place and kind.load(place)
 
 
 def build_pipeline(layout: Layout = CLINICAL_LAYOUT, max_iter: int = MAX_ITER, layers: list[int] | None = None, seed: int = SEED) -> Pipeline:
@@ -120,30 +128,46 @@ def predictions(model: PipelineModel, rows: DataFrame, layout: Layout = CLINICAL
 
 def prepare_splits(spark: SparkSession, data_dir: str, train_size: float = 0.8, test_size: float = 0.2) -> tuple[DataFrame, DataFrame]:
     """Write the train and test tables from gold and return both."""
-    write_splits(inputs.gold(spark, data_dir), train_size, test_size)
-    return read_table(spark, TRAIN_TABLE), read_table(spark, TEST_TABLE)
+    written = write_splits(inputs.gold(spark, data_dir), train_size, test_size, data_dir=data_dir)
+    return written[TRAIN].frame, written[TEST].frame
 
 
-def train_and_save(spark: SparkSession, train: DataFrame, max_iter: int = MAX_ITER, layout: Layout = CLINICAL_LAYOUT, data_dir: str = "") -> PipelineModel:
-    """Save the untrained definition, fit it on the train rows and save the fitted model."""
-    definition = build_pipeline(layout, max_iter)
-    definition.write().overwrite().save(definition_path(spark, data_dir))
-    loaded = Pipeline.load(definition_path(spark, data_dir))
+def gold_part(spark: SparkSession, data_dir: str, part: str) -> DataFrame:
+    """The gold rows of one split, without writing or reading the split tables."""
+    # Written out first: cleaning and network in one plan take Spark long to compile.
+    return stable(inputs.gold(spark, data_dir).where(split_label(F.col(KEY)) == part))
+
+
+def save_definition(spark: SparkSession, data_dir: str = "", max_iter: int = MAX_ITER, layout: Layout = CLINICAL_LAYOUT) -> None:
+    """Save the untrained network; ``train_saved_definition`` fits what is saved, changed or not."""
+    save_model(spark, build_pipeline(layout, max_iter), definition_path(spark, data_dir))
+
+
+def train_saved_definition(spark: SparkSession, train: DataFrame, data_dir: str = "", layout: Layout = CLINICAL_LAYOUT) -> PipelineModel:
+    """Fit the saved definition on the train rows and save the fitted model."""
+    definition = load_model(spark, definition_path(spark, data_dir), Pipeline)
+    if definition is None:
+        raise FileNotFoundError(f"no model definition saved for {data_dir!r}")
     rows = prepared_training_rows(train, layout)
     log.info("training rows used: %d", rows.count())
-    model = loaded.fit(rows)
-    model.write().overwrite().save(model_path(spark, data_dir))
+    model = definition.fit(rows)
+    save_model(spark, model, model_path(spark, data_dir))
     return model
 
 
+def train_and_save(spark: SparkSession, train: DataFrame, max_iter: int = MAX_ITER, layout: Layout = CLINICAL_LAYOUT, data_dir: str = "") -> PipelineModel:
+    """Save the untrained definition, fit it on the train rows and save the fitted model."""
+    save_definition(spark, data_dir, max_iter, layout)
+    return train_saved_definition(spark, train, data_dir, layout)
+
+
 def saved_model(spark: SparkSession, data_dir: str, max_iter: int = MAX_ITER) -> PipelineModel:
     """The model saved for a data folder; trained first only if there is none."""
-    try:
-        return PipelineModel.load(model_path(spark, data_dir))
-    except Exception as missing:  # the reader of saved models raises what its file system does
-        log.info("no saved model for %s (%s): training one", data_dir, type(missing).__name__)
-    train, _ = prepare_splits(spark, data_dir)
-    return train_and_save(spark, train, max_iter, data_dir=data_dir)
+    model = load_model(spark, model_path(spark, data_dir))
+    if model is None:
+        log.info("no saved model for %s: training one", data_dir)
+        model = train_and_save(spark, gold_part(spark, data_dir, TRAIN), max_iter, data_dir=data_dir)
+    return model
 
 
 def train_job(spark: SparkSession, data_dir: str, max_iter: int = MAX_ITER) -> DataFrame:
@@ -154,10 +178,9 @@ def train_job(spark: SparkSession, data_dir: str, max_iter: int = MAX_ITER) -> D
 
 
 def batch_score(spark: SparkSession, data_dir: str, max_iter: int = MAX_ITER) -> DataFrame:
-    """Score gold rows of both splits with the saved model."""
+    """Score all gold rows with the saved model."""
     model = saved_model(spark, data_dir, max_iter)
-    train, test = prepare_splits(spark, data_dir)
-    return predictions(model, train.unionByName(test)).select(KEY, "raw_0", "raw_1", "probability_1", "prediction")
+    return predictions(model, stable(inputs.gold(spark, data_dir))).select(KEY, "raw_0", "raw_1", "probability_1", "prediction")
 
 
 def evaluation_metrics(preds: DataFrame, label: str = "TEP", metric_label: float = 0.0) -> DataFrame:
@@ -182,45 +205,35 @@ def grouped_metrics(preds: DataFrame, by: str, label: str = "TEP", metric_label:
 
 def evaluate_job(spark: SparkSession, data_dir: str, max_iter: int = MAX_ITER, table: str = METRICS_TABLE) -> DataFrame:
     """Score the test split with the saved model and replace the one-row metrics table."""
-    saved_model(spark, data_dir, max_iter)
-    _, test = prepare_splits(spark, data_dir)
-    return publish_metrics(spark, test, table, data_dir)
+    model = saved_model(spark, data_dir, max_iter)
+    return publish_metrics(model, gold_part(spark, data_dir, TEST), table, data_dir)
+
+
+def publish_metrics(model: PipelineModel, test: DataFrame, table: str = METRICS_TABLE, data_dir: str = "") -> DataFrame:
+    """Score test rows once and replace the one-row metrics table."""
+    return overwrite_table(evaluation_metrics(stable(predictions(model, test))), table, data_dir).frame
 
 
-def publish_metrics(spark: SparkSession, test: DataFrame, table: str = METRICS_TABLE, data_dir: str = "") -> DataFrame:
-    """Score test rows once with the saved model and replace the one-row metrics table."""
-    model = PipelineModel.load(model_path(spark, data_dir))
-    preds = stable(predictions(model, test))
-    overwrite_table(evaluation_metrics(preds), table)
-    return read_table(spark, table)
+def _compared(one: PipelineModel, other: PipelineModel, test: DataFrame) -> DataFrame:
+    """Predictions of one model for the test rows, and whether the other gives the same."""
+    theirs = predictions(other, test).select(KEY, F.col("prediction").alias("p0"), F.col("probability_1").alias("q0"))
+    same = (F.col("prediction") == F.col("p0")) & (F.col("probability_1") == F.col("q0"))
+    return predictions(one, test).join(theirs, KEY).select(KEY, "prediction", "probability_1", same.alias("same"))
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str, max_iter: int = MAX_ITER) -> DataFrame:
     """Save the fitted model over any old one, load it, and compare its test predictions."""
-    train, test = prepare_splits(spark, data_dir)
-    model = train_and_save(spark, train, max_iter)
-    loaded = PipelineModel.load(model_path(spark))
-    mine = predictions(model, test).select(KEY, F.col("prediction").alias("p0"), F.col("probability_1").alias("q0"))
-    back = predictions(loaded, test).select(KEY, "prediction", "probability_1")
-    return back.join(mine, KEY).select(
-        KEY, "prediction", "probability_1", ((F.col("prediction") == F.col("p0")) & (F.col("probability_1") == F.col("q0"))).alias("same")
-    )
+    model = train_and_save(spark, gold_part(spark, data_dir, TRAIN), max_iter, data_dir=data_dir)
+    return _compared(load_model(spark, model_path(spark, data_dir)), model, gold_part(spark, data_dir, TEST))
 
 
 def definition_roundtrip(spark: SparkSession, data_dir: str, max_iter: int = MAX_ITER) -> DataFrame:
     """Save the untrained definition, load it, train both, and compare test predictions."""
-    train, test = prepare_splits(spark, data_dir)
-    rows = prepared_training_rows(train)
+    rows = prepared_training_rows(gold_part(spark, data_dir, TRAIN))
     definition = build_pipeline(max_iter=max_iter)
-    definition.write().overwrite().save(definition_path(spark))
-    loaded = Pipeline.load(definition_path(spark))
-    direct = definition.fit(rows)
-    via_disk = loaded.fit(rows)
-    mine = predictions(direct, test).select(KEY, F.col("prediction").alias("p0"), F.col("probability_1").alias("q0"))
-    back = predictions(via_disk, test).select(KEY, "prediction", "probability_1")
-    return back.join(mine, KEY).select(
-        KEY, "prediction", "probability_1", ((F.col("prediction") == F.col("p0")) & (F.col("probability_1") == F.col("q0"))).alias("same")
-    )
+    save_model(spark, definition, definition_path(spark, data_dir))
+    loaded = load_model(spark, definition_path(spark, data_dir), Pipeline)
+    return _compared(loaded.fit(rows), definition.fit(rows), gold_part(spark, data_dir, TEST))
 
 
 def assembled_features(gold: DataFrame, layout: Layout = CLINICAL_LAYOUT) -> DataFrame:
@@ -272,8 +285,8 @@ def feature_vectors(spark: SparkSession, data_dir: str, layout: Layout = CLINICA
 
 def mlp_train(spark: SparkSession, data_dir: str, max_iter: int = MAX_ITER) -> DataFrame:
     """Fit the network and report weights, iterations and train log-loss against a constant baseline."""
-    train, _ = prepare_splits(spark, data_dir)
-    model = train_and_save(spark, train, max_iter)
+    train = gold_part(spark, data_dir, TRAIN)
+    model = train_and_save(spark, train, max_iter, data_dir=data_dir)
     mlp = model.stages[-1]
     preds = stable(predictions(model, training_rows(train)))
     p1 = F.least(F.greatest(F.col("probability_1"), F.lit(1e-15)), F.lit(1 - 1e-15))

@@ -77,7 +77,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     sizes_ok = (train_v > 0) & (test_v > 0)
 
     needs_body = route.isin(RAW_TO_BRONZE, SPLIT)
-    body_ok = F.when(needs_body, is_object).otherwise(F.col("body").isNull() | is_object)
+    body_ok = ~needs_body | is_object
     missing = (
         F.when(route == RAW_TO_BRONZE, ~_present(file_name) | ~_present(sheet_name))
         .when(route == SPLIT, ~_present(train) | ~_present(test))
@@ -137,7 +137,6 @@ r AS (
   SELECT *,
     CASE
       WHEN route IN ('/raw-to-bronze', '/split-ml-data') AND coalesce(kind, '') <> 'OBJECT' THEN 'bad_json'
-      WHEN route NOT IN ('/raw-to-bronze', '/split-ml-data') AND body IS NOT NULL AND coalesce(kind, '') <> 'OBJECT' THEN 'bad_json'
       WHEN route = '/raw-to-bronze' AND (coalesce(fn_t, 'NULL') = 'NULL' OR coalesce(sn_t, 'NULL') = 'NULL') THEN 'missing_field'
       WHEN route = '/split-ml-data' AND (coalesce(tr_t, 'NULL') = 'NULL' OR coalesce(te_t, 'NULL') = 'NULL') THEN 'missing_field'
       WHEN route = '/raw-to-bronze' AND NOT (fn_t = 'VARCHAR' AND NOT contains(fn, '/') AND NOT contains(fn, '\') AND sn_t IN ('VARCHAR', 'UBIGINT')) THEN 'bad_value'

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strata.operators import evaluation as ev
 from strata.plans import inputs
 from strata.session import stable
-from strata.sources.tables import METRICS_TABLE, overwrite_table, read_source, read_table
+from strata.sources.tables import METRICS_TABLE, overwrite_table, read_source
 
 RUN = ev.RUN
 LABEL = "TEP"
@@ -206,8 +206,7 @@ def metrics_sink(spark: SparkSession, data_dir: str, table: str = METRICS_TABLE)
     latest = runs.orderBy(F.col("started_at").desc(), F.col(RUN).desc()).limit(1).select(RUN)
     scores = inputs.scores(spark, data_dir).join(latest, RUN, "left_semi")
     row = latest.join(metrics_report_frame(scores), RUN, "left")
-    overwrite_table(row, table)
-    return read_table(spark, table)
+    return overwrite_table(row, table, data_dir).frame
 
 
 # Reference SQL (DuckDB dialect) for the run reports above.

@@ -13,19 +13,18 @@ from strata.plans import inputs
 from strata.plans.layers import refresh_layers
 from strata.plans.loads import _split_sql, write_splits
 from strata.plans.refine import KEY
-from strata.sources.tables import BRONZE_TABLE, GOLD_TABLE, SCORES_TABLE, overwrite_table, read_table
+from strata.sources.tables import BRONZE_TABLE, SCORES_TABLE, overwrite_table
 
 log = logging.getLogger(__name__)
 
 CONSOLIDATED_EXPORT = "registro_historico_consolidado.xlsx"
 
 
-def withdraw(bronze: DataFrame, scores: DataFrame, rules: dict[str, list[BandRule]], source_file: str) -> DataFrame:
+def withdraw(bronze: DataFrame, scores: DataFrame, rules: dict[str, list[BandRule]], source_file: str, data_dir: str = "") -> DataFrame:
     """Write all layers and the scores as if ``source_file`` had never been loaded.
 
     Statistics are fitted again on what remains; remaining records keep their
-    split, which depends on their id alone. ``bronze`` and ``scores`` must not be
-    read from the tables that are replaced here. Returns the rows of each layer
+    split, which depends on their id alone. Returns the rows of each layer
     before, removed and after.
     """
     spark = bronze.sparkSession
@@ -34,11 +33,12 @@ def withdraw(bronze: DataFrame, scores: DataFrame, rules: dict[str, list[BandRul
     rows, train = bronze.agg(F.count(F.lit(1)), F.count_if(in_train)).first()
     before = {"bronze": rows, "silver": rows, "gold": rows, "train": train, "test": rows - train, "scores": scores.count()}
 
-    after = {"bronze": overwrite_table(bronze.where(~withdrawn), BRONZE_TABLE).rows}
-    after |= refresh_layers(read_table(spark, BRONZE_TABLE), rules)
-    after |= write_splits(read_table(spark, GOLD_TABLE))
+    written = {"bronze": overwrite_table(bronze.where(~withdrawn), BRONZE_TABLE, data_dir)}
+    written |= refresh_layers(written["bronze"].frame, rules, data_dir=data_dir)
+    written |= write_splits(written["gold"].frame, data_dir=data_dir)
     gone = bronze.where(withdrawn).select(KEY)
-    after["scores"] = overwrite_table(scores.join(gone, KEY, "left_anti").select(scores.columns), SCORES_TABLE).rows
+    written["scores"] = overwrite_table(scores.join(gone, KEY, "left_anti").select(scores.columns), SCORES_TABLE, data_dir)
+    after = {layer: result.rows for layer, result in written.items()}
     log.info("rows after withdrawing %s: %s", source_file, after)
     return spark.createDataFrame(
         [(layer, n, n - after[layer], after[layer]) for layer, n in before.items()], "layer string, rows_before bigint, rows_removed bigint, rows_after bigint"
@@ -47,7 +47,7 @@ def withdraw(bronze: DataFrame, scores: DataFrame, rules: dict[str, list[BandRul
 
 def withdraw_source(spark: SparkSession, data_dir: str, source_file: str = CONSOLIDATED_EXPORT) -> DataFrame:
     """Withdraw one source file of a data folder from the layers derived from it."""
-    return withdraw(inputs.bronze(spark, data_dir), inputs.scores(spark, data_dir), inputs.band_rules(spark, data_dir), source_file)
+    return withdraw(inputs.bronze(spark, data_dir), inputs.scores(spark, data_dir), inputs.band_rules(spark, data_dir), source_file, data_dir)
 
 
 # Reference SQL (DuckDB dialect) for the rows per layer.

@@ -1,23 +1,26 @@
-"""Parquet inputs and the layer tables of the catalog.
-
-Layers live in three namespaces (``bronze``, ``silver``, ``gold``). A table's files
-lie at a path that follows from its name, under the folder that the setting
-``strata.layers.dir`` names (by default ``layers`` in the warehouse), so sessions
-with a catalog of their own find and replace each other's tables. Every write is
-a full replacement, and row counts are taken while writing through
-``DataFrame.observe`` instead of in a second pass over the table.
+"""Parquet inputs and the layer tables.
+
+Layers live in three namespaces (``bronze``, ``silver``, ``gold``). The files of a
+table lie at a path that follows from its name and, if given, the data folder it was
+derived from, under the folder that the setting ``strata.layers.dir`` names (by
+default ``layers`` in the warehouse). Sessions with a catalog of their own thus find
+each other's tables. Every write is a full replacement that readers and other writers
+can't collide with (see ``strata.sources.versions``), and row counts are taken while
+writing through ``DataFrame.observe`` instead of in a second pass over the table.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
+import zlib
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from strata.sources.versions import current_place, new_place, point_to
+
 LAYERS = ("bronze", "silver", "gold")
 
 # Layer tables: namespace.table for each step's output.
@@ -60,47 +63,67 @@ def create_layers(spark: SparkSession, layers: tuple[str, ...] = LAYERS) -> Data
 class WriteResult:
     table: str
     rows: int
+    frame: DataFrame  # what was written, whatever replaces the table later
 
 
-def overwrite_table(df: DataFrame, table: str, partition_by: list[str] | None = None) -> WriteResult:
+def overwrite_table(df: DataFrame, table: str, data_dir: str = "") -> WriteResult:
     """Replace ``table`` (content and schema) with ``df`` and count rows written.
 
     The namespace is created when absent. The count is observed during the
     write itself, so the data is read once.
     """
     spark = df.sparkSession
+    observation = Observation(f"rows_{uuid.uuid4().hex}")
+    place = new_place(table_path(spark, table, data_dir))
+    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.parquet(place)
+    return WriteResult(table, int(observation.get["rows"]), _publish(spark, table, place, data_dir))
+
+
+def overwrite_parts(df: DataFrame, column: str, tables: dict[str, str], data_dir: str = "") -> dict[str, WriteResult]:
+    """Replace one table for each value of ``column``, all in a single pass over ``df``.
+
+    ``tables`` maps each value of the string column to its table, which lacks the column.
+    """
+    spark = df.sparkSession
+    observation = Observation(f"rows_{uuid.uuid4().hex}")
+    place = new_place(table_path(spark, "_".join(tables.values()), data_dir))
+    counts = [F.count_if(F.col(column) == value).alias(value) for value in tables]
+    df.observe(observation, *counts).write.partitionBy(column).parquet(place)
+    written = {}
+    for value, table in tables.items():
+        part = f"{place}/{column}={value}"
+        if not observation.get[value]:  # no row, so no folder either
+            df.where(F.lit(False)).drop(column).write.parquet(part)
+        written[value] = WriteResult(table, int(observation.get[value]), _publish(spark, table, part, data_dir))
+    return written
+
+
+def _publish(spark: SparkSession, table: str, place: str, data_dir: str) -> DataFrame:
+    """Make what was written the table's content, also for SQL under the table's name."""
+    point_to(spark, table_path(spark, table, data_dir), place)
     if "." in table:
         create_namespace(spark, table.split(".", 1)[0])
-    observation = Observation(f"rows_{uuid.uuid4().hex}")
-    observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode("overwrite").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.option("path", table_path(spark, table)).saveAsTable(table)
-    return WriteResult(table, int(observation.get["rows"]))
+    spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM parquet.`{place}`")
+    return spark.read.parquet(place)
+
 
+def folder_key(data_dir: str) -> str:
+    """A short name for a data folder, fit for paths and tables."""
+    return f"data_{zlib.crc32(data_dir.rstrip('/').encode()):08x}"
 
-def table_path(spark: SparkSession, table: str) -> str:
-    """Where the files of a table lie."""
+
+def table_path(spark: SparkSession, table: str, data_dir: str = "") -> str:
+    """The folder that holds a table's files."""
     folder = spark.conf.get("strata.layers.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/layers"
-    return f"{folder}/{table.replace('.', '/')}"
+    return "/".join([folder, *([folder_key(data_dir)] if data_dir else []), *table.split(".")])
 
 
-def table_exists(spark: SparkSession, table: str) -> bool:
+def table_exists(spark: SparkSession, table: str, data_dir: str = "") -> bool:
     """Whether any session has written the table."""
-    try:
-        spark.read.parquet(table_path(spark, table))
-    except AnalysisException as missing:
-        if missing.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return False
-        raise
-    return True
-
-
-def read_table(spark: SparkSession, table: str) -> DataFrame:
-    """A table by name; one that another session wrote is registered first."""
-    if not spark.catalog.tableExists(table):
-        if "." in table:
-            create_namespace(spark, table.split(".", 1)[0])
-        spark.catalog.createTable(table, path=table_path(spark, table), source="parquet")
-    return spark.table(table)
+    return current_place(spark, table_path(spark, table, data_dir)) is not None
+
+
+def read_table(spark: SparkSession, table: str, data_dir: str = "") -> DataFrame:
+    """The current content of a table; a later replacement does not change what is read."""
+    folder = table_path(spark, table, data_dir)
+    return spark.read.parquet(current_place(spark, folder) or folder)

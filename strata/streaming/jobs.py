@@ -6,8 +6,8 @@ and restarted at any point without losing or repeating rows:
 * :func:`append_stream` appends rows (raw bronze, or bronze cleaned into
   silver, a row-local rule) to a Parquet file sink, which commits each
   micro-batch exactly once through its metadata log;
-* :func:`run_confusion_stream` keeps per-run confusion counts, dropping
-  redelivered rows with watermark-bounded de-duplication state;
+* :func:`run_confusion_stream` keeps per-run confusion counts, leaving
+  out rows that a stored table of row digests knows already;
 * :func:`hourly_counts_stream` counts records per hour of entry under a
   lateness allowance measured per load batch.
 """
@@ -49,39 +49,40 @@ def bronze_to_silver_stream(bronze_stream: DataFrame, sink_path: str, checkpoint
     return append_stream(bronze_to_silver(bronze_stream, layout), sink_path, checkpoint, available_now)
 
 
-def run_confusion_stream(scores_stream: DataFrame, table: str, checkpoint: str, dedup_delay: str = "1 hour", available_now: bool = True) -> StreamingQuery:
-    """Per-run confusion counts over labelled scorings; exact repeats count once.
+def run_confusion_stream(scores_stream: DataFrame, table: str, state: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Per-run confusion counts over labelled scorings; exact repeats count once, however late they come.
 
-    Repeats carry the same ``scored_at``, so de-duplication state is kept only
-    within ``dedup_delay`` of the event-time watermark. Each micro-batch
-    replaces the result table with the complete counts (idempotent on replay).
-    A scoring that arrives more than ``dedup_delay`` behind the newest is left
-    out; :func:`late_rows_dropped` tells how many were.
+    Under ``state``, micro-batch n writes the digests of its new rows, by day of
+    scoring, and its counts. A repeat has the same scoring time, so only the days
+    that occur in a micro-batch are read to find it. Replaying a micro-batch after a
+    failure writes the same again. The result table is replaced with the total.
     """
-    labelled = scores_stream.where(F.col("TEP").isNotNull()).withWatermark("scored_at", dedup_delay)
-    unique = labelled.dropDuplicates(labelled.columns)
-    label, pred = F.col("TEP"), F.col("prediction")
-    counts = unique.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when((label == 1) & (pred == 1), True)).alias("tp"),
-        F.count(F.when((label == 0) & (pred == 1), True)).alias("fp"),
-        F.count(F.when((label == 0) & (pred == 0), True)).alias("tn"),
-        F.count(F.when((label == 1) & (pred == 0), True)).alias("fn"),
-    )
-
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        overwrite_table(batch, table)
+    text = lambda columns: F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in columns]))
 
-    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.where(F.col("TEP").isNotNull())
+        rows = rows.withColumns({"day": F.to_date("scored_at"), "row": F.md5(text(rows.columns))}).dropDuplicates(["day", "row"])
+        if batch_id:
+            days = [r.day for r in rows.select("day").distinct().collect()]
+            known = spark.read.schema("row string, v long, day date").parquet(f"{state}/rows")
+            rows = rows.join(known.where((F.col("v") < batch_id) & F.col("day").isin(days)), ["day", "row"], "left_anti")
+        rows = rows.select("day", "row", "run_id", "TEP", "prediction").persist()
+        rows.select("row", "day").write.mode("overwrite").partitionBy("day").parquet(f"{state}/rows/v={batch_id}")
+        case = lambda label, pred: F.count_if((F.col("TEP") == label) & (F.col("prediction") == pred))
+        counts = rows.groupBy("run_id").agg(
+            F.count(F.lit(1)).alias("rows"), case(1, 1).alias("tp"), case(0, 1).alias("fp"), case(0, 0).alias("tn"), case(1, 0).alias("fn")
+        )
+        counts.write.mode("overwrite").parquet(f"{state}/counts/v={batch_id}")
+        rows.unpersist()
+        so_far = spark.read.schema(counts.schema.add("v", "long")).parquet(f"{state}/counts").where(F.col("v") <= batch_id)
+        overwrite_table(so_far.groupBy("run_id").agg(*[F.sum(c).alias(c) for c in counts.columns[1:]]), table)
+
+    writer = scores_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="0 seconds")
     return writer.start()
 
 
-def late_rows_dropped(query: StreamingQuery) -> int:
-    """Rows that came later than the allowed delay and were left out, over the query's recent micro-batches."""
-    return sum(state["numRowsDroppedByWatermark"] for progress in query.recentProgress for state in progress["stateOperators"])
-
-
 def _hourly_step(batch: DataFrame, previous: DataFrame | None, lateness: timedelta, batch_col: str, event_col: str, label: str) -> DataFrame:
     """New state after one micro-batch: window counts, and the largest entry time of each load batch.
 

@@ -38,7 +38,7 @@ def test_request_reasons(spark):
     assert got[7][:2] == (False, "bad_value")
     assert got[8][:2] == (False, "bad_value")
     assert got[9] == (True, None, None, None, None, None)
-    assert got[10][:2] == (False, "bad_json")
+    assert got[10][:2] == (True, None)  # this route needs no body
     assert got[11][:2] == (False, "bad_value")
     assert got[12][:2] == (False, "bad_json")
     assert got[13][:2] == (False, "bad_value")

@@ -8,6 +8,7 @@ import tempfile
 import time
 
 
+from strata.sources.tables import read_table
 from strata.streaming import jobs
 
 SCHEMA = "record_id bigint, loaded_at timestamp, recorded_at timestamp, TEP bigint"
@@ -67,3 +68,20 @@ def test_hourly_counts_apply_lateness_per_load_batch(spark):
     # Windows ending 48 hours or more before the latest entry of an earlier load have been emitted and left the state.
     emitted = {r.window_start for r in spark.read.parquet(f"{out}/windows").collect()}
     assert emitted == {_ts(5, 9), _ts(5, 10), _ts(5, 11), _ts(3, 12), _ts(3, 13)}
+
+
+def test_redelivered_scores_count_once_however_late(spark):
+    root = tempfile.mkdtemp(prefix="strata-stream-")
+    src, state, ckpt = (os.path.join(root, p) for p in ("src", "state", "ckpt"))
+    os.makedirs(src)
+    schema = "run_id bigint, record_id bigint, TEP bigint, probability array<double>, prediction double, scored_at timestamp"
+    row = lambda record, day, label=1, pred=1.0: (7, record, label, [0.5, float("nan")], pred, _ts(day, 9))
+    # Made-up scorings: the last delivery repeats the first, eight days after newer ones were seen.
+    for i, rows in enumerate([[row(1, 1), row(1, 1), row(2, 1, 0)], [row(3, 9, 0, 0.0), row(4, 9, None)], [row(1, 1), row(5, 1, 1, 0.0)]]):
+        path = os.path.join(src, f"b{i}")
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(path)
+        for f in os.listdir(path):
+            os.utime(os.path.join(path, f), (time.time() - 100 + i,) * 2)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
+    jobs.run_confusion_stream(stream, "gold.late_scores", state, ckpt).awaitTermination()
+    assert [tuple(r) for r in read_table(spark, "gold.late_scores").collect()] == [(7, 4, 1, 1, 1, 1)]

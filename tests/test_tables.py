@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import parse_decimal, parse_integer
 from strata.operators.evaluation import binned_roc_auc, exact_roc_auc
-from strata.operators.versions import merge_current_state
+from strata.operators.versions import merge_current_state, merged_loads
+from strata.sources.tables import overwrite_parts, overwrite_table, read_table, table_exists
 
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
@@ -26,7 +27,7 @@ n = int(sys.argv[1])
 spark = build_session(master="local[2]", shuffle_partitions=2)
 overwrite_table(spark.range(n).withColumn(f"c{n}", F.lit(n)), "gold.shared")
 load = spark.range(n, n + 2).selectExpr("id AS record_id", "'a' AS source_file", "id AS source_row", f"timestamp_seconds({n}) AS loaded_at")
-print("ROWS", read_table(spark, "gold.shared").count(), merge_batches_into_table(spark, load, "bronze.merged"), read_table(spark, "bronze.merged").count())
+print("ROWS", read_table(spark, "gold.shared").count(), merge_batches_into_table(spark, load, "bronze.merged").rows, read_table(spark, "bronze.merged").count())
 """
 
 
@@ -39,6 +40,45 @@ def test_sessions_share_tables(tmp_path):
     assert told == ["ROWS 3 2 2", "ROWS 4 3 3"]
 
 
+# Each session runs a job that replaces tables which the others replace or read.
+JOB = """
+import sys
+from strata.session import build_session
+from strata.plans import loads, model
+spark = build_session(master="local[2]", shuffle_partitions=2)
+name, folder = sys.argv[1:]
+jobs = {"split": loads.split_gold, "train": lambda s, d: model.train_job(s, d, 2), "evaluate": lambda s, d: model.evaluate_job(s, d, 2)}
+for _ in range(3):
+    print("ROWS", jobs[name](spark, folder).count())
+"""
+
+
+def test_jobs_run_side_by_side(tmp_path, sf_small):
+    env = os.environ | {"PYTHONPATH": ROOT, "PYSPARK_SUBMIT_ARGS": f"--conf spark.sql.warehouse.dir={tmp_path}/warehouse --driver-memory 2g pyspark-shell"}
+    started = {}
+    for name in ("split", "train", "evaluate"):
+        (tmp_path / name).mkdir()
+        started[name] = subprocess.Popen([sys.executable, "-c", JOB, name, sf_small], env=env, cwd=tmp_path / name, stdout=subprocess.PIPE, stderr=subprocess.PIPE, text=True)
+    for name, run in started.items():
+        out, err = run.communicate(timeout=900)
+        told = [line for line in out.splitlines() if line.startswith("ROWS")]
+        assert len(told) == 3 and len(set(told)) == 1, (name, err[-2000:])
+
+
+def test_a_reader_keeps_what_it_found(spark):
+    old = overwrite_table(spark.range(3), "gold.kept")
+    found = read_table(spark, "gold.kept")
+    new = overwrite_table(spark.range(5).withColumn("more", F.lit(1)), "gold.kept")
+    assert (old.frame.count(), found.count(), new.frame.count(), new.rows) == (3, 3, 5, 5)
+    assert spark.table("gold.kept").columns == ["id", "more"] == read_table(spark, "gold.kept").columns
+    assert not table_exists(spark, "gold.kept", "another folder")
+
+
+def test_parts_without_rows_are_empty_tables(spark):
+    parts = overwrite_parts(spark.range(4).withColumn("part", F.lit("a")), "part", {"a": "gold.part_a", "b": "gold.part_b"})
+    assert {name: (part.rows, part.frame.count(), part.frame.columns) for name, part in parts.items()} == {"a": (4, 4, ["id"]), "b": (0, 0, ["id"])}
+
+
 def loads(spark, rows):
     hour = lambda h: dt.datetime(2026, 1, 1, h, 15)
     return spark.createDataFrame([(i, "a", row, hour(h), v) for i, row, h, v in rows], "record_id bigint, source_file string, source_row bigint, loaded_at timestamp, HB string")
@@ -46,10 +86,13 @@ def loads(spark, rows):
 
 def test_late_and_divided_batches_are_merged(spark):
     first, newer, older, rest = ([(1, 1, 2, "x")], [(5, 1, 6, "z")], [(3, 1, 4, "y"), (4, 2, 4, "y")], [(6, 3, 6, "z")])
-    state = None
+    state = known = None
     for batch in (first, newer, older, rest, older, newer):
-        state = merge_current_state(state, loads(spark, batch)).checkpoint()
-    whole = merge_current_state(None, loads(spark, first + newer + older + rest))
+        batch = loads(spark, batch)
+        known = merged_loads(known, batch).checkpoint()
+        state = merge_current_state(state, known, batch).checkpoint()
+    whole = loads(spark, first + newer + older + rest)
+    whole = merge_current_state(None, merged_loads(None, whole), whole)
     assert sorted(state.collect()) == sorted(whole.select(state.columns).collect())
     assert {r.source_row: (r.record_id, r.load_count) for r in state.collect()} == {1: (5, 3), 2: (4, 1), 3: (6, 1)}
 
