@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, mixing, quality, secret_scan, sharding, simhash, toxicity, vectors, warc
+from strata.llm import bpe, mixing, quality, search, secret_scan, sharding, simhash, toxicity, url_filter, vectors, warc, whitening
 from strata.llm.frames import word_count
 from strata.session import checkpoint_dir, stable
 from strata.sources.tables import read_source
@@ -96,3 +96,44 @@ def load_ranks(tokenizer_dir: str | None = None) -> bytes:
     """The content of the rank file in a tokenizer folder."""
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS), "rb") as file:
         return file.read()
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str, components: int = 32) -> DataFrame:
+    """Whitened coordinates of every embedding, one row for each, on a grid of 64 steps a unit.
+
+    Embeddings that are null or hold null or non-finite entries are left out.
+    """
+    usable = F.forall("embedding", lambda c: F.coalesce(F.abs(c) < float("inf"), F.lit(False)))  # NaN exceeds infinity
+    on_grid = F.transform("embedding", lambda c: F.floor(64 * c.cast("double")) + 1_000_000)
+    rows = read_source(spark, data_dir, "embeddings").where(usable).select("vec_id", on_grid.alias("x"))
+    model = whitening.fit_whitening(rows, "x", components)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    placed = rows.select("vec_id", model.apply(F.col("x")).alias("at"))
+    explained = F.array(*[F.lit(float(share)) for share in model.explained]).cast("array<double>")
+    return placed.select("vec_id", "at.deviation", F.posexplode("at.whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("place")).alias("explained"), F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that best match each benchmark item."""
+    return search.search(read_source(spark, data_dir, "documents"), read_source(spark, data_dir, "benchmark"))
+
+
+# Hosts and paths whose verdict is settled; the longest rule that fits a URL decides.
+URL_RULES = [
+    url_filter.parse_rule(url_filter.BLOCK, "net/"),
+    url_filter.parse_rule(url_filter.ALLOW, "example.net/en/"),
+    url_filter.parse_rule(url_filter.BLOCK, "example.com/de/"),
+    url_filter.parse_rule(url_filter.ALLOW, "org/fr/"),
+]
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked: by rule, or by the words of its host and path."""
+    pages = read_source(spark, data_dir, "pages")
+    words = url_filter.word_frequencies(F.regexp_replace("html", "<[^>]*>", " "), pages)
+    judged = url_filter.judge_urls(pages.select("page_id", "url"), URL_RULES, stable(words))
+    return judged.select("page_id", "judged.host", "judged.path", "judged.rule", "judged.verdict", "judged.score")
