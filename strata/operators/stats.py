@@ -148,6 +148,8 @@ def fit_imputation_stats(df: DataFrame, measures: list[str], flags: list[str]) -
     p75, lower_fence, upper_fence (NULL for flags) and mode (NULL for measures).
     """
     spark = df.sparkSession
+    if not measures + flags:
+        return spark.createDataFrame([], STATS_SCHEMA)
     hist = value_histogram(df, measures + flags)
     # Both the quantiles and the modes read the histogram: materialise it so
     # the input is scanned once.

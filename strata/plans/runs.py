@@ -31,11 +31,13 @@ def scored_counts(scores: DataFrame) -> DataFrame:
     return stable(counts)
 
 
-def _confusion(counts: DataFrame) -> DataFrame:
+def confusion_of(counts: DataFrame) -> DataFrame:
+    """Rows per (run, label, prediction)."""
     return counts.groupBy(RUN, F.col(LABEL).alias("label"), "prediction").agg(F.sum("rows").alias("rows"))
 
 
-def _histogram(counts: DataFrame) -> DataFrame:
+def histogram_of(counts: DataFrame) -> DataFrame:
+    """Positives and negatives per (run, score), without unusable scores."""
     valid = counts.where(F.col("score").isNotNull() & ~F.isnan("score"))
     return valid.groupBy(RUN, "score").agg(
         F.sum(F.when(F.col(LABEL) == 1, F.col("rows")).otherwise(F.lit(0))).alias("pos"),
@@ -45,10 +47,14 @@ def _histogram(counts: DataFrame) -> DataFrame:
 
 def metrics_report_frame(scores: DataFrame, metric_label: float = 0.0) -> DataFrame:
     """The five hold-out metrics per run from one read of the scorings."""
-    counts = scored_counts(scores)
-    cm = _confusion(counts)
+    return metrics_of_counts(scored_counts(scores), metric_label)
+
+
+def metrics_of_counts(counts: DataFrame, metric_label: float = 0.0) -> DataFrame:
+    """The five hold-out metrics per run from the counts of its scorings."""
+    cm = confusion_of(counts)
     base = ev.metrics_from_confusion(cm, metric_label)
-    auc = ev.exact_roc_auc(_histogram(counts))
+    auc = ev.exact_roc_auc(histogram_of(counts))
     return base.join(auc, RUN, "left").select(RUN, "accuracy", "f1_score", "recall", "precision", "roc_auc")
 
 

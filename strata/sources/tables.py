@@ -66,7 +66,7 @@ class WriteResult:
     frame: DataFrame  # what was written, whatever replaces the table later
 
 
-def overwrite_table(df: DataFrame, table: str, data_dir: str = "") -> WriteResult:
+def overwrite_table(df: DataFrame, table: str, data_dir: str = "", partition_by: str | None = None) -> WriteResult:
     """Replace ``table`` (content and schema) with ``df`` and count rows written.
 
     The namespace is created when absent. The count is observed during the
@@ -75,7 +75,9 @@ def overwrite_table(df: DataFrame, table: str, data_dir: str = "") -> WriteResul
     spark = df.sparkSession
     observation = Observation(f"rows_{uuid.uuid4().hex}")
     place = new_place(table_path(spark, table, data_dir))
-    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.parquet(place)
+    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.parquet(place, partitionBy=partition_by)
+    if partition_by and not observation.get["rows"]:  # then no file holds the columns
+        df.where(F.lit(False)).write.mode("append").parquet(place)
     return WriteResult(table, int(observation.get["rows"]), _publish(spark, table, place, data_dir))
 
 
