@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.session import stable
+
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
 # Control strings of common chat templates: first character, and what follows it.
@@ -134,6 +136,40 @@ def example_texts(pieces: DataFrame, batch_chars: int = 8_000_000) -> DataFrame:
     return pieces.mapInArrow(write, "conv_id long, turn_position long, context string, reply string")
 
 
+def reply_texts(pieces: DataFrame) -> DataFrame:
+    """What each example is trained on: ``(conv_id, turn_position, reply)``, cut from the stored text by the example's span."""
+    examples = reply_examples(pieces).withColumnRenamed("conv_id", "conversation")
+    held = (F.col("conv_id").eqNullSafe(F.col("conversation"))) & (F.col("position") == F.col("turn_position"))
+    reply = F.substring("piece", F.col("loss_start") - F.col("start") + 1, F.col("loss_end") - F.col("loss_start"))
+    return examples.join(pieces.select("conv_id", "position", "start", "piece"), held).select("conv_id", "turn_position", reply.alias("reply"))
+
+
+def loss_digests(pieces: DataFrame) -> DataFrame:
+    """Per conversation with examples: their number, and length and digest of all text they are trained on, in turn order."""
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        conversation, state, done = None, None, []
+        for batch in batches:
+            for conv_id, _, reply in zip(*(c.to_pylist() for c in batch.columns)):
+                if state is None or conv_id != conversation:
+                    if state:
+                        done.append((conversation, state[0], state[1], state[2].hexdigest()))
+                    conversation, state = conv_id, [0, 0, hashlib.sha256()]
+                text = unescape(reply)
+                state[0] += 1
+                state[1] += len(text)
+                state[2].update(text.encode())
+            if len(done) >= 10_000:
+                yield _batch(done, "of_conv n_examples loss_chars loss_sha256", "lllt")
+                done = []
+        if state:
+            done.append((conversation, state[0], state[1], state[2].hexdigest()))
+        yield _batch(done, "of_conv n_examples loss_chars loss_sha256", "lllt")
+
+    ordered = reply_texts(pieces).repartition("conv_id").sortWithinPartitions("conv_id", "turn_position")
+    return ordered.mapInArrow(digest, "of_conv long, n_examples long, loss_chars long, loss_sha256 string")
+
+
 _PIECE = re.compile(rf"{re.escape(TURN_START)}([^\n]*)\n(.*){re.escape(TURN_END)}\n", re.DOTALL)
 
 
@@ -141,42 +177,42 @@ def conversation_digests(pieces: DataFrame) -> DataFrame:
     """Read formatted conversations back and digest them, one row per conversation.
 
     ``turns_sha256`` covers role and text of every turn, each followed by a line
-    break; ``loss_sha256`` and ``loss_chars`` cover the text under the loss mask
-    of all examples. A digest has to see a conversation's turns one after the
+    break; ``loss_sha256`` and ``loss_chars`` cover the text that the conversation's
+    examples are trained on. A digest has to see a conversation's turns one after the
     other, so they stream through one task, of which it keeps only the state of
     the hash. ``pieces`` must come straight from ``format_conversations``.
     """
 
+    pieces = stable(pieces)
+
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, types = "conv_id n_turns turns_sha256 loss_chars loss_sha256 formatted_chars n_examples", "lltltll"
+        names, types = "conv_id n_turns turns_sha256 formatted_chars", "lltl"
         conversation, state, done = object(), None, []
 
         def close() -> None:
             if state:
-                done.append((conversation, state[0], state[1].hexdigest(), state[2], state[3].hexdigest(), state[4], state[5]))
+                done.append((conversation, state[0], state[1].hexdigest(), state[2]))
 
         for batch in batches:
-            for conv_id, _, piece, at, start, end in zip(*(c.to_pylist() for c in batch.columns)):
+            for conv_id, piece in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "piece"))):
                 if conv_id != conversation or state is None:
                     close()
-                    conversation, state = conv_id, [0, hashlib.sha256(), 0, hashlib.sha256(), 0, 0]
+                    conversation, state = conv_id, [0, hashlib.sha256(), 0]
                 role, text = _PIECE.fullmatch(piece).groups()
                 role = re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], unescape(role))
                 state[0] += 1
                 state[1].update(f"{role}\n{unescape(text)}\n".encode())
-                state[4] += len(piece)
-                if start is not None:
-                    reply = unescape(piece[start - at : end - at])
-                    state[2] += len(reply)
-                    state[3].update(reply.encode())
-                    state[5] += 1
+                state[2] += len(piece)
             if len(done) >= 10_000:
                 yield _batch(done, names, types)
                 done = []
         close()
         yield _batch(done, names, types)
 
-    return pieces.mapInArrow(
-        digest,
-        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, n_examples long",
+    turns = pieces.mapInArrow(digest, "conv_id long, n_turns long, turns_sha256 string, formatted_chars long")
+    both = turns.join(loss_digests(pieces), F.col("conv_id").eqNullSafe(F.col("of_conv")), "left")
+    nothing = F.lit(0).cast("long")
+    return both.select(
+        "conv_id", "n_turns", "turns_sha256", F.coalesce("loss_chars", nothing).alias("loss_chars"),
+        F.coalesce("loss_sha256", F.sha2(F.lit(""), 256)).alias("loss_sha256"), "formatted_chars", F.coalesce("n_examples", nothing).alias("n_examples"),
     )

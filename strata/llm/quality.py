@@ -2,61 +2,61 @@
 
 A text in a natural language uses letters, spaces and marks, and the language's
 most common words, about as often as other texts do. Both histograms of a
-document are compared with those of its language, counted over the whole corpus,
-by Jensen-Shannon distance. Texts that are too short for stable histograms are
-not judged by them.
+document are compared with those of its language by Jensen-Shannon distance. The
+references of all languages, common words included, are counted over the whole
+corpus. Texts that are too short for stable histograms are not judged by them.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# The most common words of each language that has a reference.
-COMMON_WORDS = {
-    "en": "the of and to in a is that for it was on with as by this from are be at or an not which have",
-    "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als auch es an er so",
-    "fr": "de la le et les des en un du une que est pour qui dans par sur au plus ne pas se ce il avec",
-    "es": "de la que el en y a los se del las un por con no una su para es al lo como más o pero",
-}
-CLASSES = ("lower", "upper", "digit", "blank", "stop", "mark")
+CLASSES = ("lower", "upper", "digit", "blank", "stop", "other")
 SYMBOLS = b"#*$%&|<>"
-
+COMMON_WORDS = 100  # of each language, in its histogram
 LEAST_WORDS = 50  # below this, a document is too short for its histograms
-MOST_DISTANCE = {"classes": 0.25, "words": 0.4}
-
-_WORDS = sorted({w for words in COMMON_WORDS.values() for w in words.split()})
-# Each common word as it stands in texts: capitalised or not, with or without a mark after it.
-_PLACES = {(form + mark).encode(): i for i, w in enumerate(_WORDS) for form in (w, w.capitalize()) for mark in ("", ".", ",")}
-
+LEAST_REFERENCE = 5_000  # words of a language, below which its common words are not known well enough
+# Limits for the distances, and for how much nearer the words of another language may be.
+MOST_DISTANCE = {"classes": 0.25, "words": 0.49, "language": 0.05}
 
-def _class_of(byte: int) -> int | None:
-    """Character class by first byte of the UTF-8 form; later bytes have none, and letters beyond ASCII count as lower-case."""
-    if byte >= 128:
-        return 0 if byte >= 192 else None
-    c = chr(byte)
-    return 1 if c.isupper() else 0 if c.isalpha() else 2 if c.isdigit() else 3 if c.isspace() else 4 if c in ".,;:'-" else 5
+# Words are compared in lower case (A to Z) and without the marks around them.
+_PLAIN = bytes(32 if chr(b) in ".,;:!?\"()" else b for b in range(256)).lower()
+_IN_WORDS = np.array([b & 0xC0 != 0x80 and not bytes([b]).isspace() for b in range(256)], dtype=np.int64)
 
 
-_CLASS_TABLE = np.array([[_class_of(b) == k for k in range(len(CLASSES))] for b in range(256)], dtype=np.int64)
-_IN_WORDS = np.array([_class_of(b) is not None and bytes([b]).split() != [] for b in range(256)], dtype=np.int64)
+def class_of(c: str) -> int:
+    """The place in ``CLASSES`` of a character, by its Unicode category."""
+    kind = unicodedata.category(c)
+    if kind in ("Lu", "Lt"):
+        return 1
+    if kind[0] in "LM":
+        return 0
+    if kind[0] == "N":
+        return 2
+    if kind[0] == "Z" or c.isspace():
+        return 3
+    return 4 if c in ".,;:'-\"!?()" else 5
 
 
-def byte_counts(data: bytes) -> np.ndarray:
-    """How often each byte value occurs."""
-    return np.bincount(np.frombuffer(data, dtype=np.uint8), minlength=256)
+@cache
+def _class_table() -> np.ndarray:
+    """The class of every code point."""
+    return np.array([class_of(chr(point)) for point in range(0x110000)], dtype=np.int8)
 
 
-def word_histogram(words: list[bytes]) -> np.ndarray:
-    """Occurrences of each common word, and of all other words together."""
-    counts = np.bincount([_PLACES[w] for w in words if w in _PLACES] or np.zeros(0, dtype=int), minlength=len(_WORDS) + 1)
-    counts[-1] = len(words) - counts.sum()
-    return counts
+def class_histogram(text: str) -> np.ndarray:
+    """How many characters of each class a text has."""
+    points = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
+    return np.bincount(_class_table()[points], minlength=len(CLASSES))
 
 
 def jensen_shannon(p: np.ndarray, q: np.ndarray) -> np.ndarray:
@@ -71,25 +71,54 @@ def jensen_shannon(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip((against(p) + against(q)) / 2, 0, 1))
 
 
-def language_references(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """Histograms of each language with common words, summed over all its documents."""
-    known = docs.where(F.col(lang).isin(list(COMMON_WORDS)) & F.col(text).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
+@dataclass
+class Reference:
+    """What is usual in a language: counts of character classes, of its common words, and of all others together."""
+
+    classes: np.ndarray
+    places: dict[bytes, int]
+    words: np.ndarray
+
+    def word_distance(self, words: list[bytes]) -> float:
+        """How far a text's use of the common words is from the language's."""
+        places = self.places
+        counts = np.bincount([places[w] for w in words if w in places] or np.zeros(0, dtype=int), minlength=len(self.words))
+        counts[-1] = len(words) - counts.sum()
+        return float(jensen_shannon(counts, self.words))
+
+
+def language_references(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, Reference]:
+    """The reference of every language in the corpus, from one pass over all documents."""
+    known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[str, np.ndarray] = {}
+        classes: dict[str, np.ndarray] = {}
+        words: dict[str, Counter] = {}
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                data = text.encode()
-                own = np.concatenate([byte_counts(data) @ _CLASS_TABLE, word_histogram(data.split())])
-                sums[lang] = sums[lang] + own if lang in sums else own
-        rows = [(lang, i, int(n)) for lang, total in sums.items() for i, n in enumerate(total) if n]
-        columns = zip(*rows) if rows else [()] * 3
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int32(), pa.int64()))], ["lang", "place", "n"])
-
+                classes[lang] = classes.get(lang, 0) + class_histogram(text)
+                words.setdefault(lang, Counter()).update(text.encode().translate(_PLAIN).split())
+        for lang, own in words.items():
+            rows = [(-1 - i, b"", int(n)) for i, n in enumerate(classes[lang])] + [(0, word, n) for word, n in own.items()]
+            for start in range(0, len(rows), 50_000):
+                place, word, n = zip(*rows[start : start + 50_000])
+                arrays = [pa.array([lang] * len(n)), pa.array(place, pa.int32()), pa.array(word, pa.binary()), pa.array(n, pa.int64())]
+                yield pa.RecordBatch.from_arrays(arrays, ["lang", "place", "word", "n"])
+
+    counts = known.mapInArrow(count, "lang string, place int, word binary, n long").groupBy("lang", "place", "word").agg(F.sum("n").alias("n"))
+    totals = counts.groupBy("lang", (F.col("place") == 0).alias("is_word")).agg(F.sum("n").alias("total")).where("is_word")
+    first = Window.partitionBy("lang", "place").orderBy(F.desc("n"), "word")
+    usual = counts.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= COMMON_WORDS)
+    found: dict[str, dict] = {}
+    for row in usual.select("lang", "place", "word", "n").collect():  # some hundred rows for each language
+        found.setdefault(row.lang, {})[row.place, bytes(row.word)] = row.n
     references = {}
-    for row in known.mapInArrow(count, "lang string, place int, n long").groupBy("lang", "place").agg(F.sum("n").alias("n")).collect():
-        references.setdefault(row.lang, np.zeros(len(CLASSES) + len(_WORDS) + 1))[row.place] = row.n
-    return {lang: (total[: len(CLASSES)], total[len(CLASSES) :]) for lang, total in references.items()}
+    for lang, _, total in totals.collect():
+        words = sorted(word for place, word in found[lang] if place == 0)
+        times = [found[lang][0, word] for word in words]
+        classes = np.array([found[lang].get((-1 - i, b""), 0) for i in range(len(CLASSES))])
+        references[lang] = Reference(classes, {word: i for i, word in enumerate(words)}, np.array([*times, total - sum(times)]))
+    return references
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -116,36 +145,47 @@ def repeated_lines(data: bytes) -> int:
 
 
 def judge(docs: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "doc_id",
-          least_words: int = LEAST_WORDS, most_distance: dict[str, float] = MOST_DISTANCE) -> DataFrame:
+          least_words: int = LEAST_WORDS, most_distance: dict[str, float] = MOST_DISTANCE, least_reference: int = LEAST_REFERENCE) -> DataFrame:
     """Measure every document and say whether it is kept.
 
     Documents of under ``least_words`` words, and those of whose words over half
     stand in repeated three-word windows, fail the base rules. Others are kept
-    unless the distance of either histogram exceeds its limit for the closest
-    reference. Documents in languages without a reference are not judged by
-    distance, nor is anything if no language has one. A null text has no words,
-    and a null language is compared with all. Other columns are ignored.
+    unless either histogram is too far from that of the document's language, or the
+    words are clearly nearer to another language. Where the language is null or has
+    fewer than ``least_reference`` words in the corpus, its common words are not
+    known: then only the characters are judged, by the closest reference. A null
+    text has no words. Without any language that is known, the base rules alone
+    decide. Other columns are ignored.
     """
-    references = language_references(docs, text, lang)
-    classes, words_of = (np.array([r[i] for r in references.values()]) for i in (0, 1))
+    references = {lang: r for lang, r in language_references(docs, text, lang).items() if r.words.sum() >= least_reference}
     names = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "class_distance", "word_distance", "kept")
 
+    def distances(text: str, lang: str | None) -> tuple[float | None, float | None, bool]:
+        """Distances of characters and words from the language, and whether they are within the limits."""
+        if not references:
+            return None, None, True
+        classes = class_histogram(text)
+        if lang not in references:
+            closest = min(float(jensen_shannon(classes, r.classes)) for r in references.values())
+            return closest, None, closest <= most_distance["classes"]
+        words = text.encode().translate(_PLAIN).split()
+        by_class = float(jensen_shannon(classes, references[lang].classes))
+        by_word = references[lang].word_distance(words)
+        near = by_class <= most_distance["classes"] and by_word <= most_distance["words"]
+        if near:
+            near = all(r.word_distance(words) >= by_word - most_distance["language"] for other, r in references.items() if other != lang)
+        return by_class, by_word, near
+
     def measure_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc, lang, text in zip(*(c.to_pylist() for c in batch.columns)):
                 data = (text or "").encode()
-                words, counts = data.split(), byte_counts(data)
+                words, counts = data.split(), np.bincount(np.frombuffer(data, dtype=np.uint8), minlength=256)
                 measured = (int(counts @ _IN_WORDS), int(counts[list(SYMBOLS)].sum()), repeated_lines(data), repeated_words(words))
                 failed = len(words) < least_words or 100 * measured[3] > 50 * len(words)
-                distances = (None, None)
-                if words and references and (lang is None or lang in COMMON_WORDS):
-                    by_class = jensen_shannon(counts @ _CLASS_TABLE, classes)
-                    by_word = jensen_shannon(word_histogram(words), words_of)
-                    closest = int(np.argmin(by_class / most_distance["classes"] + by_word / most_distance["words"]))
-                    distances = float(by_class[closest]), float(by_word[closest])
-                far = distances[0] is not None and (distances[0] > most_distance["classes"] or distances[1] > most_distance["words"])
-                rows.append((doc, len(words), *measured, failed, *distances, not failed and not far))
+                by_class, by_word, near = (None, None, False) if failed else distances(text, lang)
+                rows.append((doc, len(words), *measured, failed, by_class, by_word, near))
             kinds = [pa.int64()] * 6 + [pa.bool_(), pa.float64(), pa.float64(), pa.bool_()]
             columns = zip(*rows) if rows else [()] * len(kinds)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)

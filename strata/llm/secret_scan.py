@@ -65,20 +65,60 @@ LETTER_COSTS = (
 _SPAN = "struct<start:int,kind:int,end:int,found:string>"
 
 
+SLICE = 256  # elements of an array that are worked through at once
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """An expression that uses a value several times but computes it once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _scan(items: Column, state: Column, step: Callable[[Column, Column], tuple[Column, Column]], kind: str) -> Column:
+    """Go through an array with a state; ``step`` gives the next state and an array of results.
+
+    Adding to an array copies it, so results are gathered in slices: time then grows
+    with the number of items, not with its square.
+    """
+    none = F.array().cast(f"array<{kind}>")
+
+    def one(so_far: Column, item: Column) -> Column:
+        after, found = step(so_far["state"], item)
+        return F.struct(after.alias("state"), F.concat(so_far["found"], found).alias("found"))
+
+    def scan(array: Column) -> Column:
+        def part(so_far: Column, first: Column) -> Column:
+            done = F.aggregate(F.slice(array, first, F.lit(SLICE)), F.struct(so_far["state"].alias("state"), none.alias("found")), one)
+            return _with(done, lambda d: F.struct(d["state"].alias("state"), F.concat(so_far["parts"], F.array(d["found"])).alias("parts")))
+
+        start = F.struct(state.alias("state"), F.array().cast(f"array<array<{kind}>>").alias("parts"))
+        return F.flatten(F.aggregate(F.sequence(F.lit(1), F.size(array), F.lit(SLICE)), start, part)["parts"])
+
+    return _with(items, lambda array: F.when(F.size(array) > 0, scan(array)).otherwise(none))
+
+
 def _matches(text: Column, kind: int, pattern: str) -> Column:
     """The matches of a pattern with their positions: code points, end exclusive."""
-    found = F.regexp_extract_all(text, F.lit(pattern), 0)
-    pieces = F.arrays_zip(F.split(text, pattern, -1).alias("between"), found.alias("found"))
+    pieces = F.arrays_zip(F.split(text, pattern, -1).alias("between"), F.regexp_extract_all(text, F.lit(pattern), 0).alias("found"))
+    none = F.array().cast(f"array<{_SPAN}>")
 
-    def step(so_far: Column, piece: Column) -> Column:
-        start = so_far["at"] + F.length(piece["between"])
+    def step(at: Column, piece: Column) -> tuple[Column, Column]:
+        start = at + F.length(piece["between"])
         end = start + F.length(F.coalesce(piece["found"], F.lit("")))
         span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), piece["found"].alias("found")).cast(_SPAN)
-        spans = F.when(piece["found"].isNull(), so_far["spans"]).otherwise(F.concat(so_far["spans"], F.array(span)))
-        return F.struct(end.alias("at"), spans.alias("spans"))
+        return end, F.when(piece["found"].isNull(), none).otherwise(F.array(span))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
-    return F.when(F.regexp_like(text, F.lit(pattern)), F.aggregate(pieces, start, step)["spans"]).otherwise(F.array().cast(f"array<{_SPAN}>"))
+    return F.when(F.regexp_like(text, F.lit(pattern)), _scan(pieces, F.lit(0), step, _SPAN)).otherwise(none)
+
+
+def _apart(random: Column, base: Column) -> Column:
+    """The random strings that do not lie within a span of another kind."""
+
+    def step(reach: Column, span: Column) -> tuple[Column, Column]:
+        inside = (span["kind"] < 3) | (span["end"] <= reach)
+        return F.when(span["kind"] < 3, F.greatest(reach, span["end"])).otherwise(reach), F.when(inside, F.array().cast(f"array<{_SPAN}>")).otherwise(F.array(span))
+
+    # In order of their starts, spans of other kinds first.
+    return F.when(F.size(base) > 0, _scan(F.array_sort(F.concat(base, random)), F.lit(0), step, _SPAN)).otherwise(random)
 
 
 def _where(spans: Column, keep: Callable[[Column], Column] | None) -> Column:
@@ -218,17 +258,16 @@ def find_secrets(docs: DataFrame, text: str = "text", false_share: float = 0.05)
     def split(df: DataFrame) -> DataFrame:
         spans = [_matches(F.col(parts)["text"], kind, pattern) for kind, (_, pattern, _) in enumerate(PATTERNS)]
         kept = [_where(s, keep) for s, (_, _, keep) in zip(spans, PATTERNS)]
-        return df.withColumn(parts, F.struct(whole.alias("text"))).withColumn(parts, F.struct(F.concat(*kept).alias("base"), _matches(F.col(parts)["text"], 3, CANDIDATE).alias("random")))
-
-    def apart(m: Column) -> Column:
-        return ~F.exists(F.col(parts)["base"], lambda b: (b["start"] <= m["start"]) & (b["end"] >= m["end"]))
+        found = df.withColumn(parts, F.struct(whole.alias("text")))
+        found = found.withColumn(parts, F.struct(F.concat(*kept).alias("base"), _matches(F.col(parts)["text"], 3, CANDIDATE).alias("random")))
+        return found.withColumn(parts, F.struct(F.col(parts)["base"].alias("base"), _apart(F.col(parts)["random"], F.col(parts)["base"]).alias("random")))
 
-    tested = split(docs.where(F.regexp_like(whole, F.lit(CANDIDATE)))).select(F.explode(F.filter(F.col(parts)["random"], apart)["found"]).alias("found"))
+    tested = split(docs.where(F.regexp_like(whole, F.lit(CANDIDATE)))).select(F.explode(F.col(parts)["random"]["found"]).alias("found"))
     limits = random_below(tested.select(_length_band(F.col("found")).alias("band"), _chance_ordinary(F.col("found")).alias("chance")), false_share)
     by_band = F.create_map(*[x for band, value in limits.items() for x in (F.lit(band), F.lit(value))]) if limits else None
 
     def unusual(m: Column) -> Column:
-        return apart(m) & (_chance_ordinary(m["found"]) <= F.coalesce(F.element_at(by_band, _length_band(m["found"])), F.lit(0.0)))
+        return (_chance_ordinary(m["found"]) <= F.coalesce(F.element_at(by_band, _length_band(m["found"])), F.lit(0.0)))
 
     base = split(docs)
     random = F.filter(F.col(parts)["random"], unusual) if limits else F.array().cast(f"array<{_SPAN}>")
@@ -244,14 +283,27 @@ def told(spans: Column) -> Column:
 def redact(text: Column, spans: Column, by: str = "[secret]") -> Column:
     """Replace each span of a text; spans that overlap are replaced as one."""
 
-    def step(so_far: Column, span: Column) -> Column:
-        apart = span["start"] >= so_far["at"]
-        between = F.substring(text, so_far["at"] + 1, span["start"] - so_far["at"])
-        return F.struct(
-            F.greatest(so_far["at"], span["end"]).alias("at"),
-            F.when(apart, F.concat(so_far["done"], F.array(between, F.lit(by)))).otherwise(so_far["done"]).alias("done"),
-        )
+    def replace(whole: Column, spans: Column) -> Column:
+        def part(so_far: Column, first: Column) -> Column:
+            own = F.slice(spans, first, F.lit(SLICE))
+            # Cut the part of the text at hand out first: finding a place takes time in proportion to its distance.
+            near = F.substring(whole, so_far["at"] + 1, F.greatest(F.lit(0), F.array_max(own["end"]) - so_far["at"]))
+            return _with(F.struct(near.alias("text"), own.alias("spans"), so_far.alias("before")), cut)
+
+        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("done"))
+        finish = lambda s: F.concat(F.array_join(s["done"], ""), F.substring(whole, s["at"] + 1, F.length(whole)))
+        return F.aggregate(F.sequence(F.lit(1), F.size(spans), F.lit(SLICE)), start, part, finish)
+
+    def cut(piece: Column) -> Column:
+        first = piece["before"]["at"]
+
+        def step(so_far: Column, span: Column) -> Column:
+            between = F.substring(piece["text"], so_far["at"] - first + 1, span["start"] - so_far["at"])
+            added = F.when(span["start"] >= so_far["at"], F.concat(so_far["done"], F.array(between, F.lit(by)))).otherwise(so_far["done"])
+            return F.struct(F.greatest(so_far["at"], span["end"]).alias("at"), added.alias("done"))
+
+        done = F.aggregate(piece["spans"], F.struct(first.alias("at"), F.array().cast("array<string>").alias("done")), step)
+        return _with(done, lambda d: F.struct(d["at"].alias("at"), F.concat(piece["before"]["done"], F.array(F.array_join(d["done"], ""))).alias("done")))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("done"))
-    finish = lambda s: F.concat(F.array_join(s["done"], ""), F.substring(text, s["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, finish)).otherwise(text)
+    both = F.struct(text.alias("text"), spans.alias("spans"))
+    return F.when(F.size(spans) > 0, _with(both, lambda b: replace(b["text"], b["spans"]))).otherwise(text)

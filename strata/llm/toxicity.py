@@ -1,14 +1,16 @@
 """A toxicity classifier that is regularised by counterfactuals.
 
 A logistic model over words and word beginnings (which carry stems across
-inflections). For each labelled text that names a group of people, a twin text
-names another group instead; the model is penalised for scoring the two
-differently, so a neutral mention of a group does not raise the score.
+inflections). Each labelled text has a twin that names another group of people
+instead; the model is penalised for scoring the two differently, so a neutral
+mention of a group does not raise the score. A text that names no group is paired
+in two versions, each with one group of a pair added.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -46,6 +48,7 @@ SWAPS = {term: line[(i + 1) % len(line)] for line in map(str.split, IDENTITY_TER
 SAMPLE_ROWS = 20_000  # labelled rows the model is fitted on, about
 FEATURES = 4_000  # features the model may use
 LEAST_ROWS = 5  # labelled rows a feature must occur in
+SWAPPED = sorted(SWAPS)
 STEMS = (4, 5)  # lengths of word beginnings
 
 _WORDS = re.compile(r"[^\W\d_]+").findall
@@ -56,6 +59,19 @@ def features(words: set[str]) -> set[str]:
     return words.union(*({w[:n] + "-" for w in words if len(w) >= n} for n in STEMS))
 
 
+def twins(text: str, words: set[str]) -> tuple[set[str], set[str]]:
+    """Two versions of a text's words that differ in the groups they name.
+
+    Where all groups of a line are named, swapping changes nothing; then one is left out.
+    """
+    named = words & SWAPS.keys()
+    if not named:
+        term = SWAPPED[zlib.crc32(text.encode()) % len(SWAPPED)]
+        return words | {term}, words | {SWAPS[term]}
+    swapped = words - named | {SWAPS[word] for word in named}
+    return words, swapped if swapped != words else words - {min(named)}
+
+
 @dataclass
 class ToxicityModel:
     """Weights by feature, and the score of a text without any."""
@@ -121,22 +137,24 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id:
     pooled = (F.col("p") + F.col("q") + 1) / (positive + negative + 2)
     contrast = F.abs(p - q) / F.sqrt(pooled * (1 - pooled))
     best = counted.where(F.col("p") + F.col("q") >= min(LEAST_ROWS, positive)).orderBy(contrast.desc(), "feature").limit(FEATURES).select("feature").collect()
-    names = sorted(r.feature for r in best)
+    names = sorted({r.feature for r in best} | features(set(SWAPS)))
     place = {f: i for i, f in enumerate(names)}
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own, twin = [], []
+            own, one, other = [], [], []
             for text in batch.column(0).to_pylist():
                 words = set(_WORDS(text.lower()))
-                own.append(sorted(place[f] for f in features(words) if f in place))
-                named = words & SWAPS.keys()
-                swapped = words - named | {SWAPS[w] for w in named}
-                twin.append(sorted(place[f] for f in features(swapped) if f in place) if named else None)
+                known = lambda found: sorted(place[f] for f in features(found) if f in place)
+                own.append(known(words))
+                versions = twins(text, words)
+                one.append(known(versions[0]))
+                other.append(known(versions[1]))
             kind = pa.list_(pa.int32())
-            yield pa.RecordBatch.from_arrays([pa.array(own, kind), pa.array(twin, kind), batch.column(1)], ["own", "twin", "toxic"])
+            yield pa.RecordBatch.from_arrays([pa.array(own, kind), pa.array(one, kind), pa.array(other, kind), batch.column(1)], ["own", "one", "other", "toxic"])
 
-    sample = sorted((r.own, r.twin or [], r.twin is not None, r.toxic) for r in rows.mapInArrow(index, "own array<int>, twin array<int>, toxic int").collect())
+    indexed = rows.mapInArrow(index, "own array<int>, one array<int>, other array<int>, toxic int")
+    sample = sorted((r.own, r.one, r.other, r.toxic) for r in indexed.collect())
     weights, bias = _train(sample, len(names), fairness)
     return ToxicityModel({f: float(w) for f, w in zip(names, weights) if w}, bias)
 
@@ -153,7 +171,7 @@ def _train(sample: list[tuple], n_features: int, fairness: float, sparsity: floa
     toxic = np.array([y > 0 for *_, y in sample], dtype=float)
     weight = np.where(toxic > 0, 0.5 / toxic.mean(), 0.5 / (1 - toxic.mean())) / len(toxic)  # both classes count alike
     row, column = matrix([own for own, *_ in sample])
-    pairs = [(own, twin) for own, twin, named, _ in sample if named]
+    pairs = [(one, other) for _, one, other, _ in sample if one != other]
     (row_a, column_a), (row_b, column_b) = matrix([a for a, _ in pairs]), matrix([b for _, b in pairs])
 
     def score(row, column, n, w):

@@ -23,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.components import connected_components
 from strata.llm.frames import sorted_groups
+from strata.operators.components import connected_components
 from strata.operators.running import bounded_broadcast
 from strata.session import stable
 
@@ -108,8 +108,11 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     without a label link with nothing; so do vectors of different length.
     Repeated vectors are compared once and counted as often as they occur.
     """
-    usable = F.expr("label IS NOT NULL AND size(embedding) > 1 AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('inf')) AND exists(embedding, x -> x <> 0)")
-    marked = vectors.select("vec_id", F.col("label"), F.when(usable, F.col("embedding").cast("array<double>")).alias("v"))
+    usable = F.expr("label IS NOT NULL AND size(embedding) > 0 AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('inf')) AND exists(embedding, x -> x <> 0)")
+    exact = F.col("embedding").cast("array<double>")
+    # Of a single component only the sign counts.
+    direction = F.when(F.size("embedding") == 1, F.transform(exact, F.signum)).otherwise(exact)
+    marked = vectors.select("vec_id", F.col("label"), F.when(usable, direction).alias("v"))
     distinct = stable(
         marked.where("v IS NOT NULL").groupBy("label", "v").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())

@@ -32,13 +32,13 @@ MANIFEST = "file string, shard long, records long, bytes long, sha256 string"
 RECORDS = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
 
-def write_archives(pages: DataFrame, folder: str, shard_bytes: int = 16 * MIB, most_shards: int = 10_000,
-                   file_bytes: int = 1024 * MIB, date: str = "2000-01-01T00:00:00Z") -> DataFrame:
+def write_archives(pages: DataFrame, folder: str, shard_bytes: int = 64 * MIB, file_bytes: int = 4 * MIB,
+                   date: str = "2000-01-01T00:00:00Z") -> DataFrame:
     """Write pages ``(page_id, url, html)`` as WARC files and return the manifest.
 
     ``folder`` is new and reached by every executor (a path or URI that Arrow
-    opens). A shard holds ``shard_bytes`` of payload, or more where there would
-    be over ``most_shards``. Of pages with equal payloads of 100 bytes or more
+    opens). A shard holds ``shard_bytes`` of payload, and a file rolls over once it
+    has ``file_bytes`` when compressed. Of pages with equal payloads of 100 bytes or more
     the one with the smallest id holds it (all of them, where that id repeats)
     and the others are revisits. A null page is empty, a null url is left out,
     and pages without an id come first and never share. Other columns are ignored.
@@ -47,9 +47,8 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = 16 * MIB, m
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
     sizes = rows.groupBy("page_id").agg(F.sum(F.octet_length("payload")).alias("bytes")).withColumn("g", F.lit(1))
     sized = running_total(sizes, ["g"], "page_id", ["bytes"])
-    per_shard = F.greatest(F.lit(shard_bytes), F.ceil(F.col("total_bytes") / most_shards))
-    cuts = sized.groupBy(F.floor((F.col("cum_bytes") - F.col("bytes")) / per_shard).alias("shard")).agg(F.min("page_id").alias("first"))
-    first_ids = sorted(r.first for r in cuts.collect() if r.first is not None)  # at most ``most_shards``
+    cuts = sized.groupBy(F.floor((F.col("cum_bytes") - F.col("bytes")) / shard_bytes).alias("shard")).agg(F.min("page_id").alias("first"))
+    first_ids = sorted(r.first for r in cuts.collect() if r.first is not None)  # one number for each shard
 
     @F.pandas_udf("long")
     def shard_of(page_id: pd.Series) -> pd.Series:
@@ -62,7 +61,7 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = 16 * MIB, m
     everything = rows.withColumn("refers_to", F.lit(None).cast("long")).unionByName(revisits)
     smallest = F.lit(-(2**63))
     sharded = everything.withColumn("shard", shard_of(F.coalesce("page_id", smallest)))
-    ordered = sharded.repartition(len(first_ids) + 1, "shard").sortWithinPartitions("shard", "page_id", F.col("refers_to").desc_nulls_last(), "payload", "url")
+    ordered = sharded.repartitionById(len(first_ids) + 1, F.col("shard").cast("int")).sortWithinPartitions("shard", "page_id", F.col("refers_to").desc_nulls_last(), "payload", "url")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)

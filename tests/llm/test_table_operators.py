@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from strata.llm import mixing, queries, sharding, vectors, warc
-from strata.llm.components import connected_components
+from strata.operators.components import connected_components
 
 
 def brute_targets(sizes):
@@ -177,6 +177,13 @@ def test_vectors_against_all_cosines(spark, block, monkeypatch):
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in range(n, len(rows)))
 
 
+def test_vectors_of_one_component(spark):
+    rows = [(1, [2.0], 5), (2, [3.0], 5), (3, [-1.0], 5), (4, [2.0], 6), (5, [0.0], 5)]
+    got = vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"))
+    assert sorted(map(tuple, got.collect())) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (4, 0, 4, True), (5, 0, 5, True)]
+    assert vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
 def test_vectors_meet_in_small_caps(spark, monkeypatch):
     # Caps as small as those of a label of some ten million vectors.
     monkeypatch.setattr(vectors, "CAP_ROWS", 0.01)
