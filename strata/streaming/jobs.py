@@ -75,7 +75,8 @@ def run_confusion_stream(scores_stream: DataFrame, table: str, state: str, check
         )
         counts.write.mode("overwrite").parquet(f"{state}/counts/v={batch_id}")
         rows.unpersist()
-        so_far = spark.read.schema(counts.schema.add("v", "long")).parquet(f"{state}/counts").where(F.col("v") <= batch_id)
+        kinds = "run_id long, rows long, tp long, fp long, tn long, fn long, v long"
+        so_far = spark.read.schema(kinds).parquet(f"{state}/counts").where(F.col("v") <= batch_id)
         overwrite_table(so_far.groupBy("run_id").agg(*[F.sum(c).alias(c) for c in counts.columns[1:]]), table)
 
     writer = scores_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step)

@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import functions as F
 
 from strata.operators.split import assign_split, split_weights, uniform_hash
-from strata.operators.versions import latest_version, merge_current_state, repeated_keys
+from strata.operators.versions import latest_version, merge_current_state, merged_loads, repeated_keys
 
 import pytest
 
@@ -62,10 +62,13 @@ def test_latest_version_ties_go_to_highest_record(spark):
 
 def test_merge_in_batches_equals_whole_history_and_rerun_is_noop(spark):
     df = _loads(spark, ROWS)
-    whole = merge_current_state(None, df)
-    first = merge_current_state(None, df.where(F.col("loaded_at") <= _ts(2)))
-    second = merge_current_state(first.cache(), df.where(F.col("loaded_at") > _ts(2)))
-    again = merge_current_state(second.cache(), df.where(F.col("loaded_at") > _ts(2)))
+    early, late = df.where(F.col("loaded_at") <= _ts(2)), df.where(F.col("loaded_at") > _ts(2))
+    whole = merge_current_state(None, merged_loads(None, df), df)
+    known = merged_loads(None, early)
+    first = merge_current_state(None, known, early)
+    known = merged_loads(known, late)
+    second = merge_current_state(first.cache(), known, late)
+    again = merge_current_state(second.cache(), merged_loads(known, late), late)
     cols = ["record_id", "source_file", "source_row", "first_loaded_at", "load_count"]
     assert sorted(whole.select(cols).collect()) == sorted(second.select(cols).collect()) == sorted(again.select(cols).collect())
     counts = {r.record_id: (r.first_loaded_at, r.load_count) for r in whole.collect()}
