@@ -145,11 +145,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id:
             own, one, other = [], [], []
             for text in batch.column(0).to_pylist():
                 words = set(_WORDS(text.lower()))
-                known = lambda found: sorted(place[f] for f in features(found) if f in place)
-                own.append(known(words))
-                versions = twins(text, words)
-                one.append(known(versions[0]))
-                other.append(known(versions[1]))
+                own.append(sorted(place[f] for f in features(words) if f in place))
+                first, second = map(features, twins(text, words))
+                # What both versions have cancels out when their scores are compared.
+                one.append(sorted(place[f] for f in first - second if f in place))
+                other.append(sorted(place[f] for f in second - first if f in place))
             kind = pa.list_(pa.int32())
             yield pa.RecordBatch.from_arrays([pa.array(own, kind), pa.array(one, kind), pa.array(other, kind), batch.column(1)], ["own", "one", "other", "toxic"])
 
