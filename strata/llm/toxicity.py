@@ -140,21 +140,25 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id:
     names = sorted({r.feature for r in best} | features(set(SWAPS)))
     place = {f: i for i, f in enumerate(names)}
 
+    def packed(found: set[str]) -> bytes:
+        return np.array(sorted(place[f] for f in found if f in place), dtype=np.int32).tobytes()
+
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own, one, other = [], [], []
             for text in batch.column(0).to_pylist():
                 words = set(_WORDS(text.lower()))
-                own.append(sorted(place[f] for f in features(words) if f in place))
+                own.append(packed(features(words)))
                 first, second = map(features, twins(text, words))
                 # What both versions have cancels out when their scores are compared.
-                one.append(sorted(place[f] for f in first - second if f in place))
-                other.append(sorted(place[f] for f in second - first if f in place))
-            kind = pa.list_(pa.int32())
+                one.append(packed(first - second))
+                other.append(packed(second - first))
+            kind = pa.binary()
             yield pa.RecordBatch.from_arrays([pa.array(own, kind), pa.array(one, kind), pa.array(other, kind), batch.column(1)], ["own", "one", "other", "toxic"])
 
-    indexed = rows.mapInArrow(index, "own array<int>, one array<int>, other array<int>, toxic int")
-    sample = sorted((r.own, r.one, r.other, r.toxic) for r in indexed.collect())
+    # Feature numbers travel as bytes: lists of Python integers would take ten times the driver's memory.
+    indexed = rows.mapInArrow(index, "own binary, one binary, other binary, toxic int")
+    sample = sorted((bytes(r.own), bytes(r.one), bytes(r.other), r.toxic) for r in indexed.collect())
     weights, bias = _train(sample, len(names), fairness)
     return ToxicityModel({f: float(w) for f, w in zip(names, weights) if w}, bias)
 
@@ -162,11 +166,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id:
 def _train(sample: list[tuple], n_features: int, fairness: float, sparsity: float = 2e-4, steps: int = 400) -> tuple[np.ndarray, float]:
     """Minimise log loss + fairness * squared score change of twins + sparsity * sum of weights.
 
-    Accelerated proximal gradient steps; the last term leaves unneeded weights at 0.
+    A sampled row holds the packed features of its text, those that only one or the
+    other of its twins has, and its label. Accelerated proximal gradient steps; the
+    last term leaves unneeded weights at 0.
     """
 
-    def matrix(rows: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-        return np.repeat(np.arange(len(rows)), [len(r) for r in rows]), np.concatenate([np.array(r, dtype=np.int64) for r in rows] or [np.zeros(0, dtype=np.int64)])
+    def matrix(rows: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        return np.repeat(np.arange(len(rows)), [len(r) // 4 for r in rows]), np.frombuffer(b"".join(rows), dtype=np.int32).astype(np.int64)
 
     toxic = np.array([y > 0 for *_, y in sample], dtype=float)
     weight = np.where(toxic > 0, 0.5 / toxic.mean(), 0.5 / (1 - toxic.mean())) / len(toxic)  # both classes count alike
@@ -181,7 +187,7 @@ def _train(sample: list[tuple], n_features: int, fairness: float, sparsity: floa
     ahead, ahead_bias, momentum = w, bias, 1.0
     # Bounds on the curvature of the loss and of the penalty set the step.
     curved = 0.25 * float(weight @ (np.bincount(row, minlength=len(toxic)) + 1))
-    curved += 2 * fairness * sum(len(set(a) ^ set(b)) for a, b in pairs) / max(len(pairs), 1)
+    curved += 2 * fairness * (len(column_a) + len(column_b)) / max(len(pairs), 1)
     rate = 1 / curved
     for _ in range(steps):
         wrong = weight * (1 / (1 + np.exp(-np.clip(score(row, column, len(toxic), ahead) + ahead_bias, -30, 30))) - toxic)
