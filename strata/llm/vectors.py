@@ -9,8 +9,8 @@ Vectors meet by the filters they share, and exact cosines decide. To each meetin
 a vector sends a short sketch only, the signs of its products with random
 directions; whole vectors follow where sketches are alike.
 
-The caps of each label follow its own number of vectors, so that a cap holds a
-few hundred unrelated vectors at any size. Smaller caps are shared less often, so
+The caps of each label follow its own number of vectors, so that a cap holds about
+a hundred unrelated vectors at any size. Smaller caps are shared less often, so
 larger labels get more codes: as many as keep the share of missed pairs at the
 cosine limit the same. A label for which caps save little has a single one.
 """
@@ -31,9 +31,10 @@ from strata.operators.components import connected_components
 from strata.operators.running import bounded_broadcast
 from strata.session import stable
 
-CAP_ROWS = 512  # unrelated vectors in a cap, at most, on average
-CAPS_PER_CODE = 2  # that a vector passes, on average
+CAP_ROWS = 128  # unrelated vectors in a cap, at most, on average
+CAPS_PER_CODE = 0.25  # that a vector passes, on average; caps of one code often come together
 MISSED = 0.0005  # share of the pairs at the cosine limit that have no cap in common
+WORTH = 0.125  # share of a label's comparisons that caps may leave
 BLOCK = 2048  # vectors of a cap that one task compares at once
 SKETCH_BITS = 256
 UNLIKE = 1e-9  # share of the pairs at the cosine limit whose sketches differ too much
@@ -67,18 +68,22 @@ class CapFilters:
 
     def decode(self, vectors: np.ndarray) -> list[np.ndarray]:
         """The numbers of all filters that each unit vector passes, ascending."""
-        found: list[list[np.ndarray]] = [[] for _ in vectors]
+        who, which = [], []
         for c, (mixed, left, right) in enumerate(self.codes):
             turned = vectors @ mixed
             by_left, by_right = turned[:, : self.half] @ left.T, turned[:, self.half :] @ right.T
-            order = np.argsort(-by_right, axis=1)
-            for v in range(len(vectors)):
-                falling = -by_right[v, order[v]]
-                passed = np.searchsorted(falling, by_left[v] - self.threshold, side="right")
-                first = np.repeat(np.arange(self.words), passed)
-                rank = np.arange(len(first)) - np.repeat(np.cumsum(passed) - passed, passed)
-                found[v].append((c * self.words + first) * self.words + order[v][rank])
-        return [np.sort(np.concatenate(f)) for f in found]
+            # Only words that pass with their best partner are tried with all others.
+            vector, first = np.nonzero(by_left + by_right.max(axis=1, keepdims=True) > self.threshold)
+            step = max(1, 2_000_000 // self.words)
+            for v, i in ((vector[k : k + step], first[k : k + step]) for k in range(0, len(vector), step)):
+                row, second = np.nonzero(by_left[v, i][:, None] + by_right[v] > self.threshold)
+                who.append(v[row])
+                which.append((c * self.words + i[row]) * self.words + second)
+        if not who:
+            return [np.zeros(0, dtype=np.int64)] * len(vectors)
+        who, which = np.concatenate(who), np.concatenate(which)
+        ends = np.cumsum(np.bincount(who, minlength=len(vectors)))
+        return np.split(which[np.lexsort([which, who])], ends[:-1])
 
 
 def fit_caps(dimensions: int, rows: int, cosine: float) -> tuple[float, int] | None:
@@ -86,13 +91,13 @@ def fit_caps(dimensions: int, rows: int, cosine: float) -> tuple[float, int] | N
 
     Codes miss a pair independently, whatever its place on the sphere, so the
     share that one code misses, measured on random pairs at the cosine limit,
-    tells how many are needed. None if caps save less than three quarters of the
-    comparisons, as each cap of a vector also costs a row to send.
+    tells how many are needed. None if more than the share ``WORTH`` of all comparisons
+    were left, as each cap of a vector also costs a row to send.
     """
     angles, shares = cap_shares(dimensions)
     # Caps narrower than the limit's own angle would only miss pairs: so many vectors link anyway.
     share = max(CAP_ROWS / rows, float(np.interp(math.acos(min(cosine, 1.0)), angles, shares)))
-    if share * CAPS_PER_CODE >= 0.5:
+    if share >= WORTH:
         return None
     tried, pairs = 12, 500
     x, y = np.random.default_rng(dimensions).standard_normal((2, pairs, dimensions))
@@ -103,7 +108,7 @@ def fit_caps(dimensions: int, rows: int, cosine: float) -> tuple[float, int] | N
     met = sum(len(np.unique(np.intersect1d(a, b) // filters.words**2)) for a, b in zip(filters.decode(x), filters.decode(y)))
     missed = min(max(1 - met / (tried * pairs), 1e-9), 1 - 1e-9)
     codes = math.ceil(math.log(MISSED) / math.log(missed))
-    return (share, codes) if codes * CAPS_PER_CODE * share < 0.25 else None
+    return (share, codes) if codes * CAPS_PER_CODE * share < WORTH else None
 
 
 def sketch_limit(cosine: float) -> int:
