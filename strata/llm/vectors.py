@@ -4,7 +4,7 @@ A filter is a direction, and a vector passes it if their product exceeds a
 threshold: the vector lies in the filter's cap. Vectors at a small angle share
 caps, others hardly do. The directions are products of small random codes: a
 direction joins one code word for each part of the coordinates, so the caps of a
-vector are decoded from a few sorted products instead of being tried one by one.
+vector are decoded from the products with few words instead of being tried one by one.
 Vectors meet by the filters they share, and exact cosines decide. To each meeting
 a vector sends a short sketch only, the signs of its products with random
 directions; whole vectors follow where sketches are alike.
