@@ -57,6 +57,20 @@ def test_near_pairs_are_all_found(spark):
     assert got == expected and len(got) > 50 and near_pairs(df, names, "file", "row").count() == len(got)
 
 
+def test_linking_derives_its_rows_once(spark):
+    """What leads to the rows is no part of the plan that compares them, and runs for each row once."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = spark.createDataFrame([(f"f{i % 2}", i, "x", str(i // 4), "y") for i in range(40)], "file string, row long, a string, b string, c string")
+    pairs = near_pairs(rows.mapInArrow(counted, rows.schema), ["a", "b", "c"], "file", "row", 1)
+    assert pairs.count() == 400 and seen.value == 40
+
+
 def test_planted_copies_are_linked(spark, sf_small):
     """A patient entered again under another file with two slips is found."""
     current = latest_version(inputs.bronze(spark, sf_small)).limit(300)
