@@ -11,6 +11,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.marks import row_mark
 from strata.layout import CLINICAL_LAYOUT, Layout
 from strata.plans import inputs
 from strata.plans.refine import KEY, bronze_to_silver, silver_to_gold
@@ -25,9 +26,8 @@ def store_version(gold: DataFrame, table: str, width: int, data_dir: str = "") -
     """Store gold rows in ranges of ``width`` ids; returns the rows and the checksum of each range."""
     ranged = gold.withColumn("range", F.floor(F.col(KEY) / width))
     stored = overwrite_table(ranged, table, data_dir, partition_by="range").frame
-    values = F.to_json(F.struct(*[F.col(c) for c in gold.columns]), {"ignoreNullFields": "false"})
     # A sum of row hashes doesn't depend on the order of rows; its remainder fits a long.
-    total = lambda seed: F.pmod(F.sum(F.xxhash64(F.lit(seed), values).cast("decimal(38,0)")), F.lit(2**62).cast("decimal(38,0)")).cast("long")
+    total = lambda seed: F.pmod(F.sum(row_mark(gold.columns, seed).cast("decimal(38,0)")), F.lit(2**62).cast("decimal(38,0)")).cast("long")
     sums = stored.groupBy(F.col("range").cast("long").alias("range")).agg(F.count(F.lit(1)).alias("rows"), total(1).alias("first"), total(2).alias("second"))
     return stored, overwrite_table(sums, f"{table}_checksums", data_dir).frame
 
