@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from strata.layout import CLINICAL_LAYOUT
 from strata.operators.linkage import near_pairs
+from strata.functions.marks import row_mark
 from strata.operators.versions import latest_version
 from strata.plans import inputs, records
 from strata.sources.tables import read_table
@@ -105,3 +106,9 @@ def test_no_test_record_has_a_twin_in_train(spark, odd_dir, sf_small):
         assert abs(share - 0.8) <= max(0.01, max(sizes) / len(split))
         tables = [read_table(spark, f"gold.{part}_ml_data_leak_free", folder) for part in ("train", "test")]
         assert sum(t.count() for t in tables) == len(gold) and set(tables[0].columns) == set(inputs.gold(spark, folder).columns)
+
+
+def test_marks_tell_where_a_value_is_missing(spark):
+    rows = [(1, None, "a"), (None, 1, "a"), (1, None, "a"), (1, 1, None), (None, None, None)]
+    marks = [tuple(r) for r in spark.createDataFrame(rows, "x int, y int, z string").select(row_mark(["x", "y", "z"], 1), row_mark(["x", "y", "z"], 2)).collect()]
+    assert marks[0] == marks[2] and len(set(marks)) == 4 and all(one != other for one, other in marks)
