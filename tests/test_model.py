@@ -104,3 +104,14 @@ def test_slots_of_a_row(spark, sf_small):
     for r in vectors:
         assert r.features[:9] == pytest.approx(list(scaled(np.array(usable[r.record_id][:9]))), abs=1e-9)
         assert r.features[9:] == usable[r.record_id][9:]
+
+
+def test_gold_is_made_once_for_both_splits(spark, sf_small, monkeypatch):
+    made, gold = [], inputs.gold
+    monkeypatch.setattr(inputs, "gold", lambda *asked: (made.append(asked), gold(*asked))[1])
+    assert model.definition_roundtrip(spark, sf_small, 2).where("same").count() > 0
+    assert len(made) == 1
+    parts = model.gold_parts(spark, sf_small)
+    for name, part in zip(("train", "test"), parts):
+        assert part.exceptAll(model.gold_part(spark, sf_small, name)).count() == 0 < part.count()
+    assert sum(part.count() for part in parts) == inputs.bronze(spark, sf_small).count()
