@@ -115,3 +115,11 @@ def test_gold_is_made_once_for_both_splits(spark, sf_small, monkeypatch):
     for name, part in zip(("train", "test"), parts):
         assert part.exceptAll(model.gold_part(spark, sf_small, name)).count() == 0 < part.count()
     assert sum(part.count() for part in parts) == inputs.bronze(spark, sf_small).count()
+
+
+def test_gold_is_made_once_to_train_and_evaluate(spark, sf_small, monkeypatch):
+    made, gold = [], inputs.gold
+    monkeypatch.setattr(inputs, "gold", lambda *asked: (made.append(asked), gold(*asked))[1])
+    monkeypatch.setattr(model, "model_path", lambda spark, data_dir="": f"{spark.conf.get('spark.sql.warehouse.dir')}/nothing_saved_yet")
+    assert 0 <= model.evaluate_job(spark, sf_small, 2).first().roc_auc <= 1
+    assert len(made) == 1
